@@ -74,7 +74,8 @@ class Bank:
     def stays(self) -> DataFrame:
         """Stays on one node: exact repeats dropped, consecutive rows on the same node merged."""
         n = self.customer_nodes.distinct()
-        w = Window.partitionBy("customer_id").orderBy("start_date", "end_date")
+        # (start, end, node, region) is a total order even when conflicting rows share dates
+        w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "node_id", "region_id")
         new_stay = F.coalesce(F.lag("node_id").over(w) != F.col("node_id"), F.lit(True)).cast("int")
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         n = n.withColumn("_new", new_stay).withColumn("_stay", F.sum("_new").over(run))

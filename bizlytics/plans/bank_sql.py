@@ -35,9 +35,9 @@ WITH lens AS (SELECT region_id, CAST(end_date - start_date AS BIGINT) AS length
 
 REALLOCATION_STATS_BY_STAY = """
 WITH d AS (SELECT DISTINCT * FROM customer_nodes),
-f AS (SELECT *, CASE WHEN lag(node_id) OVER (PARTITION BY customer_id ORDER BY start_date, end_date) = node_id
+f AS (SELECT *, CASE WHEN lag(node_id) OVER (PARTITION BY customer_id ORDER BY start_date, end_date, node_id, region_id) = node_id
                      THEN 0 ELSE 1 END AS new_stay FROM d),
-g AS (SELECT *, SUM(new_stay) OVER (PARTITION BY customer_id ORDER BY start_date, end_date
+g AS (SELECT *, SUM(new_stay) OVER (PARTITION BY customer_id ORDER BY start_date, end_date, node_id, region_id
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stay FROM f),
 st AS (SELECT customer_id, stay, MIN(region_id) AS region_id, MIN(start_date) AS s, MAX(end_date) AS e
        FROM g GROUP BY customer_id, stay),
