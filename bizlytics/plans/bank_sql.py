@@ -4,6 +4,13 @@ Balances here are computed the direct way - daily calendars and row-by-row windo
 the Spark jobs, which avoid expanding calendars.
 """
 
+def _round_ratio(a: str, b: str, s: int) -> str:
+    """DuckDB: a / b rounded half away from zero to s places, on exact integers, as a double."""
+    p = 10 ** s
+    return (f"(CASE WHEN ({b}) <> 0 THEN CAST(sign({a}) * sign({b}) * ((2 * abs(CAST({a} AS HUGEINT)) * {p} + abs({b}))"
+            f" // (2 * abs({b}))) AS DOUBLE) / {p} END)")
+
+
 _SIGNED = "CASE WHEN txn_type IN ('purchase', 'withdrawal') THEN -txn_amount ELSE txn_amount END"
 _CLOSED = "end_date IS NOT NULL AND end_date <> DATE '9999-12-31'"
 
@@ -107,13 +114,13 @@ SELECT (100 * COUNT(*) FILTER (WHERE closing_balance * 100 > prev * 105)) // COU
 FROM p
 """
 
-BALANCE_GROWTH = "WITH " + _MONTH_END + """,
+BALANCE_GROWTH = "WITH " + _MONTH_END + f""",
 p AS (SELECT customer_id, closing_balance,
              lag(closing_balance) OVER (PARTITION BY customer_id ORDER BY month_start) AS prev FROM me),
 r AS (SELECT customer_id, MAX(CASE WHEN prev IS NOT NULL AND (closing_balance - prev) * 100 > abs(prev) * 5
                                    THEN 1 ELSE 0 END) AS up FROM p GROUP BY customer_id)
 SELECT SUM(up)::BIGINT AS increased_customers, COUNT(*) AS total_customers,
-       CAST(round(CAST(SUM(up) AS DECIMAL(38,10)) * 100 / COUNT(*), 2) AS DOUBLE) AS percentage FROM r
+       {_round_ratio('100 * SUM(up)', 'COUNT(*)', 2)} AS percentage FROM r
 """
 
 _DAILY = f"""

@@ -3,9 +3,15 @@
 _NAMES = ("CASE plan_id WHEN 0 THEN 'trial' WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly' "
           "WHEN 3 THEN 'pro annual' WHEN 4 THEN 'churn' END")
 
-# Round half away from zero on exact decimals: 100 * a / b to `s` places.
+def _round_ratio(a: str, b: str, s: int) -> str:
+    """DuckDB: a / b rounded half away from zero to s places, on exact integers, as a double."""
+    p = 10 ** s
+    return (f"(CASE WHEN ({b}) <> 0 THEN CAST(sign({a}) * sign({b}) * ((2 * abs(CAST({a} AS HUGEINT)) * {p} + abs({b}))"
+            f" // (2 * abs({b}))) AS DOUBLE) / {p} END)")
+
+
 def _pct(a: str, b: str, s: int) -> str:
-    return f"CAST(round(CAST({a} AS DECIMAL(38,10)) * 100 / {b}, {s}) AS DOUBLE)"
+    return _round_ratio(f"100 * ({a})", b, s)
 
 
 CUSTOMER_COUNT = "SELECT COUNT(DISTINCT customer_id) AS customers FROM subscriptions"
@@ -47,10 +53,9 @@ SELECT COUNT(*) FILTER (WHERE p1 = 0 AND p2 = 4) AS churn_count,
        (100 * COUNT(*) FILTER (WHERE p1 = 0 AND p2 = 4)) // COUNT(*) AS churn_percentage FROM f
 """
 
-CHURN_AFTER_TRIAL_ROUNDED = "WITH " + _FIRST_TWO.format(src="(SELECT DISTINCT * FROM subscriptions)") + """
+CHURN_AFTER_TRIAL_ROUNDED = "WITH " + _FIRST_TWO.format(src="(SELECT DISTINCT * FROM subscriptions)") + f"""
 SELECT COUNT(*) FILTER (WHERE p1 = 0 AND p2 = 4) AS churn_count,
-       CAST(round(CAST(COUNT(*) FILTER (WHERE p1 = 0 AND p2 = 4) AS DECIMAL(38,10)) * 100 / COUNT(*), 0) AS BIGINT)
-         AS churn_percentage FROM f
+       CAST({_pct('COUNT(*) FILTER (WHERE p1 = 0 AND p2 = 4)', 'COUNT(*)', 0)} AS BIGINT) AS churn_percentage FROM f
 """
 
 PLAN_AFTER_TRIAL = "WITH " + _FIRST_TWO.format(src="subscriptions") + """
