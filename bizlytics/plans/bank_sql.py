@@ -169,3 +169,12 @@ per AS (SELECT m.month_start, b.customer_id, AVG(b.balance) AS mean_balance
         GROUP BY m.month_start, b.customer_id)
 SELECT month_start, SUM(greatest(mean_balance, 0))::DOUBLE AS allocation FROM per GROUP BY month_start
 """
+
+LOAD = """
+SELECT 'customer_nodes' AS table_name, COUNT(*) AS row_count FROM customer_nodes
+UNION ALL SELECT 'customer_transactions', COUNT(*) FROM customer_transactions
+"""
+
+LIVE_BALANCE = f"""
+SELECT customer_id, SUM({_SIGNED})::BIGINT AS balance FROM customer_transactions GROUP BY customer_id
+"""

@@ -245,3 +245,11 @@ INGREDIENT_USAGE = "WITH" + _DISPATCH + ", " + _LINE_QTY.format(
 SELECT topping_id, topping_name, SUM(qty)::BIGINT AS quantity FROM q
 GROUP BY topping_id, topping_name HAVING SUM(qty) > 0
 """
+
+LOAD = """
+SELECT 'customer_orders' AS table_name, COUNT(*) AS row_count FROM customer_orders
+UNION ALL SELECT 'runner_orders', COUNT(*) FROM runner_orders
+UNION ALL SELECT 'runners', COUNT(*) FROM runners
+UNION ALL SELECT 'pizza_recipes', COUNT(*) FROM pizza_recipes
+UNION ALL SELECT 'pizza_toppings', COUNT(*) FROM pizza_toppings
+"""

@@ -106,3 +106,9 @@ JOIN members b ON p.customer_id = b.customer_id
 WHERE p.order_date <= DATE '2021-01-31'
 GROUP BY p.customer_id
 """
+
+LOAD = """
+SELECT 'purchases' AS table_name, COUNT(*) AS row_count FROM purchases
+UNION ALL SELECT 'menu', COUNT(*) FROM menu
+UNION ALL SELECT 'members', COUNT(*) FROM members
+"""

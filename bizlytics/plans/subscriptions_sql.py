@@ -142,3 +142,5 @@ SELECT a.customer_id, a.plan_id AS plan1, b.plan_id AS plan2, a.start_date AS da
 FROM subscriptions a JOIN subscriptions b ON a.customer_id = b.customer_id
 WHERE a.plan_id = 1 AND b.plan_id = 2 AND a.start_date < b.start_date AND a.{_YEAR} AND b.{_YEAR}
 """
+
+LOAD = "SELECT 'subscriptions' AS table_name, COUNT(*) AS row_count FROM subscriptions"

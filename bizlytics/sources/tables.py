@@ -8,7 +8,6 @@ lets Spark prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Declared column types of each input table, as Spark DDL.
 _DDL = {
@@ -35,7 +34,8 @@ _DDL = {
                      "customer_type string, transactions bigint, sales bigint"),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+# Readers accept the DDL text directly, so no session is needed to import the schemas.
+SCHEMAS: dict[str, str] = dict(_DDL)
 
 
 def table_path(data_dir: str, name: str) -> str:
