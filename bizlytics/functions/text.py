@@ -18,6 +18,9 @@ DURATION_UNITS = ("minutes", "minute", "mins")
 
 MEASURE_TYPE = "decimal(18,4)"
 
+# An optionally signed run of digits: the only token text an id list reads as a number.
+INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,10 +59,11 @@ def id_list(c, sep: str = ",") -> Column:
     """Parse a delimited id list into array<bigint>.
 
     Tokens are trimmed, empty and non-integer tokens are dropped, order and repeats are kept.
-    Null, '' and 'null' give an empty array, never null.
+    Null, '' and 'null' give an empty array, never null. Only tokens shaped like integers reach
+    the cast: a failed cast is far slower than a pattern test, and most raw lists are markers.
     """
     tokens = F.split(F.coalesce(_col(c), F.lit("")), sep)
-    ids = F.transform(tokens, lambda t: F.trim(t).try_cast("bigint"))
+    ids = F.transform(tokens, lambda t: F.when(F.trim(t).rlike(INTEGER_TOKEN), F.trim(t).try_cast("bigint")))
     return F.filter(ids, lambda x: x.isNotNull())
 
 

@@ -102,3 +102,69 @@ def render_quantities(df: DataFrame, keys, name: str, qty: str, sep: str = ",",
     order_cols = (name,) + ((tie,) if tie else ())
     return (df.withColumn("_label", label)
               .groupBy(*keys).agg(ordered_text("_label", sep, *order_cols).alias(out)))
+
+
+# -- in-row bills: the arithmetic of one line done inside its row ------------------------------
+#
+# When the lookup tables (recipes, item names) are small they travel with every task as maps,
+# held in scalar subqueries that Spark evaluates once per query. A line's bill is then a pure
+# projection of the line: no join back, no shuffle, and identical lines give identical rows
+# without any row identity.
+
+# Largest lookup (entries) that may be attached to every task as a map.
+LOOKUP_LIMIT = 100_000
+
+
+def lookup_map(df: DataFrame, key: str, value, max_entries: int = LOOKUP_LIMIT) -> Column | None:
+    """The lookup ``key -> value`` as a map Column, or None when it has more than ``max_entries`` rows.
+
+    The row count is checked first (one small job on the lookup alone); the map itself is a
+    scalar subquery, evaluated when the query that uses it runs. Keys must be unique.
+    """
+    if df.count() > max_entries:
+        return None
+    val = F.col(value) if isinstance(value, str) else value
+    return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))).scalar()
+
+
+def line_items(base_ids: Column, removals: Column, additions: Column, names: Column) -> Column:
+    """The item ids of a line's bill, one element per unit.
+
+    ``base_ids`` without the ids in ``removals``, followed by ``additions``; ids missing from
+    ``names`` are dropped.
+    """
+    kept = F.filter(base_ids, lambda x: ~F.array_contains(removals, x))
+    return F.filter(F.concat(kept, additions), lambda x: F.map_contains_key(names, x))
+
+
+def line_quantities(items: Column, names: Column) -> Column:
+    """A bill of ``line_items`` as array<struct<name, item_id, qty>>, sorted by name (bytes), then id.
+
+    Each item's quantity is its occurrences in the recipe (``base_ids``), set to 0 when the
+    line removes it, plus its occurrences among the additions. Pass ``items`` as a column
+    computed in an earlier projection, so it is evaluated once per row.
+    """
+    entries = F.transform(F.array_distinct(items), lambda x: F.struct(
+        F.element_at(names, x).alias("name"), x.alias("item_id"),
+        F.size(F.filter(items, lambda y: y == x)).alias("qty")))
+    return F.sort_array(entries)
+
+
+def render_line_quantities(entries: Column, sep: str = ", ", style: str = "plural") -> Column:
+    """Text of a sorted bill: 'NxName' for N >= 2 and 'Name' for 1 (``plural``), or always 'Nx Name'."""
+    if style not in ("plural", "always"):
+        raise ValueError("style must be 'always' or 'plural'")
+
+    def label(e: Column) -> Column:
+        n = e["qty"].cast("string")
+        if style == "always":
+            return F.concat(n, F.lit("x "), e["name"])
+        return F.when(e["qty"] >= 2, F.concat(n, F.lit("x"), e["name"])).otherwise(e["name"])
+
+    return F.array_join(F.transform(entries, label), sep)
+
+
+def name_list(ids: Column, names: Column, sep: str = ", ") -> Column:
+    """Names of the distinct known ids, ascending by id, joined by ``sep``; null when none is known."""
+    known = F.sort_array(F.array_distinct(F.filter(ids, lambda x: F.map_contains_key(names, x))))
+    return F.when(F.size(known) > 0, F.array_join(F.transform(known, lambda x: F.element_at(names, x)), sep))

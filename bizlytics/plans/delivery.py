@@ -20,7 +20,8 @@ from bizlytics.functions.dates import anchored_period, seconds_between, weekday_
 from bizlytics.functions.numbers import percent_truncated
 from bizlytics.functions.text import (DISTANCE_UNITS, DURATION_UNITS, blank_to_null, id_list,
                                       is_present, parse_measure, parse_timestamp, raw_tokens)
-from bizlytics.operators.lists import (decode_list, explode_list, group_bill, recipe_items,
+from bizlytics.operators.lists import (LOOKUP_LIMIT, decode_list, explode_list, group_bill, line_items, line_quantities,
+                                       lookup_map, name_list, recipe_items, render_line_quantities,
                                        render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import drop_table, store_table, store_tables, table_counts
@@ -34,8 +35,10 @@ GROUP = ["order_id", "customer_id", "pizza_id"]
 
 class Delivery:
     def __init__(self, customer_orders: DataFrame, runner_orders: DataFrame, runners: DataFrame,
-                 pizza_recipes: DataFrame, pizza_toppings: DataFrame):
+                 pizza_recipes: DataFrame, pizza_toppings: DataFrame, lookup_limit: int = LOOKUP_LIMIT):
         self.customer_orders = customer_orders
+        self.lookup_limit = lookup_limit
+        self._maps = None
         self.runner_orders = runner_orders
         self.runners = runners
         self.pizza_recipes = pizza_recipes
@@ -74,6 +77,39 @@ class Delivery:
     def recipe_items(self) -> DataFrame:
         return recipe_items(self.pizza_recipes, "pizza_id", "toppings")
 
+    def lookup_maps(self):
+        """(recipe ids, pizza names, topping names) as map Columns keyed by id, or None.
+
+        None when either lookup table has more than ``lookup_limit`` rows; per-line answers
+        then join each distinct spec's result back to the lines instead.
+        """
+        if self._maps is None:
+            recipe = lookup_map(self.pizza_recipes, "pizza_id", id_list("toppings"), self.lookup_limit)
+            pizza = lookup_map(self.pizza_recipes, "pizza_id", "pizza_name", self.lookup_limit)
+            names = lookup_map(self.pizza_toppings, "topping_id", "topping_name", self.lookup_limit)
+            maps = (recipe, pizza, names)
+            self._maps = maps if all(m is not None for m in maps) else ()
+        return self._maps or None
+
+    @staticmethod
+    def _with_maps(lines: DataFrame, maps, items: bool = False) -> DataFrame:
+        """Lines with the lookup maps as columns _pizza and _names (and the bill's _items).
+
+        Higher-order functions may not hold subqueries, so the maps enter as plain columns
+        that the lambdas then reference.
+        """
+        recipe, pizza, names = maps
+        df = lines.select("*", recipe.alias("_recipe"), pizza.alias("_pizza"), names.alias("_names"))
+        if items:
+            base = F.coalesce(F.try_element_at(F.col("_recipe"), F.col("pizza_id")), F.array().cast("array<bigint>"))
+            df = df.withColumn("_items", line_items(base, F.col("exclusions"), F.col("extras"), F.col("_names")))
+        return df
+
+    @staticmethod
+    def _line_bill() -> Column:
+        """The line's bill (see ``line_quantities``) over columns added by ``_with_maps``."""
+        return line_quantities(F.col("_items"), F.col("_names"))
+
     def _orders(self, *keys: str) -> DataFrame:
         """Lines reduced to one row per order (and ``keys``): pizzas, first order time."""
         return (self.customer_orders.groupBy("order_id", *keys)
@@ -250,10 +286,22 @@ class Delivery:
 
     def item_labels(self) -> DataFrame:
         """'Name - Exclude a, b - Extra c' for every line, names of distinct known ids by id."""
+        maps = self.lookup_maps()
+        if maps is None:
+            return self._item_labels_by_spec()
+        names = F.col("_names")
+        label = F.concat(
+            F.try_element_at(F.col("_pizza"), F.col("pizza_id")),
+            F.coalesce(F.concat(F.lit(" - Exclude "), name_list(F.col("exclusions"), names)), F.lit("")),
+            F.coalesce(F.concat(F.lit(" - Extra "), name_list(F.col("extras"), names)), F.lit("")))
+        return (self._with_maps(self.lines(), maps)
+                    .select("order_id", "customer_id", "pizza_id", label.alias("label")))
+
+    def _item_labels_by_spec(self) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
         lines = self.lines().select("order_id", "customer_id", "pizza_id",
-                                    F.array_sort(F.array_distinct("exclusions")).alias("_ex"),
-                                    F.array_sort(F.array_distinct("extras")).alias("_xt"))
+                                    F.sort_array(F.array_distinct("exclusions")).alias("_ex"),
+                                    F.sort_array(F.array_distinct("extras")).alias("_xt"))
         specs = lines.select(*keys).distinct()
         ex = decode_list(specs, keys, "_ex", self.pizza_toppings, "topping_id", "topping_name", ", ", "id", "_exn")
         xt = decode_list(specs, keys, "_xt", self.pizza_toppings, "topping_id", "topping_name", ", ", "id", "_xtn")
@@ -287,7 +335,7 @@ class Delivery:
 
     @staticmethod
     def _spec_columns():
-        return [F.array_sort(F.array_distinct("exclusions")).alias("_ex"), F.array_sort("extras").alias("_xt")]
+        return [F.sort_array(F.array_distinct("exclusions")).alias("_ex"), F.sort_array("extras").alias("_xt")]
 
     def _spec_bill(self, specs: DataFrame) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
@@ -296,6 +344,15 @@ class Delivery:
 
     def ingredient_list(self) -> DataFrame:
         """Per line: 'Pizza: 2xA, B, ...' after that line's own exclusions and extras."""
+        maps = self.lookup_maps()
+        if maps is None:
+            return self._ingredient_list_by_spec()
+        text = F.concat(F.try_element_at(F.col("_pizza"), F.col("pizza_id")), F.lit(": "),
+                        render_line_quantities(self._line_bill(), ", ", "plural"))
+        return (self._with_maps(self.lines(), maps, items=True)
+                    .select("order_id", "customer_id", "pizza_id", text.alias("ingredients")))
+
+    def _ingredient_list_by_spec(self) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
         lines = self.lines().select("order_id", "customer_id", "pizza_id", *self._spec_columns())
         specs = lines.select(*keys).distinct()
@@ -308,6 +365,15 @@ class Delivery:
 
     def ingredient_usage(self) -> DataFrame:
         """Total quantity of each topping over delivered lines, each line with its own changes."""
+        maps = self.lookup_maps()
+        if maps is None:
+            return self._ingredient_usage_by_spec()
+        lines = self.lines().join(self.delivered_orders(), "order_id", "left_semi")
+        items = self._with_maps(lines, maps, items=True).select(F.explode(self._line_bill()).alias("_e"))
+        return (items.groupBy(F.col("_e.item_id").alias("topping_id"), F.col("_e.name").alias("topping_name"))
+                     .agg(F.sum("_e.qty").cast("bigint").alias("quantity")))
+
+    def _ingredient_usage_by_spec(self) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
         specs = (self.lines().join(self.delivered_orders(), "order_id", "left_semi")
                      .select("pizza_id", *self._spec_columns())
