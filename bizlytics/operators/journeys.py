@@ -87,8 +87,9 @@ def pair_gap_stats(df: DataFrame, key: str, ts: str, state: str, src, dst, bucke
     """Statistics of ``dst date - src date`` over all (src row, dst row) pairs of each entity.
 
     ``buckets`` is a list of inclusive ``(lo, hi, label)`` day ranges; pairs in no range go to
-    ``other`` (negative gaps included). Returns (label, pairs, gap_sum) rows per entity and
-    label with pairs > 0. Counts come from range frames over per-date counts, so no pair is
+    ``other`` (negative gaps included). Returns (key, label, pairs, gap_sum) rows, one per
+    entity, date of a ``dst`` row and label with pairs > 0; sum them for per-entity or overall
+    totals. Counts come from range frames over per-date counts, so no pair is
     materialized.
     """
     d = _day_counts(df, key, ts, state, src, dst).withColumn("_src_days", F.col("n_src") * F.col("_day"))

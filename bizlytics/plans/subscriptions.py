@@ -126,7 +126,9 @@ class Subscriptions:
         total = cur.select(F.count(F.lit(1))).scalar()
         counts = cur.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
         spark = self.subscriptions.sparkSession
-        plans = spark.createDataFrame(sorted(PLAN_NAMES.items()), "plan_id int, plan_name string")
+        plans = (spark.range(min(PLAN_NAMES), max(PLAN_NAMES) + 1)
+                      .select(F.col("id").cast("int").alias("plan_id"))
+                      .select("plan_id", plan_name().alias("plan_name")))
         joined = plans.join(counts, "plan_id", "left").withColumn(
             "customers", F.coalesce(F.col("customers"), F.lit(0)).cast("bigint"))
         return joined.select("plan_id", "plan_name", "customers",
