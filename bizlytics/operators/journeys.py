@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_states(df: DataFrame, key: str, ts: str, state: str, n: int = 2) -> DataFrame:
+def first_states(df: DataFrame, key: str, ts: str, state: str, n: int = 2, repeats: bool = True) -> DataFrame:
     """Each entity's first ``n`` states in (ts, state) order, as columns state_1 .. state_n.
 
-    Rows are numbered with ``row_number`` and filtered to ``<= n``, which Spark evaluates as a
-    per-group limit before and after the shuffle. Missing positions are null.
+    Rows are numbered with ``row_number`` (or ``dense_rank`` when ``repeats`` is False, so rows
+    equal in (ts, state) take one position, as if deduplicated first) and filtered to ``<= n``,
+    which Spark evaluates as a per-group limit before and after the shuffle. Missing positions
+    are null.
     """
     w = Window.partitionBy(key).orderBy(F.col(ts), F.col(state))
-    firsts = df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    number = F.row_number() if repeats else F.dense_rank()
+    firsts = df.withColumn("_rn", number.over(w)).filter(F.col("_rn") <= n)
     return firsts.groupBy(key).agg(*[
         F.max(F.when(F.col("_rn") == i, F.col(state))).alias(f"state_{i}") for i in range(1, n + 1)])
 

@@ -72,10 +72,19 @@ class Bank:
         return self._length_stats(self._closed())
 
     def stays(self) -> DataFrame:
-        """Stays on one node: exact repeats dropped, consecutive rows on the same node merged."""
-        n = self.customer_nodes.distinct()
+        """Stays on one node: exact repeats dropped, consecutive rows on the same node merged.
+
+        One exchange by customer serves the whole job: exact repeats are adjacent in the window's
+        order and are dropped by comparing each row with the previous one, the stays are numbered
+        by a running sum over the same window, and the final grouping by (customer, stay) reuses
+        the partitioning.
+        """
+        cols = ["start_date", "end_date", "node_id", "region_id"]
         # (start, end, node, region) is a total order even when conflicting rows share dates
-        w = Window.partitionBy("customer_id").orderBy("start_date", "end_date", "node_id", "region_id")
+        w = Window.partitionBy("customer_id").orderBy(*cols)
+        same = [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in cols]
+        repeat = same[0] & same[1] & same[2] & same[3]
+        n = self.customer_nodes.withColumn("_repeat", repeat).filter(~F.col("_repeat"))
         new_stay = F.coalesce(F.lag("node_id").over(w) != F.col("node_id"), F.lit(True)).cast("int")
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         n = n.withColumn("_new", new_stay).withColumn("_stay", F.sum("_new").over(run))

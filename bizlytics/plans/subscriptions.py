@@ -50,9 +50,6 @@ class Subscriptions:
     def read(cls, spark: SparkSession, data_dir: str) -> "Subscriptions":
         return cls(**read_tables(spark, data_dir, TABLES))
 
-    def _distinct_rows(self) -> DataFrame:
-        return self.subscriptions.distinct()
-
     def _in_year(self) -> DataFrame:
         return self.subscriptions.filter(F.col("start_date").between(F.lit(YEAR_START), F.lit(YEAR_END)))
 
@@ -83,18 +80,19 @@ class Subscriptions:
         return self._churn_flags().select(F.col("churned").alias("churn_count"),
                                           percent_rounded("churned", "customers", 1).alias("churn_percentage"))
 
-    def _churn_after_trial(self, rows: DataFrame) -> DataFrame:
-        firsts = first_states(rows, "customer_id", "start_date", "plan_id", 2)
+    def _churn_after_trial(self, repeats: bool) -> DataFrame:
+        firsts = first_states(self.subscriptions, "customer_id", "start_date", "plan_id", 2, repeats)
         return firsts.agg(
             F.count_if((F.col("state_1") == TRIAL) & (F.col("state_2") == CHURN)).alias("churn_count"),
             F.count(F.lit(1)).alias("_customers"))
 
     def churn_after_trial(self) -> DataFrame:
-        a = self._churn_after_trial(self.subscriptions)
+        a = self._churn_after_trial(repeats=True)
         return a.select("churn_count", percent_truncated("churn_count", "_customers").alias("churn_percentage"))
 
     def churn_after_trial_rounded(self) -> DataFrame:
-        a = self._churn_after_trial(self._distinct_rows())
+        # exact repeats are dropped: they share one position in (start_date, plan_id) order
+        a = self._churn_after_trial(repeats=False)
         return a.select("churn_count",
                         percent_rounded("churn_count", "_customers", 0).cast("bigint").alias("churn_percentage"))
 
@@ -105,7 +103,8 @@ class Subscriptions:
         return f.agg(*[F.count_if(F.col("state_2") == v).alias(k) for k, v in cols.items()])
 
     def plan_after_trial_shares(self) -> DataFrame:
-        per = first_and_next_other(self._distinct_rows(), "customer_id", "start_date", "plan_id", TRIAL)
+        # minima over (start_date, plan_id) are the same with or without exact repeats
+        per = first_and_next_other(self.subscriptions, "customer_id", "start_date", "plan_id", TRIAL)
         total = per.select(F.count(F.lit(1))).scalar()
         moved = per.filter((F.col("first_state") == TRIAL) & F.col("next_state").isNotNull())
         counts = moved.groupBy(F.col("next_state").alias("plan_id")).agg(F.count(F.lit(1)).alias("customers"))
