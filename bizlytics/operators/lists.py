@@ -127,14 +127,19 @@ def lookup_map(df: DataFrame, key: str, value, max_entries: int = LOOKUP_LIMIT)
     return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))).scalar()
 
 
-def line_items(base_ids: Column, removals: Column, additions: Column, names: Column) -> Column:
+def line_items(base_ids: Column, removals: Column, additions: Column, names: Column,
+               base_known: bool = False) -> Column:
     """The item ids of a line's bill, one element per unit.
 
     ``base_ids`` without the ids in ``removals``, followed by ``additions``; ids missing from
-    ``names`` are dropped.
+    ``names`` are dropped (``base_known`` says the base ids are all known already). Empty
+    removal and addition lists skip their filters.
     """
-    kept = F.filter(base_ids, lambda x: ~F.array_contains(removals, x))
-    return F.filter(F.concat(kept, additions), lambda x: F.map_contains_key(names, x))
+    base = base_ids if base_known else F.filter(base_ids, lambda x: F.map_contains_key(names, x))
+    kept = F.when(F.size(removals) == 0, base).otherwise(F.filter(base, lambda x: ~F.array_contains(removals, x)))
+    added = F.when(F.size(additions) == 0, additions).otherwise(
+        F.filter(additions, lambda x: F.map_contains_key(names, x)))
+    return F.concat(kept, added)
 
 
 def line_quantities(items: Column, names: Column) -> Column:
@@ -168,3 +173,27 @@ def name_list(ids: Column, names: Column, sep: str = ", ") -> Column:
     """Names of the distinct known ids, ascending by id, joined by ``sep``; null when none is known."""
     known = F.sort_array(F.array_distinct(F.filter(ids, lambda x: F.map_contains_key(names, x))))
     return F.when(F.size(known) > 0, F.array_join(F.transform(known, lambda x: F.element_at(names, x)), sep))
+
+
+def group_item_quantities(lines: DataFrame, group_keys, base_ids: Column, removals: Column,
+                          additions: Column, item: str = "item_id") -> DataFrame:
+    """Bill of materials per group, where a removal on any line applies to the whole group.
+
+    The base items, the additions and the removals of the lines are exploded separately (each
+    branch reads only the columns it needs) and added up by one partial aggregation per
+    (group, item), so a group holding a large share of all lines is reduced on the map side. An
+    item's quantity is its base occurrences over the group's lines (0 if any line removes it)
+    plus its additions, which are never removed. Returns (group_keys..., item, qty) with qty > 0.
+    """
+    group_keys = list(group_keys)
+
+    def branch(ids: Column, base: int, extra: int, removed: bool) -> DataFrame:
+        return lines.select(*group_keys, F.explode(ids).alias(item), F.lit(base).alias("_b"),
+                            F.lit(extra).alias("_x"), F.lit(removed).alias("_r"))
+
+    expanded = branch(base_ids, 1, 0, False).unionByName(branch(additions, 0, 1, False)) \
+        .unionByName(branch(removals, 0, 0, True))
+    summed = (expanded.groupBy(*group_keys, item)
+                      .agg(F.sum("_b").alias("_b"), F.sum("_x").alias("_x"), F.max("_r").alias("_r")))
+    qty = F.when(F.col("_r"), F.lit(0)).otherwise(F.col("_b")) + F.col("_x")
+    return summed.select(*group_keys, item, qty.cast("bigint").alias("qty")).filter(F.col("qty") > 0)

@@ -12,6 +12,7 @@ distinct (pizza, exclusions, extras) spec and joined back to the lines.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from bizlytics.functions.dates import anchored_period, seconds_between, weekday_
 from bizlytics.functions.numbers import percent_truncated
 from bizlytics.functions.text import (DISTANCE_UNITS, DURATION_UNITS, blank_to_null, id_list,
                                       is_present, parse_measure, parse_timestamp, raw_tokens)
-from bizlytics.operators.lists import (LOOKUP_LIMIT, decode_list, explode_list, group_bill, line_items, line_quantities,
-                                       lookup_map, name_list, recipe_items, render_line_quantities,
-                                       render_quantities, spec_bill)
+from bizlytics.operators.lists import (LOOKUP_LIMIT, decode_list, explode_list, group_bill, group_item_quantities,
+                                       line_items, line_quantities, lookup_map, name_list, recipe_items,
+                                       render_line_quantities, render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import drop_table, store_table, store_tables, table_counts
 from bizlytics.sources.tables import read_tables
@@ -33,6 +34,20 @@ SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 GROUP = ["order_id", "customer_id", "pizza_id"]
 
 
+class Lookups(NamedTuple):
+    """Map Columns (scalar subqueries) that travel with every task.
+
+    ``recipe``: pizza_id -> known topping ids of its recipe; ``pizza``: pizza_id -> pizza_name;
+    ``names``: topping_id -> topping_name; ``plain``: pizza_id -> struct(bill, text) of a line
+    without exclusions or extras.
+    """
+
+    recipe: Column
+    pizza: Column
+    names: Column
+    plain: Column
+
+
 class Delivery:
     def __init__(self, customer_orders: DataFrame, runner_orders: DataFrame, runners: DataFrame,
                  pizza_recipes: DataFrame, pizza_toppings: DataFrame, lookup_limit: int = LOOKUP_LIMIT):
@@ -77,38 +92,66 @@ class Delivery:
     def recipe_items(self) -> DataFrame:
         return recipe_items(self.pizza_recipes, "pizza_id", "toppings")
 
-    def lookup_maps(self):
-        """(recipe ids, pizza names, topping names) as map Columns keyed by id, or None.
+    def lookup_maps(self) -> "Lookups | None":
+        """The recipe and topping lookups as map Columns keyed by id (see ``Lookups``), or None.
 
         None when either lookup table has more than ``lookup_limit`` rows; per-line answers
         then join each distinct spec's result back to the lines instead.
         """
         if self._maps is None:
-            recipe = lookup_map(self.pizza_recipes, "pizza_id", id_list("toppings"), self.lookup_limit)
-            pizza = lookup_map(self.pizza_recipes, "pizza_id", "pizza_name", self.lookup_limit)
             names = lookup_map(self.pizza_toppings, "topping_id", "topping_name", self.lookup_limit)
-            maps = (recipe, pizza, names)
-            self._maps = maps if all(m is not None for m in maps) else ()
+            pizza = lookup_map(self.pizza_recipes, "pizza_id", "pizza_name", self.lookup_limit)
+            if names is None or pizza is None:
+                self._maps = ()
+                return None
+            # once per pizza: its known recipe ids, and the bill and text of a line without changes
+            none = F.array().cast("array<bigint>")
+            r = self.pizza_recipes.select("pizza_id", "pizza_name", id_list("toppings").alias("_ids"),
+                                          names.alias("_names"))
+            r = r.select("pizza_id", "pizza_name", "_names",
+                         line_items(F.col("_ids"), none, none, F.col("_names")).alias("_known"))
+            r = r.select("pizza_id", "pizza_name", "_known",
+                         line_quantities(F.col("_known"), F.col("_names")).alias("_bill"))
+            plain = F.struct(F.col("_bill").alias("bill"),
+                             F.concat(F.col("pizza_name"), F.lit(": "),
+                                      render_line_quantities(F.col("_bill"), ", ", "plural")).alias("text"))
+            recipe = lookup_map(r, "pizza_id", "_known", self.lookup_limit)
+            plain_map = lookup_map(r, "pizza_id", plain, self.lookup_limit)
+            self._maps = Lookups(recipe, pizza, names, plain_map)
         return self._maps or None
 
     @staticmethod
-    def _with_maps(lines: DataFrame, maps, items: bool = False) -> DataFrame:
-        """Lines with the lookup maps as columns _pizza and _names (and the bill's _items).
+    def _with_maps(lines: DataFrame, maps: "Lookups", items: bool = False) -> DataFrame:
+        """Lines with the lookups as columns _recipe, _pizza, _names and _plain (and the bill's _items).
 
         Higher-order functions may not hold subqueries, so the maps enter as plain columns
         that the lambdas then reference.
         """
-        recipe, pizza, names = maps
-        df = lines.select("*", recipe.alias("_recipe"), pizza.alias("_pizza"), names.alias("_names"))
+        df = lines.select("*", maps.recipe.alias("_recipe"), maps.pizza.alias("_pizza"),
+                          maps.names.alias("_names"), maps.plain.alias("_plain"))
         if items:
             base = F.coalesce(F.try_element_at(F.col("_recipe"), F.col("pizza_id")), F.array().cast("array<bigint>"))
-            df = df.withColumn("_items", line_items(base, F.col("exclusions"), F.col("extras"), F.col("_names")))
+            df = df.withColumn("_items", F.when(~Delivery._is_plain(), line_items(
+                base, F.col("exclusions"), F.col("extras"), F.col("_names"), base_known=True)))
         return df
 
+    @staticmethod
+    def _is_plain() -> Column:
+        """The line has neither exclusions nor extras."""
+        return (F.size("exclusions") == 0) & (F.size("extras") == 0)
+
+    @staticmethod
+    def _plain_part(field: str) -> Column:
+        return F.try_element_at(F.col("_plain"), F.col("pizza_id"))[field]
+
     @staticmethod
     def _line_bill() -> Column:
-        """The line's bill (see ``line_quantities``) over columns added by ``_with_maps``."""
-        return line_quantities(F.col("_items"), F.col("_names"))
+        """The line's bill (see ``line_quantities``) over columns added by ``_with_maps``.
+
+        Lines without changes take their pizza's precomputed bill.
+        """
+        return F.when(Delivery._is_plain(), F.coalesce(Delivery._plain_part("bill"), F.array())) \
+                .otherwise(line_quantities(F.col("_items"), F.col("_names")))
 
     def _orders(self, *keys: str) -> DataFrame:
         """Lines reduced to one row per order (and ``keys``): pizzas, first order time."""
@@ -318,6 +361,16 @@ class Delivery:
     def _group_ingredients(self, lines: DataFrame) -> DataFrame:
         """Per (order, customer, pizza) group: topping names and quantities, where a topping
         excluded on any line of the group is removed from all of its lines."""
+        maps = self.lookup_maps()
+        if maps is None:
+            return self._group_ingredients_by_join(lines)
+        base = F.coalesce(F.try_element_at(maps.recipe, F.col("pizza_id")), F.array().cast("array<bigint>"))
+        bill = group_item_quantities(lines, GROUP, base, F.col("exclusions"), F.col("extras"))
+        named = bill.select(*GROUP, F.try_element_at(maps.names, F.col("item_id")).alias("topping_name"), "qty")
+        return (named.filter(F.col("topping_name").isNotNull())
+                     .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
+
+    def _group_ingredients_by_join(self, lines: DataFrame) -> DataFrame:
         bill = group_bill(lines, GROUP, "pizza_id", self.recipe_items(), "exclusions", "extras")
         return (bill.join(self.toppings(), "item_id")
                     .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
@@ -347,8 +400,9 @@ class Delivery:
         maps = self.lookup_maps()
         if maps is None:
             return self._ingredient_list_by_spec()
-        text = F.concat(F.try_element_at(F.col("_pizza"), F.col("pizza_id")), F.lit(": "),
-                        render_line_quantities(self._line_bill(), ", ", "plural"))
+        text = F.when(self._is_plain(), self._plain_part("text")).otherwise(
+            F.concat(F.try_element_at(F.col("_pizza"), F.col("pizza_id")), F.lit(": "),
+                     render_line_quantities(self._line_bill(), ", ", "plural")))
         return (self._with_maps(self.lines(), maps, items=True)
                     .select("order_id", "customer_id", "pizza_id", text.alias("ingredients")))
 
@@ -365,15 +419,8 @@ class Delivery:
 
     def ingredient_usage(self) -> DataFrame:
         """Total quantity of each topping over delivered lines, each line with its own changes."""
-        maps = self.lookup_maps()
-        if maps is None:
-            return self._ingredient_usage_by_spec()
-        lines = self.lines().join(self.delivered_orders(), "order_id", "left_semi")
-        items = self._with_maps(lines, maps, items=True).select(F.explode(self._line_bill()).alias("_e"))
-        return (items.groupBy(F.col("_e.item_id").alias("topping_id"), F.col("_e.name").alias("topping_name"))
-                     .agg(F.sum("_e.qty").cast("bigint").alias("quantity")))
-
-    def _ingredient_usage_by_spec(self) -> DataFrame:
+        # the answer is a total, so lines are first counted per distinct spec (a partial
+        # aggregation), each spec's bill is computed once, and nothing is joined back to lines
         keys = ["pizza_id", "_ex", "_xt"]
         specs = (self.lines().join(self.delivered_orders(), "order_id", "left_semi")
                      .select("pizza_id", *self._spec_columns())

@@ -12,7 +12,7 @@ from bizlytics.operators.journeys import (first_and_next_other, first_states, or
                                           pair_gap_stats, pair_gap_totals, state_as_of)
 from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, signed_amount,
                                         trailing_mean_by_month)
-from bizlytics.operators.lists import (group_bill, line_items, line_quantities, lookup_map, name_list,
+from bizlytics.operators.lists import (group_bill, group_item_quantities, line_items, line_quantities, lookup_map, name_list,
                                        render_line_quantities, spec_bill)
 from bizlytics.operators.metrics import conditional_counts, discrete_percentiles, score_points, share_of_total
 from bizlytics.operators.ranking import keep_global_max, most_frequent, nearest_events, top_k, top_per_group
@@ -331,6 +331,11 @@ def test_group_bill_removes_for_the_whole_group(spark, lines):
                                   "pizza_id bigint, item_id bigint, qty bigint")
     out = group_bill(lines, ["order_id", "pizza_id"], "pizza_id", items, "ex", "xt")
     got = {(r["order_id"], r["pizza_id"], r["item_id"]): r["qty"] for r in out.collect()}
+    recipes = spark.createDataFrame(list(RECIPES.items()), "pizza_id bigint, ids array<bigint>")
+    with_base = lines.join(recipes, "pizza_id", "left").withColumn(
+        "ids", F.coalesce("ids", F.array().cast("array<bigint>")))
+    in_row = group_item_quantities(with_base, ["order_id", "pizza_id"], F.col("ids"), F.col("ex"), F.col("xt"))
+    assert {(r["order_id"], r["pizza_id"], r["item_id"]): r["qty"] for r in in_row.collect()} == got
     want = Counter()
     groups = defaultdict(list)
     for o, p, ex, xt in LINES:

@@ -25,7 +25,8 @@ def sf(spark):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("answer", ["item_labels", "ingredient_list", "ingredient_usage"])
+@pytest.mark.parametrize("answer", ["item_labels", "ingredient_list", "ingredient_usage", "ingredient_list_by_group",
+                                    "ingredient_usage_by_order"])
 def test_in_row_bills_equal_the_spec_join(spark, dataset, answer):
     data_dir = os.path.join(data_root(), dataset)
     in_row = delivery.Delivery.read(spark, data_dir)
