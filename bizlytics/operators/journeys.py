@@ -137,3 +137,23 @@ def pair_gap_totals(df: DataFrame, key: str, ts: str, state: str, src, dst) -> D
     return per.select(key, (F.col("_ns") * F.col("_nd")).alias("pairs"),
                       (F.col("_ns") * F.coalesce(F.col("_sd"), F.lit(0))
                        - F.col("_nd") * F.coalesce(F.col("_ss"), F.lit(0))).alias("gap_sum"))
+
+
+def states_at_month_ends(df: DataFrame, key: str, ts: str, state: str, last_month) -> DataFrame:
+    """Each entity's state at every month end from its first row's month to ``last_month``.
+
+    A row is current from its ``ts`` until the entity's next row in (ts, state) order, so the
+    state at a month end is that of the latest row on or before it. Each row is expanded only
+    over the month ends it spans (one window by entity, no calendar join), so rows that are
+    replaced within their month, exact repeats included, produce nothing. ``last_month`` is a
+    month start (a date or a Column). Returns key, month_end, state.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(state))
+    spans = df.select(key, ts, state, F.lead(ts).over(w).alias("_next"))
+    first = F.trunc(F.col(ts), "month")
+    # the last month end strictly before the next row falls in the month before that row's month
+    last = F.coalesce(F.trunc(F.add_months(F.col("_next"), -1), "month"), F.lit(last_month))
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))) \
+        .otherwise(F.array().cast("array<date>"))
+    return spans.select(key, state, F.explode(months).alias("_m")) \
+                .select(key, F.last_day("_m").alias("month_end"), state)

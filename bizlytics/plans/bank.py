@@ -71,9 +71,11 @@ class Bank:
         """Per region: mean and discrete percentiles of closed row lengths, every row counted."""
         return self._length_stats(self._closed())
 
-    def stays(self) -> DataFrame:
+    def stays(self, numbered: bool = False) -> DataFrame:
         """Stays on one node: exact repeats dropped, consecutive rows on the same node merged.
 
+        With ``numbered`` the stays keep ``stay_no``, 1 for a customer's first stay.
+
         One exchange by customer serves the whole job: exact repeats are adjacent in the window's
         order and are dropped by comparing each row with the previous one, the stays are numbered
         by a running sum over the same window, and the final grouping by (customer, stay) reuses
@@ -88,10 +90,21 @@ class Bank:
         new_stay = F.coalesce(F.lag("node_id").over(w) != F.col("node_id"), F.lit(True)).cast("int")
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         n = n.withColumn("_new", new_stay).withColumn("_stay", F.sum("_new").over(run))
-        return (n.groupBy("customer_id", "_stay")
-                 .agg(F.min("region_id").alias("region_id"), F.min("node_id").alias("node_id"),
-                      F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
-                 .drop("_stay"))
+        stays = (n.groupBy("customer_id", "_stay")
+                  .agg(F.min("region_id").alias("region_id"), F.min("node_id").alias("node_id"),
+                       F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")))
+        return stays.withColumnRenamed("_stay", "stay_no") if numbered else stays.drop("_stay")
+
+    def node_moves(self) -> DataFrame:
+        """Per region and month: moves of customers to a different node, and the customers moved.
+
+        A move is the start of every stay after a customer's first; it counts in the month and
+        region of the new stay. Everything after the one exchange of ``stays`` is a partial
+        aggregation.
+        """
+        moves = self.stays(numbered=True).filter(F.col("stay_no") > 1)
+        return (moves.groupBy("region_id", F.trunc("start_date", "month").alias("month_start"))
+                     .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("customer_id").alias("customers")))
 
     def reallocation_stats_by_stay(self) -> DataFrame:
         """Per region: mean and percentiles of the days customers stay on a node before moving."""
@@ -223,6 +236,7 @@ class Bank:
             "bank_reallocation_stats": self.reallocation_stats(),
             "bank_reallocation_stats_fixed": self.reallocation_stats_by_stay(),
             "bank_reallocation_percentiles_approx": self.reallocation_percentiles_approx(),
+            "bank_node_moves": self.node_moves(),
             "bank_txn_summary": self.txn_summary(),
             "bank_avg_deposits": self.avg_deposits_per_day(),
             "bank_avg_deposits_fixed": self.avg_deposits(),
@@ -282,6 +296,10 @@ def reallocation_percentiles_approx(spark, data_dir):
     return Bank.read(spark, data_dir).reallocation_percentiles_approx()
 
 
+def node_moves(spark, data_dir):
+    return Bank.read(spark, data_dir).node_moves()
+
+
 def txn_summary(spark, data_dir):
     return Bank.read(spark, data_dir).txn_summary()
 

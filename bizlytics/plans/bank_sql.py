@@ -51,6 +51,19 @@ st AS (SELECT customer_id, stay, MIN(region_id) AS region_id, MIN(start_date) AS
 lens AS (SELECT region_id, CAST(e - s AS BIGINT) AS length FROM st WHERE e <> DATE '9999-12-31')
 """ + _PCT_STATS
 
+# Moves to a different node: every stay after a customer's first, by the new stay's region and month.
+NODE_MOVES = """
+WITH d AS (SELECT DISTINCT * FROM customer_nodes),
+f AS (SELECT *, CASE WHEN lag(node_id) OVER (PARTITION BY customer_id ORDER BY start_date, end_date, node_id, region_id) = node_id
+                     THEN 0 ELSE 1 END AS new_stay FROM d),
+g AS (SELECT *, SUM(new_stay) OVER (PARTITION BY customer_id ORDER BY start_date, end_date, node_id, region_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stay FROM f),
+st AS (SELECT customer_id, stay, MIN(region_id) AS region_id, MIN(start_date) AS s FROM g GROUP BY customer_id, stay)
+SELECT region_id, CAST(date_trunc('month', s) AS DATE) AS month_start, COUNT(*) AS moves,
+       COUNT(DISTINCT customer_id) AS customers
+FROM st WHERE stay > 1 GROUP BY 1, 2
+"""
+
 TXN_SUMMARY = """
 SELECT txn_type, COUNT(*) AS txn_count, SUM(txn_amount)::BIGINT AS total_amount
 FROM customer_transactions GROUP BY txn_type

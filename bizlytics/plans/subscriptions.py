@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from bizlytics.functions.dates import month_start
 from bizlytics.functions.numbers import percent_rounded, percent_truncated, ratio_rounded
 from bizlytics.operators.journeys import (first_and_next_other, first_states, ordered_pair_count,
-                                          ordered_pairs, pair_gap_stats, pair_gap_totals, state_as_of)
+                                          ordered_pairs, pair_gap_stats, pair_gap_totals, state_as_of,
+                                          states_at_month_ends)
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
@@ -166,6 +167,19 @@ class Subscriptions:
         return pairs.select("customer_id", F.lit(BASIC_MONTHLY).alias("plan1"), F.lit(PRO_MONTHLY).alias("plan2"),
                             "date1", "date2")
 
+    def paid_customers_monthly(self) -> DataFrame:
+        """Per month end: customers on the trial, on a paid plan (1, 2 or 3) and churned.
+
+        Months run from the first to the last month with any row; a customer counts from the
+        month of their first row, in the state of their latest row on or before the month end.
+        """
+        last = self.subscriptions.select(F.max(month_start("start_date"))).scalar()
+        cur = states_at_month_ends(self.subscriptions, "customer_id", "start_date", "plan_id", last)
+        paid = F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
+        return cur.groupBy("month_end").agg(F.count_if(F.col("plan_id") == TRIAL).alias("trial_customers"),
+                                            F.count_if(paid).alias("paid_customers"),
+                                            F.count_if(F.col("plan_id") == CHURN).alias("churned_customers"))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "subs_customer_count": self.customer_count(),
@@ -186,6 +200,7 @@ class Subscriptions:
             "subs_downgrades": self.basic_to_pro_pairs(),
             "subs_downgrades_fixed": self.downgrades(),
             "subs_transition_detail": self.transition_detail(),
+            "subs_paid_customers_monthly": self.paid_customers_monthly(),
         }
 
 
@@ -269,3 +284,7 @@ def downgrades(spark, data_dir):
 
 def transition_detail(spark, data_dir):
     return Subscriptions.read(spark, data_dir).transition_detail()
+
+
+def paid_customers_monthly(spark, data_dir):
+    return Subscriptions.read(spark, data_dir).paid_customers_monthly()

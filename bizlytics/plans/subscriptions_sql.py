@@ -144,3 +144,18 @@ WHERE a.plan_id = 1 AND b.plan_id = 2 AND a.start_date < b.start_date AND a.{_YE
 """
 
 LOAD = "SELECT 'subscriptions' AS table_name, COUNT(*) AS row_count FROM subscriptions"
+
+# A month-end calendar and, per customer and month end, the latest row on or before it by
+# (start_date, plan_id), encoded as days * 10 + plan_id (plan ids are single digits).
+PAID_CUSTOMERS_MONTHLY = """
+WITH b AS (SELECT min(date_trunc('month', start_date)) AS lo, max(date_trunc('month', start_date)) AS hi
+           FROM subscriptions),
+cal AS (SELECT CAST(last_day(m) AS DATE) AS e FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS m FROM b)),
+cur AS (SELECT cal.e, s.customer_id,
+               max(CAST(s.start_date - DATE '1970-01-01' AS BIGINT) * 10 + s.plan_id) % 10 AS plan
+        FROM cal JOIN subscriptions s ON s.start_date <= cal.e GROUP BY 1, 2)
+SELECT e AS month_end, count(*) FILTER (WHERE plan = 0) AS trial_customers,
+       count(*) FILTER (WHERE plan IN (1, 2, 3)) AS paid_customers,
+       count(*) FILTER (WHERE plan = 4) AS churned_customers
+FROM cur GROUP BY e
+"""

@@ -86,6 +86,7 @@ ANSWERS = [
     ("subs_downgrades", subscriptions.basic_to_pro_pairs, S.BASIC_TO_PRO_PAIRS),
     ("subs_downgrades_fixed", subscriptions.downgrades, S.DOWNGRADES),
     ("subs_transition_detail", subscriptions.transition_detail, S.TRANSITION_DETAIL),
+    ("subs_paid_customers_monthly", subscriptions.paid_customers_monthly, S.PAID_CUSTOMERS_MONTHLY),
     ("bank_load", bank.load, B.LOAD),
     ("bank_unique_nodes", bank.unique_nodes, B.UNIQUE_NODES),
     ("bank_region_nodes", bank.region_nodes, B.REGION_NODES),
@@ -93,6 +94,7 @@ ANSWERS = [
     ("bank_avg_reallocation", bank.avg_reallocation, B.AVG_REALLOCATION),
     ("bank_reallocation_stats", bank.reallocation_stats, B.REALLOCATION_STATS),
     ("bank_reallocation_stats_fixed", bank.reallocation_stats_by_stay, B.REALLOCATION_STATS_BY_STAY),
+    ("bank_node_moves", bank.node_moves, B.NODE_MOVES),
     ("bank_txn_summary", bank.txn_summary, B.TXN_SUMMARY),
     ("bank_avg_deposits", bank.avg_deposits_per_day, B.AVG_DEPOSITS_PER_DAY),
     ("bank_avg_deposits_fixed", bank.avg_deposits, B.AVG_DEPOSITS),

@@ -199,3 +199,29 @@ def test_mart_cleaning_as_given_and_fixed(sales):
                      (D(2019, 3, 11), 10, "unknown", "unknown", "unknown", 10.33),
                      (D(2020, 3, 2), 9, "unknown", "unknown", "unknown", 0.0),
                      (None, None, "C2", "Middle Aged", "Couples", None)}
+
+
+def test_node_moves_merge_runs_and_drop_repeats(spark):
+    # made-up allocations: two rows on node 1 merge into one stay, one row is an exact repeat
+    nodes = frame(spark, "customer_nodes", [
+        (1, 1, 1, D(2021, 1, 1), D(2021, 1, 10)), (1, 1, 1, D(2021, 1, 11), D(2021, 1, 20)),
+        (1, 1, 2, D(2021, 1, 21), D(2021, 2, 5)), (1, 1, 2, D(2021, 1, 21), D(2021, 2, 5)),
+        (1, 1, 3, D(2021, 2, 6), D(9999, 12, 31)), (2, 4, 5, D(2021, 1, 3), D(9999, 12, 31))])
+    txns = frame(spark, "customer_transactions", [(1, D(2021, 1, 3), "deposit", 1)])
+    b = bank.Bank(nodes, txns)
+    assert bag(b.node_moves()) == [(1, D(2021, 1, 1), 1, 1), (1, D(2021, 2, 1), 1, 1)]
+    # closed stays: 19 days on node 1 (01-01 to 01-20) and 15 days on node 2 (01-21 to 02-05)
+    stats = b.reallocation_stats_by_stay().collect()
+    assert [(r["region_id"], r["avg_days"], r["p_50"], r["p_95"]) for r in stats] == [(1, 17.0, 15, 19)]
+
+
+def test_plans_at_month_ends(subs):
+    # customer 1 is churned from January 2020; 2 and 4 stay on paid plans; 3 is paid from its
+    # February changes until it churns in January 2021 (the last month with rows)
+    got = {r["month_end"]: (r["trial_customers"], r["paid_customers"], r["churned_customers"])
+           for r in subs.paid_customers_monthly().collect()}
+    assert len(got) == 13
+    assert got[D(2020, 1, 31)] == (0, 1, 1)
+    assert got[D(2020, 2, 29)] == (0, 2, 1)
+    assert got[D(2020, 3, 31)] == (0, 3, 1)
+    assert got[D(2021, 1, 31)] == (0, 2, 2)

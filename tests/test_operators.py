@@ -356,3 +356,20 @@ def test_group_bill_removes_for_the_whole_group(spark, lines):
 def test_missing_values_ignores_nulls(spark):
     df = spark.createDataFrame([(1,), (3,), (None,), (3,), (6,)], "w int")
     assert sorted(r[0] for r in missing_values(df, "w", 1, 6).collect()) == [2, 4, 5]
+
+
+def test_states_at_month_ends_match_brute_force(events):
+    from bizlytics.operators.journeys import states_at_month_ends
+    out = states_at_month_ends(events, "k", "t", "s", D(2020, 10, 1))
+    got = {(r["k"], r["month_end"]): r["s"] for r in out.collect()}
+    want = {}
+    for k in {e[0] for e in EVENTS}:
+        rows_k = sorted((t, s) for kk, t, s in EVENTS if kk == k)
+        m = D(rows_k[0][0].year, rows_k[0][0].month, 1)
+        while m <= D(2020, 10, 1):
+            end = _next_month(m) - dt.timedelta(days=1)
+            upto = [s for t, s in rows_k if t <= end]
+            if upto:
+                want[(k, end)] = upto[-1]
+            m = _next_month(m)
+    assert got == want
