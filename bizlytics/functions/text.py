@@ -99,3 +99,16 @@ def map_codes(c, rules, default: str | None = None, how: str = "endswith") -> Co
         cond = F.coalesce(cond, F.lit(False))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
+
+
+def normalize_nulls(df, cols, markers=NULL_MARKERS, trim: bool = False):
+    """The DataFrame with null markers in ``cols`` turned into real nulls."""
+    return df.withColumns({c: blank_to_null(c, markers, trim) for c in cols})
+
+
+def parse_measures(df, units_by_col: dict, dtype: str = MEASURE_TYPE, suffix: str = ""):
+    """The DataFrame with each measure column read as a decimal (``parse_measure``).
+
+    With a ``suffix`` the parsed values go to new columns ``<col><suffix>`` instead.
+    """
+    return df.withColumns({f"{c}{suffix}": parse_measure(c, units, dtype) for c, units in units_by_col.items()})

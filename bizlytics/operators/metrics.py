@@ -77,3 +77,32 @@ def rate(df: DataFrame, keys, hit: Column, total_name: str = "total", hit_name:
     """Hits and totals per group (rows), for rates computed afterwards."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(total_name),
                                  F.count_if(F.coalesce(hit, F.lit(False))).alias(hit_name))
+
+
+def qualifying_entities(df: DataFrame, key: str, period: Column, counts: dict[str, Column], predicate: Column,
+                        out: str = "customers") -> DataFrame:
+    """Per period, the number of entities whose conditional counts meet ``predicate``.
+
+    ``counts`` names conditions counted per (period, entity) by one partial aggregation;
+    ``predicate`` is written over those names. Returns (period, out) for periods with at least
+    one qualifying entity.
+    """
+    per = conditional_counts(df.withColumn("_period", period), ["_period", key], counts)
+    return per.filter(predicate).groupBy("_period").agg(F.count(F.lit(1)).alias(out))
+
+
+def bucket_stats(df: DataFrame, col: str, edges, other: str, out: str = "bucket") -> DataFrame:
+    """Row count and mean of ``col`` per labelled inclusive range (see ``bucket_label``)."""
+    return (df.filter(F.col(col).isNotNull())
+              .groupBy(bucket_label(F.col(col), edges, other).alias(out))
+              .agg(F.count(F.lit(1)).alias("rows"), F.avg(col).cast("double").alias("mean")))
+
+
+def duration_stats(df: DataFrame, keys, start: str, end: str, open_end, percentiles: dict[str, float]) -> DataFrame:
+    """Mean and exact discrete percentiles of whole days from ``start`` to ``end`` per group.
+
+    Rows whose end is null or equals ``open_end`` (still open) are left out.
+    """
+    closed = (df.filter(F.col(end).isNotNull() & (F.col(end) != F.lit(open_end)))
+                .withColumn("_days", F.datediff(F.col(end), F.col(start))))
+    return discrete_percentiles(closed, keys, "_days", percentiles, mean_col="mean_days")

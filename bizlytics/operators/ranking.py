@@ -80,3 +80,24 @@ def nearest_events(events: DataFrame, anchors: DataFrame, key: str, ts: str, anc
     nearest = (times.join(a, key).filter(cond)
                     .groupBy(key).agg(pick.alias(ts)))
     return events.join(nearest, [key, ts]).join(a, key)
+
+
+def split_by_anchor(events: DataFrame, anchors: DataFrame, key: str, ts: str, anchor_ts: str, measures,
+                    unanchored: str = "before") -> DataFrame:
+    """Per key, each measure summed over rows before and from its anchor date.
+
+    ``measures`` maps a name to a Column over the events; the result has ``<name>_before``
+    (rows with ts before the anchor, and rows of keys without an anchor when ``unanchored`` is
+    'before') and ``<name>_after`` (rows on or after the anchor), both null when no row falls
+    on that side. ``unanchored='drop'`` leaves keys without an anchor out. Reduce ``events`` to
+    one row per (key, ts) first where possible, so a busy key joins as at most one row per day.
+    """
+    if unanchored not in ("before", "drop"):
+        raise ValueError("unanchored must be 'before' or 'drop'")
+    joined = events.join(anchors.select(key, anchor_ts), key, "left" if unanchored == "before" else "inner")
+    before = F.col(anchor_ts).isNull() | (F.col(ts) < F.col(anchor_ts))
+    after = F.col(ts) >= F.col(anchor_ts)
+    aggs = []
+    for name, m in measures.items():
+        aggs += [F.sum(F.when(before, m)).alias(f"{name}_before"), F.sum(F.when(after, m)).alias(f"{name}_after")]
+    return joined.groupBy(key).agg(*aggs)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bizlytics.functions.numbers import percent_rounded, percent_truncated
 from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, running_net,
                                         signed_amount, trailing_mean_by_month)
-from bizlytics.operators.metrics import discrete_percentiles
+from bizlytics.operators.metrics import duration_stats, qualifying_entities
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
@@ -64,12 +64,13 @@ class Bank:
 
     @staticmethod
     def _length_stats(rows: DataFrame) -> DataFrame:
-        s = discrete_percentiles(rows, ["region_id"], "length", PERCENTILES, mean_col="avg_days")
-        return s.select("region_id", "avg_days", *[F.col(k).cast("int").alias(k) for k in PERCENTILES])
+        s = duration_stats(rows, ["region_id"], "start_date", "end_date", OPEN_END, PERCENTILES)
+        return s.select("region_id", F.col("mean_days").alias("avg_days"),
+                        *[F.col(k).cast("int").alias(k) for k in PERCENTILES])
 
     def reallocation_stats(self) -> DataFrame:
         """Per region: mean and discrete percentiles of closed row lengths, every row counted."""
-        return self._length_stats(self._closed())
+        return self._length_stats(self.customer_nodes)
 
     def stays(self, numbered: bool = False) -> DataFrame:
         """Stays on one node: exact repeats dropped, consecutive rows on the same node merged.
@@ -108,9 +109,7 @@ class Bank:
 
     def reallocation_stats_by_stay(self) -> DataFrame:
         """Per region: mean and percentiles of the days customers stay on a node before moving."""
-        closed = (self.stays().filter(F.col("end_date") != F.lit(OPEN_END))
-                      .withColumn("length", F.datediff("end_date", "start_date")))
-        return self._length_stats(closed)
+        return self._length_stats(self.stays())
 
     def reallocation_percentiles_approx(self, accuracy: int = APPROX_ACCURACY) -> DataFrame:
         ps = F.array(*[F.lit(p) for p in PERCENTILES.values()])
@@ -137,17 +136,18 @@ class Bank:
                        F.avg("amt").cast("double").alias("avg_deposit_amount"))
 
     def active_by_month_number(self) -> DataFrame:
-        per = (self.customer_transactions.groupBy(F.month("txn_date").alias("month"), "customer_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-        return per.filter(F.col("n") >= 2).groupBy("month").agg(F.count(F.lit(1)).alias("customers"))
+        """Customers per month number (years merged) with two or more rows of any type."""
+        q = qualifying_entities(self.customer_transactions, "customer_id", F.month("txn_date"),
+                                {"n": F.lit(True)}, F.col("n") >= 2)
+        return q.select(F.col("_period").alias("month"), "customers")
 
     def active_customers(self, min_deposits: int = 2, min_debits: int = 1) -> DataFrame:
-        t = self.customer_transactions
-        per = (t.groupBy(F.trunc("txn_date", "month").alias("month_start"), "customer_id")
-                .agg(F.count_if(F.col("txn_type") == "deposit").alias("dep"),
-                     F.count_if(F.col("txn_type").isin("purchase", "withdrawal")).alias("deb")))
-        return (per.filter((F.col("dep") >= min_deposits) & (F.col("deb") >= min_debits))
-                   .groupBy("month_start").agg(F.count(F.lit(1)).alias("customers")))
+        """Customers per calendar month with ``min_deposits`` deposits and ``min_debits`` debits."""
+        q = qualifying_entities(self.customer_transactions, "customer_id", F.trunc("txn_date", "month"),
+                                {"dep": F.col("txn_type") == "deposit",
+                                 "deb": F.col("txn_type").isin("purchase", "withdrawal")},
+                                (F.col("dep") >= min_deposits) & (F.col("deb") >= min_debits))
+        return q.select(F.col("_period").alias("month_start"), "customers")
 
     # -- balances --------------------------------------------------------------------------
     def closing_by_month_number(self) -> DataFrame:

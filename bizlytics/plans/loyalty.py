@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.operators.ranking import most_frequent, nearest_events, top_k
+from bizlytics.operators.ranking import most_frequent, nearest_events, split_by_anchor, top_k
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
@@ -91,11 +91,11 @@ class Loyalty:
     def pre_join_totals(self) -> DataFrame:
         days = (self.priced().groupBy("customer_id", "order_date")
                     .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("amount")))
-        return (days.join(self.members, "customer_id")
-                    .filter(F.col("order_date") < F.col("join_date"))
-                    .groupBy("customer_id")
-                    .agg(F.sum("items").cast("bigint").alias("total_items"),
-                         F.sum("amount").cast("bigint").alias("amount_spent")))
+        s = split_by_anchor(days, self.members, "customer_id", "order_date", "join_date",
+                            {"items": F.col("items"), "amount": F.col("amount")}, unanchored="drop")
+        return (s.filter(F.col("items_before") > 0)
+                 .select("customer_id", F.col("items_before").cast("bigint").alias("total_items"),
+                         F.col("amount_before").cast("bigint").alias("amount_spent")))
 
     def points(self, doubled_product: int = 1, rate: int = 10) -> DataFrame:
         mult = F.when(F.col("product_id") == doubled_product, 2 * rate).otherwise(rate)
@@ -104,18 +104,14 @@ class Loyalty:
 
     def member_points(self, doubled_product: int = 3, rate: int = 10) -> DataFrame:
         """Points before and after joining, with the doubled product and no end date as given."""
-        d = self._day_totals().join(self.members, "customer_id", "left")
-        before = F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date"))
-        after = F.col("order_date") >= F.col("join_date")
         mult = F.when(F.col("product_id") == doubled_product, 2 * rate).otherwise(rate)
-        agg = (d.groupBy("customer_id")
-                .agg(F.sum(F.when(before, F.col("items"))).alias("_before_rows"),
-                     F.sum(F.when(before, F.col("amount") * mult)).alias("before_member_points"),
-                     F.sum(F.when(after, F.col("amount") * 2 * rate)).alias("_after")))
-        return (agg.filter(F.col("_before_rows") > 0)
-                   .select("customer_id",
-                           F.col("before_member_points").cast("bigint").alias("before_member_points"),
-                           F.coalesce(F.col("_after"), F.lit(0)).cast("bigint").alias("after_member_points"))
+        s = split_by_anchor(self._day_totals(), self.members, "customer_id", "order_date", "join_date",
+                            {"items": F.col("items"), "ruled": F.col("amount") * mult,
+                             "doubled": F.col("amount") * 2 * rate}, unanchored="before")
+        return (s.filter(F.col("items_before") > 0)
+                 .select("customer_id",
+                         F.col("ruled_before").cast("bigint").alias("before_member_points"),
+                         F.coalesce(F.col("doubled_after"), F.lit(0)).cast("bigint").alias("after_member_points"))
                    .withColumn("total_points", (F.col("before_member_points") + F.col("after_member_points")).cast("bigint")))
 
     def member_points_fixed(self, cutoff: dt.date = dt.date(2021, 1, 31), promo_days: int = 7,

@@ -8,6 +8,8 @@ lets Spark prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared column types of each input table, as Spark DDL.
 _DDL = {
@@ -49,3 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a DataFrame to the declared schema of table ``name`` (column order, names and types).
+
+    Values that do not fit the declared type become null instead of failing the job.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

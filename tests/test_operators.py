@@ -373,3 +373,49 @@ def test_states_at_month_ends_match_brute_force(events):
                 want[(k, end)] = upto[-1]
             m = _next_month(m)
     assert got == want
+
+
+def test_split_by_anchor_before_after_and_unanchored(spark):
+    from bizlytics.operators.ranking import split_by_anchor
+    ev = spark.createDataFrame([("a", D(2021, 1, 1), 2), ("a", D(2021, 1, 5), 3), ("a", D(2021, 1, 9), 4),
+                                ("b", D(2021, 1, 2), 5), ("c", D(2021, 1, 9), 1)], "k string, t date, n int")
+    anchors = spark.createDataFrame([("a", D(2021, 1, 5)), ("c", D(2021, 1, 1))], "k string, at date")
+    out = split_by_anchor(ev, anchors, "k", "t", "at", {"n": F.col("n")})
+    assert rows(out) == [("a", 2, 7), ("b", 5, None), ("c", None, 1)]
+    dropped = split_by_anchor(ev, anchors, "k", "t", "at", {"n": F.col("n")}, unanchored="drop")
+    assert rows(dropped) == [("a", 2, 7), ("c", None, 1)]
+
+
+def test_qualifying_entities_counts_per_period(spark):
+    from bizlytics.operators.metrics import qualifying_entities
+    df = spark.createDataFrame([(1, 1, "d"), (1, 1, "d"), (1, 1, "p"), (2, 1, "d"), (2, 1, "p"), (1, 2, "d"),
+                                (1, 2, "d"), (1, 2, "w")], "k int, m int, typ string")
+    out = qualifying_entities(df, "k", F.col("m"), {"dep": F.col("typ") == "d", "deb": F.col("typ").isin("p", "w")},
+                              (F.col("dep") >= 2) & (F.col("deb") >= 1))
+    assert rows(out) == [(1, 1), (2, 1)]
+
+
+def test_bucket_and_duration_stats(spark):
+    from bizlytics.operators.metrics import bucket_stats, duration_stats
+    df = spark.createDataFrame([(5,), (10,), (40,), (-3,), (None,)], "v int")
+    got = {r["bucket"]: (r["rows"], r["mean"]) for r in bucket_stats(df, "v", [(0, 30, "low"), (31, 60, "mid")], "other").collect()}
+    assert got == {"low": (2, 7.5), "mid": (1, 40.0), "other": (1, -3.0)}
+    spans = spark.createDataFrame([(1, D(2021, 1, 1), D(2021, 1, 11)), (1, D(2021, 1, 1), D(2021, 1, 2)),
+                                   (1, D(2021, 1, 3), D(9999, 12, 31)), (2, D(2021, 1, 1), None)],
+                                  "g int, s date, e date")
+    out = duration_stats(spans, ["g"], "s", "e", D(9999, 12, 31), {"p_50": 0.5}).collect()
+    assert [(r["g"], r["p_50"], r["mean_days"]) for r in out] == [(1, 1, 5.5)]
+
+
+def test_dataframe_cleaning_helpers(spark):
+    from bizlytics.functions.text import DISTANCE_UNITS, normalize_nulls, parse_measures
+    from bizlytics.sources.tables import conform
+    df = spark.createDataFrame([("null", "20km"), ("", "13.4 km"), ("x", "unknown")], "a string, d string")
+    assert [r["a"] for r in normalize_nulls(df, ["a"]).collect()] == [None, None, "x"]
+    parsed = parse_measures(df, {"d": DISTANCE_UNITS}, suffix="_km").collect()
+    assert [None if r["d_km"] is None else float(r["d_km"]) for r in parsed] == [20.0, 13.4, None]
+    raw = spark.createDataFrame([("7", "2021-01-03", "deposit", "12"), ("8", "bad", "purchase", "x")],
+                                "customer_id string, txn_date string, txn_type string, txn_amount string")
+    typed = conform(raw.select("txn_amount", "txn_type", "txn_date", "customer_id"), "customer_transactions")
+    assert typed.columns == ["customer_id", "txn_date", "txn_type", "txn_amount"]
+    assert [tuple(r) for r in typed.collect()] == [(7, D(2021, 1, 3), "deposit", 12), (8, None, "purchase", None)]
