@@ -27,6 +27,11 @@ AGE_BANDS = [("1", "Young Adults"), ("2", "Middle Aged"), ("3", "Retirees")]
 AGE_BANDS_WITH_4 = [("1", "Young Adults"), ("2", "Middle Aged"), (("3", "4"), "Retirees")]
 DEMOGRAPHICS = [("C", "Couples"), ("F", "Families")]
 
+# Week (counted from 1 January) of the change compared by before_after, and the spans in weeks;
+# week 23 splits a season of weekly data from early March to early September in two halves.
+CHANGE_WEEK = 23
+BEFORE_AFTER_SPANS = (4, 12)
+
 
 def age_band(segment="segment", rules=AGE_BANDS_WITH_4, default="unknown"):
     return map_codes(segment, rules, default, how="endswith")
@@ -129,6 +134,29 @@ class Mart:
                  .agg((F.sum("sales").cast("double") / F.sum("transactions")).alias("avg_transaction_size"),
                       F.avg(row_avg).alias("avg_of_row_averages")))
 
+    def before_after(self, change_week: int = CHANGE_WEEK, spans=BEFORE_AFTER_SPANS) -> DataFrame:
+        """Sales in the weeks before and from a change week, per calendar year and span.
+
+        Weeks are counted from 1 January (as in the cleaned table). For each span n, 'before'
+        holds weeks ``change_week - n`` .. ``change_week - 1`` and 'after' weeks ``change_week``
+        .. ``change_week + n - 1`` of the same year; rows whose date does not parse are left
+        out. change_percentage is 100 x (after - before) / before, rounded half away from zero
+        to 2 decimals (null when before is 0). Every row is copied once per span and summed by
+        one partial aggregation.
+        """
+        rows = (self.dated().filter(F.col("_d").isNotNull())
+                    .select(F.year("_d").alias("calendar_year"), day_of_year_week("_d").alias("_wk"), "sales")
+                    .withColumn("weeks", F.explode(F.array(*[F.lit(n) for n in spans]))))
+        before = (F.col("_wk") >= F.lit(change_week) - F.col("weeks")) & (F.col("_wk") < F.lit(change_week))
+        after = (F.col("_wk") >= F.lit(change_week)) & (F.col("_wk") < F.lit(change_week) + F.col("weeks"))
+        sums = (rows.filter(before | after).groupBy("calendar_year", "weeks")
+                    .agg(F.sum(F.when(before, F.col("sales")).otherwise(F.lit(0))).cast("bigint").alias("before_sales"),
+                         F.sum(F.when(after, F.col("sales")).otherwise(F.lit(0))).cast("bigint").alias("after_sales")))
+        change = F.col("after_sales") - F.col("before_sales")
+        return sums.select("calendar_year", F.col("weeks").cast("int"), "before_sales", "after_sales",
+                           change.alias("sales_change"),
+                           percent_rounded(change, "before_sales", 2).alias("change_percentage"))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "mart_weekdays": self.weekdays(),
@@ -142,6 +170,7 @@ class Mart:
             "mart_demographic_share": self.demographic_share(),
             "mart_retail_contributors": self.retail_contributors(),
             "mart_avg_transaction": self.avg_transaction(),
+            "mart_before_after": self.before_after(),
         }
 
 
@@ -199,3 +228,7 @@ def retail_contributors(spark, data_dir):
 
 def avg_transaction(spark, data_dir):
     return Mart.read(spark, data_dir).avg_transaction()
+
+
+def before_after(spark, data_dir):
+    return Mart.read(spark, data_dir).before_after()

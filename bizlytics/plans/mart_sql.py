@@ -99,3 +99,16 @@ SELECT CAST(year(wd) AS INTEGER) AS year, platform,
        AVG(CASE WHEN transactions > 0 THEN sales::DOUBLE / transactions END) AS avg_of_row_averages
 FROM d GROUP BY 1, 2
 """
+
+# Sales in the n weeks before week 23 and the n weeks from it, per year, for n in 4 and 12.
+BEFORE_AFTER = "WITH " + _DATED + f""",
+w AS (SELECT CAST(year(wd) AS INTEGER) AS calendar_year, (dayofyear(wd) - 1) // 7 + 1 AS wk, sales, n AS weeks
+      FROM d, (SELECT unnest([4, 12]) AS n) spans WHERE wd IS NOT NULL),
+s AS (SELECT calendar_year, weeks,
+             CAST(SUM(CASE WHEN wk < 23 THEN sales ELSE 0 END) AS BIGINT) AS before_sales,
+             CAST(SUM(CASE WHEN wk >= 23 THEN sales ELSE 0 END) AS BIGINT) AS after_sales
+      FROM w WHERE wk >= 23 - weeks AND wk < 23 + weeks GROUP BY 1, 2)
+SELECT calendar_year, CAST(weeks AS INTEGER) AS weeks, before_sales, after_sales, after_sales - before_sales AS sales_change,
+       {_pct("after_sales - before_sales", "before_sales")} AS change_percentage
+FROM s
+"""

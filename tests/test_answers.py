@@ -123,6 +123,7 @@ ANSWERS = [
     ("mart_demographic_share", mart.demographic_share, M.DEMOGRAPHIC_SHARE),
     ("mart_retail_contributors", mart.retail_contributors, M.RETAIL_CONTRIBUTORS),
     ("mart_avg_transaction", mart.avg_transaction, M.AVG_TRANSACTION),
+    ("mart_before_after", mart.before_after, M.BEFORE_AFTER),
 ]
 
 DATASETS = ["sf0.01", "odd"]

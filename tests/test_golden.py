@@ -225,3 +225,10 @@ def test_plans_at_month_ends(subs):
     assert got[D(2020, 2, 29)] == (0, 2, 1)
     assert got[D(2020, 3, 31)] == (0, 3, 1)
     assert got[D(2021, 1, 31)] == (0, 2, 2)
+
+
+def test_sales_before_and_after_a_week(sales):
+    # with week 10 as the change: 2019 has 152 in week 9 and 31 in week 10; 2020 only week 9 (0)
+    got = bag(sales.before_after(change_week=10))
+    assert got == [(2019, 4, 152, 31, -121, -79.61), (2019, 12, 152, 31, -121, -79.61),
+                   (2020, 4, 0, 0, 0, None), (2020, 12, 0, 0, 0, None)]
