@@ -115,13 +115,14 @@ def render_quantities(df: DataFrame, keys, name: str, qty: str, sep: str = ",",
 LOOKUP_LIMIT = 100_000
 
 
-def lookup_map(df: DataFrame, key: str, value, max_entries: int = LOOKUP_LIMIT) -> Column | None:
+def lookup_map(df: DataFrame, key: str, value, max_entries: int | None = LOOKUP_LIMIT) -> Column | None:
     """The lookup ``key -> value`` as a map Column, or None when it has more than ``max_entries`` rows.
 
-    The row count is checked first (one small job on the lookup alone); the map itself is a
-    scalar subquery, evaluated when the query that uses it runs. Keys must be unique.
+    The row count is checked first (one small job on the lookup alone; pass None when the
+    caller has already checked the rows of ``df``); the map itself is a scalar subquery,
+    evaluated when the query that uses it runs. Keys must be unique.
     """
-    if df.count() > max_entries:
+    if max_entries is not None and df.count() > max_entries:
         return None
     val = F.col(value) if isinstance(value, str) else value
     return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))).scalar()

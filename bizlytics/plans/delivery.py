@@ -115,8 +115,9 @@ class Delivery:
             plain = F.struct(F.col("_bill").alias("bill"),
                              F.concat(F.col("pizza_name"), F.lit(": "),
                                       render_line_quantities(F.col("_bill"), ", ", "plural")).alias("text"))
-            recipe = lookup_map(r, "pizza_id", "_known", self.lookup_limit)
-            plain_map = lookup_map(r, "pizza_id", plain, self.lookup_limit)
+            # r is a projection of pizza_recipes, whose rows were checked above
+            recipe = lookup_map(r, "pizza_id", "_known", None)
+            plain_map = lookup_map(r, "pizza_id", plain, None)
             self._maps = Lookups(recipe, pizza, names, plain_map)
         return self._maps or None
 
