@@ -57,6 +57,17 @@ class Loyalty:
         return (self.purchases.groupBy("customer_id").agg(first.alias("_f"))
                     .select("customer_id", F.col("_f.p").alias("product_id")))
 
+    def top_id_purchases(self) -> DataFrame:
+        """Purchases per customer of the highest product id sold, whatever its sales.
+
+        This is what the study's statement computes for its 'most purchased item' question.
+        Null ids are ignored: sorted descending with nulls first, as some databases do, a single
+        null id would make the statement select nothing. Ids missing from the menu count.
+        """
+        top = self.purchases.select(F.max("product_id")).scalar()
+        return (self.purchases.filter(F.col("product_id") == top)
+                    .groupBy("customer_id").agg(F.count("product_id").alias("purchases")))
+
     def top_item_purchases(self) -> DataFrame:
         """Purchases per customer of the most bought menu item (ties to the lowest id)."""
         counts = self.purchases.join(self.menu.select("product_id"), "product_id").groupBy("product_id").count()
@@ -131,6 +142,7 @@ class Loyalty:
             "loyalty_total_spend": self.total_spend(),
             "loyalty_visit_days": self.visit_days(),
             "loyalty_first_item": self.first_item(),
+            "loyalty_top_item_purchases": self.top_id_purchases(),
             "loyalty_top_item_purchases_fixed": self.top_item_purchases(),
             "loyalty_favourite_id": self.favourite_id(),
             "loyalty_favourite_name": self.favourite_name(),
@@ -167,6 +179,10 @@ def first_item(spark, data_dir):
     return Loyalty.read(spark, data_dir).first_item()
 
 
+def top_id_purchases(spark, data_dir):
+    return Loyalty.read(spark, data_dir).top_id_purchases()
+
+
 def top_item_purchases(spark, data_dir):
     return Loyalty.read(spark, data_dir).top_item_purchases()
 

@@ -112,3 +112,9 @@ SELECT 'purchases' AS table_name, COUNT(*) AS row_count FROM purchases
 UNION ALL SELECT 'menu', COUNT(*) FROM menu
 UNION ALL SELECT 'members', COUNT(*) FROM members
 """
+
+# Purchases per customer of the highest (non-null) product id sold.
+TOP_ID_PURCHASES = """
+SELECT customer_id, COUNT(product_id) AS purchases FROM purchases
+WHERE product_id = (SELECT max(product_id) FROM purchases) GROUP BY customer_id
+"""

@@ -22,6 +22,7 @@ ANSWERS = [
     ("loyalty_total_spend", loyalty.total_spend, L.TOTAL_SPEND),
     ("loyalty_visit_days", loyalty.visit_days, L.VISIT_DAYS),
     ("loyalty_first_item", loyalty.first_item, L.FIRST_ITEM),
+    ("loyalty_top_item_purchases", loyalty.top_id_purchases, L.TOP_ID_PURCHASES),
     ("loyalty_top_item_purchases_fixed", loyalty.top_item_purchases, L.TOP_ITEM_PURCHASES),
     ("loyalty_favourite_id", loyalty.favourite_id, L.FAVOURITE_ID),
     ("loyalty_favourite_name", loyalty.favourite_name, L.FAVOURITE_NAME),

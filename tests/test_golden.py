@@ -46,6 +46,8 @@ def test_loyalty_spend_visits_and_firsts(shop):
     assert bag(shop.total_spend()) == [("A", 50), ("B", 40), ("C", 8)]
     assert bag(shop.visit_days()) == [("A", 4), ("B", 4), ("C", 1)]
     assert bag(shop.first_item()) == [("A", 1), ("B", 2), ("C", 3)]
+    # the highest id sold is C's unknown product 9, whatever its sales
+    assert bag(shop.top_id_purchases()) == [("C", 1)]
     # product 3 is bought 4 times, products 1 and 2 three times each
     assert bag(shop.top_item_purchases()) == [("A", 3, 2), ("B", 3, 1), ("C", 3, 1)]
     assert bag(shop.favourite_id()) == [("A", 1, 2), ("A", 3, 2), ("B", 2, 2), ("C", 3, 1), ("C", 9, 1)]
