@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bizlytics.plans import bank, delivery, loyalty, reports, subscriptions
+from bizlytics.plans import bank, delivery, loyalty, mart, reports, subscriptions
 from tests.conftest import data_root
 
 
@@ -111,3 +111,14 @@ def test_repartitioned_input_gives_the_same_answers(spark, sf):
 def test_report_rows_are_json_objects(spark, sf):
     row = reports.subs_report(spark, sf).filter(F.col("answer") == "subs_customer_count").first()
     assert "customers" in json.loads(row["row"])
+
+
+@pytest.mark.parametrize("study", ["loyalty", "delivery", "subs", "bank", "mart"])
+def test_every_report_names_every_answer_with_rows(spark, study):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    report = getattr(reports, f"{study}_report")(spark, data_dir)
+    got = {r["answer"]: r["n"] for r in report.groupBy("answer").agg(F.count("*").alias("n")).collect()}
+    cls = {"loyalty": loyalty.Loyalty, "delivery": delivery.Delivery, "subs": subscriptions.Subscriptions,
+           "bank": bank.Bank, "mart": mart.Mart}[study]
+    for name, df in cls.read(spark, data_dir).answers().items():
+        assert got.get(name, 0) == df.count(), name
