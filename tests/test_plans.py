@@ -47,3 +47,30 @@ def test_filters_reach_the_scan(answers):
 def test_rank_filters_become_group_limits(answers):
     plan = plan_text(answers["loyalty_favourite_id"])
     assert "WindowGroupLimit" in plan
+
+
+def _initial(df):
+    text = plan_text(df)
+    return text.split("+- == Initial Plan ==")[-1]
+
+
+def test_ledger_rows_are_aggregated_before_any_shuffle(answers):
+    # each exchange over the ledger scan is fed by a partial aggregation, so an account holding a
+    # large share of the rows is reduced to one row per day in every map task before it moves
+    for name in ("bank_running_balance", "bank_closing_balance_fixed", "bank_allocation_trailing_avg"):
+        lines = _initial(answers[name]).splitlines()
+        scan = [i for i, l in enumerate(lines) if "FileScan parquet" in l and "customer_transactions" in l]
+        assert scan, name
+        for i in scan:
+            above = [l for l in lines[:i] if "Exchange" in l or "HashAggregate" in l]
+            assert "partial_" in above[-1], (name, above[-1])
+
+
+def test_per_line_bills_do_not_shuffle_the_lines(answers):
+    for name in ("delivery_ingredient_list_fixed", "delivery_item_labels_fixed"):
+        assert "Exchange hashpartitioning" not in _initial(answers[name]), name
+
+
+def test_node_stays_use_one_exchange(spark):
+    b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
+    assert _initial(b.stays()).count("Exchange hashpartitioning") == 1
