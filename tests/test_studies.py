@@ -122,3 +122,30 @@ def test_every_report_names_every_answer_with_rows(spark, study):
            "bank": bank.Bank, "mart": mart.Mart}[study]
     for name, df in cls.read(spark, data_dir).answers().items():
         assert got.get(name, 0) == df.count(), name
+
+
+def test_an_account_with_most_of_the_rows(spark):
+    # made-up ledger: account 1 holds 20,000 rows over 12 days, 30 other accounts a few rows each
+    import datetime as dt
+    import random
+    from collections import defaultdict
+    from bizlytics.sources.tables import SCHEMAS
+    rng = random.Random(3)
+    start = dt.date(2021, 1, 1)
+    rows = [(1, start + dt.timedelta(days=rng.randrange(12)), rng.choice(["deposit", "purchase", "withdrawal"]),
+             rng.randrange(0, 1000)) for _ in range(20000)]
+    rows += [(c, start + dt.timedelta(days=rng.randrange(60)), rng.choice(["deposit", "purchase"]), rng.randrange(1000))
+             for c in range(2, 32) for _ in range(rng.randrange(1, 6))]
+    txns = spark.createDataFrame(rows, SCHEMAS["customer_transactions"]).repartition(8)
+    nodes = spark.createDataFrame([(1, 1, 1, start, dt.date(9999, 12, 31))], SCHEMAS["customer_nodes"])
+    b = bank.Bank(nodes, txns)
+    net = defaultdict(int)
+    for c, d, typ, amt in rows:
+        net[(c, d)] += -amt if typ in ("purchase", "withdrawal") else amt
+    want, run = {}, defaultdict(int)
+    for c, d in sorted(net):
+        run[c] += net[(c, d)]
+        want[(c, d)] = run[c]
+    assert {(r["customer_id"], r["txn_date"]): r["balance"] for r in b.running_balance().collect()} == want
+    stats = {r["customer_id"]: (r["min_balance"], r["max_balance"]) for r in b.balance_stats().collect()}
+    assert stats[1] == (min(v for (c, _), v in want.items() if c == 1), max(v for (c, _), v in want.items() if c == 1))
