@@ -26,6 +26,10 @@ from bizlytics.sources.tables import read_tables
 TABLES = ("customer_nodes", "customer_transactions")
 NAMESPACE = "bank"
 OPEN_END = dt.date(9999, 12, 31)
+# The stored ledger is bucketed by (customer, day): every balance starts with a per-(customer,
+# day) aggregation, which then reads the stored table without a shuffle, and a dominant account
+# is spread over its days rather than held in one bucket.
+BUCKETING = {"customer_transactions": ("customer_id", "txn_date")}
 PERCENTILES = {"p_50": 0.5, "p_80": 0.8, "p_95": 0.95}
 APPROX_ACCURACY = 10000
 APPROX_RSD = 0.01
@@ -257,7 +261,7 @@ class Bank:
 # -- entry points: (spark, data_dir) -> DataFrame ----------------------------------------------
 def load(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Store node allocations and the ledger, as read, in ``namespace``; row count per table."""
-    return table_counts(store_tables(read_tables(spark, data_dir, TABLES), namespace))
+    return table_counts(store_tables(read_tables(spark, data_dir, TABLES), namespace, BUCKETING))
 
 
 def from_namespace(spark: SparkSession, namespace: str = NAMESPACE) -> Bank:

@@ -19,6 +19,8 @@ from bizlytics.sources.tables import read_tables
 
 TABLES = ("purchases", "menu", "members")
 NAMESPACE = "loyalty"
+# Purchases are stored bucketed by (customer, day), the key of every per-day reduction below.
+BUCKETING = {"purchases": ("customer_id", "order_date")}
 
 
 class Loyalty:
@@ -159,7 +161,7 @@ class Loyalty:
 # -- entry points: (spark, data_dir) -> DataFrame ----------------------------------------------
 def load(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Store the three loyalty tables, as read, in ``namespace``; one row count per table."""
-    stored = store_tables(read_tables(spark, data_dir, TABLES), namespace)
+    stored = store_tables(read_tables(spark, data_dir, TABLES), namespace, BUCKETING)
     return table_counts(stored)
 
 

@@ -149,3 +149,14 @@ def test_an_account_with_most_of_the_rows(spark):
     assert {(r["customer_id"], r["txn_date"]): r["balance"] for r in b.running_balance().collect()} == want
     stats = {r["customer_id"]: (r["min_balance"], r["max_balance"]) for r in b.balance_stats().collect()}
     assert stats[1] == (min(v for (c, _), v in want.items() if c == 1), max(v for (c, _), v in want.items() if c == 1))
+
+
+def test_stored_ledger_is_bucketed_and_complete(spark, sf):
+    counts = dict(bag(bank.load(spark, sf)))
+    stored = bank.from_namespace(spark)
+    raw = bank.Bank.read(spark, sf)
+    assert counts["customer_transactions"] == raw.customer_transactions.count()
+    assert bag(stored.customer_transactions) == bag(raw.customer_transactions)
+    plan = stored.running_balance()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert bag(stored.running_balance()) == bag(raw.running_balance())
