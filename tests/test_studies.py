@@ -151,12 +151,12 @@ def test_an_account_with_most_of_the_rows(spark):
     assert stats[1] == (min(v for (c, _), v in want.items() if c == 1), max(v for (c, _), v in want.items() if c == 1))
 
 
-def test_stored_ledger_is_bucketed_and_complete(spark, sf):
-    counts = dict(bag(bank.load(spark, sf)))
-    stored = bank.from_namespace(spark)
+def test_a_bucketed_store_keeps_every_row_and_reads_bucketed(spark, sf):
+    from bizlytics.sources.catalog import store_table
     raw = bank.Bank.read(spark, sf)
-    assert counts["customer_transactions"] == raw.customer_transactions.count()
-    assert bag(stored.customer_transactions) == bag(raw.customer_transactions)
-    plan = stored.running_balance()._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
-    assert bag(stored.running_balance()) == bag(raw.running_balance())
+    stored = store_table(raw.customer_transactions, "bank", "ledger_by_day", bucket_by=("customer_id", "txn_date"))
+    assert bag(stored) == bag(raw.customer_transactions)
+    b = bank.Bank(raw.customer_nodes, stored)
+    plan = b.running_balance()._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1]
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert bag(b.running_balance()) == bag(raw.running_balance())
