@@ -25,7 +25,7 @@ from bizlytics.operators.lists import (LOOKUP_LIMIT, decode_list, explode_list,
                                        line_items, line_quantities, lookup_map, name_list, recipe_items,
                                        render_line_quantities, render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
-from bizlytics.sources.catalog import drop_table, store_table, store_tables, table_counts
+from bizlytics.sources.catalog import store_table, store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
 TABLES = ("customer_orders", "runner_orders", "runners", "pizza_recipes", "pizza_toppings")
