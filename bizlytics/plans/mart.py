@@ -31,6 +31,7 @@ DEMOGRAPHICS = [("C", "Couples"), ("F", "Families")]
 # week 23 splits a season of weekly data from early March to early September in two halves.
 CHANGE_WEEK = 23
 BEFORE_AFTER_SPANS = (4, 12)
+BEFORE_AFTER_DIMENSIONS = ("region", "platform", "demographic")
 
 
 def age_band(segment="segment", rules=AGE_BANDS_WITH_4, default="unknown"):
@@ -157,6 +158,31 @@ class Mart:
                            change.alias("sales_change"),
                            percent_rounded(change, "before_sales", 2).alias("change_percentage"))
 
+    def before_after_by(self, dimensions=BEFORE_AFTER_DIMENSIONS, change_week: int = CHANGE_WEEK,
+                        spans=BEFORE_AFTER_SPANS) -> DataFrame:
+        """``before_after`` broken down by each of ``dimensions`` of the cleaned table.
+
+        Returns one row per (dimension, value, calendar_year, weeks). Every cleaned row is copied
+        once per dimension and span and summed by one partial aggregation, so the whole breakdown
+        costs a single pass and a single small shuffle.
+        """
+        c = self.cleaned().filter(F.col("week_date").isNotNull())
+        pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
+                          for d in dimensions])
+        rows = (c.select("calendar_year", F.col("week_number").alias("_wk"), "sales", F.explode(pairs).alias("_p"))
+                 .withColumn("weeks", F.explode(F.array(*[F.lit(n) for n in spans]))))
+        before = (F.col("_wk") >= F.lit(change_week) - F.col("weeks")) & (F.col("_wk") < F.lit(change_week))
+        after = (F.col("_wk") >= F.lit(change_week)) & (F.col("_wk") < F.lit(change_week) + F.col("weeks"))
+        sums = (rows.filter(before | after)
+                    .groupBy(F.col("_p.dimension").alias("dimension"), F.col("_p.value").alias("value"),
+                             "calendar_year", "weeks")
+                    .agg(F.sum(F.when(before, F.col("sales")).otherwise(F.lit(0))).cast("bigint").alias("before_sales"),
+                         F.sum(F.when(after, F.col("sales")).otherwise(F.lit(0))).cast("bigint").alias("after_sales")))
+        change = F.col("after_sales") - F.col("before_sales")
+        return sums.select("dimension", "value", "calendar_year", F.col("weeks").cast("int"), "before_sales",
+                           "after_sales", change.alias("sales_change"),
+                           percent_rounded(change, "before_sales", 2).alias("change_percentage"))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "mart_weekdays": self.weekdays(),
@@ -171,6 +197,7 @@ class Mart:
             "mart_retail_contributors": self.retail_contributors(),
             "mart_avg_transaction": self.avg_transaction(),
             "mart_before_after": self.before_after(),
+            "mart_before_after_by_region": self.before_after_by(),
         }
 
 
@@ -232,3 +259,7 @@ def avg_transaction(spark, data_dir):
 
 def before_after(spark, data_dir):
     return Mart.read(spark, data_dir).before_after()
+
+
+def before_after_by_region(spark, data_dir):
+    return Mart.read(spark, data_dir).before_after_by()

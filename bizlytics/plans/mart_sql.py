@@ -112,3 +112,19 @@ SELECT calendar_year, CAST(weeks AS INTEGER) AS weeks, before_sales, after_sales
        {_pct("after_sales - before_sales", "before_sales")} AS change_percentage
 FROM s
 """
+
+# The same comparison per region, platform and demographic of the cleaned table.
+BEFORE_AFTER_BY_REGION = "WITH c AS (" + CLEANED + f"""),
+p AS (SELECT 'region' AS dimension, region AS value, calendar_year, week_number AS wk, sales FROM c WHERE week_date IS NOT NULL
+      UNION ALL SELECT 'platform', platform, calendar_year, week_number, sales FROM c WHERE week_date IS NOT NULL
+      UNION ALL SELECT 'demographic', demographic, calendar_year, week_number, sales FROM c WHERE week_date IS NOT NULL),
+w AS (SELECT p.*, n AS weeks FROM p, (SELECT unnest([4, 12]) AS n) spans),
+s AS (SELECT dimension, value, calendar_year, weeks,
+             CAST(SUM(CASE WHEN wk < 23 THEN sales ELSE 0 END) AS BIGINT) AS before_sales,
+             CAST(SUM(CASE WHEN wk >= 23 THEN sales ELSE 0 END) AS BIGINT) AS after_sales
+      FROM w WHERE wk >= 23 - weeks AND wk < 23 + weeks GROUP BY 1, 2, 3, 4)
+SELECT dimension, value, calendar_year, CAST(weeks AS INTEGER) AS weeks, before_sales, after_sales,
+       after_sales - before_sales AS sales_change,
+       {_pct("after_sales - before_sales", "before_sales")} AS change_percentage
+FROM s
+"""

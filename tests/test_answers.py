@@ -125,6 +125,7 @@ ANSWERS = [
     ("mart_retail_contributors", mart.retail_contributors, M.RETAIL_CONTRIBUTORS),
     ("mart_avg_transaction", mart.avg_transaction, M.AVG_TRANSACTION),
     ("mart_before_after", mart.before_after, M.BEFORE_AFTER),
+    ("mart_before_after_by_region", mart.before_after_by_region, M.BEFORE_AFTER_BY_REGION),
 ]
 
 DATASETS = ["sf0.01", "odd"]

@@ -160,3 +160,14 @@ def test_a_bucketed_store_keeps_every_row_and_reads_bucketed(spark, sf):
     plan = b.running_balance()._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1]
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
     assert bag(b.running_balance()) == bag(raw.running_balance())
+
+
+def test_before_after_breakdowns_add_up_to_the_totals(spark, sf):
+    m = mart.Mart.read(spark, sf)
+    totals = {(r["calendar_year"], r["weeks"]): (r["before_sales"], r["after_sales"]) for r in m.before_after().collect()}
+    assert totals
+    by = m.before_after_by()
+    for dim in ("region", "platform", "demographic"):
+        sums = (by.filter(F.col("dimension") == dim).groupBy("calendar_year", "weeks")
+                  .agg(F.sum("before_sales").alias("b"), F.sum("after_sales").alias("a")).collect())
+        assert {(r["calendar_year"], r["weeks"]): (r["b"], r["a"]) for r in sums} == totals, dim
