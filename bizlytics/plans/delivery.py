@@ -54,6 +54,8 @@ class Delivery:
         self.customer_orders = customer_orders
         self.lookup_limit = lookup_limit
         self._maps = None
+        self._dispatch = None
+        self._lines = None
         self.runner_orders = runner_orders
         self.runners = runners
         self.pizza_recipes = pizza_recipes
@@ -64,8 +66,16 @@ class Delivery:
         return cls(**read_tables(spark, data_dir, TABLES))
 
     # -- cleaning ------------------------------------------------------------------------
+    def use_cleaned(self, dispatch: DataFrame, lines: DataFrame) -> "Delivery":
+        """Answer from already cleaned dispatch rows and order lines (as ``dispatch()`` and
+        ``lines()`` produce them, for instance stored tables), so the raw text is parsed once."""
+        self._dispatch, self._lines = dispatch, lines
+        return self
+
     def dispatch(self) -> DataFrame:
         """Typed dispatch rows: real nulls, parsed pickup time, km, minutes, delivered flag."""
+        if self._dispatch is not None:
+            return self._dispatch
         r = self.runner_orders
         cancellation = blank_to_null("cancellation", trim=True)
         return r.select(
@@ -78,6 +88,8 @@ class Delivery:
 
     def lines(self) -> DataFrame:
         """Order lines with exclusions and extras as arrays of topping ids (never null)."""
+        if self._lines is not None:
+            return self._lines
         return self.customer_orders.select(
             "order_id", "customer_id", "pizza_id",
             id_list("exclusions").alias("exclusions"), id_list("extras").alias("extras"),

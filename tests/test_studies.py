@@ -171,3 +171,13 @@ def test_before_after_breakdowns_add_up_to_the_totals(spark, sf):
         sums = (by.filter(F.col("dimension") == dim).groupBy("calendar_year", "weeks")
                   .agg(F.sum("before_sales").alias("b"), F.sum("after_sales").alias("a")).collect())
         assert {(r["calendar_year"], r["weeks"]): (r["b"], r["a"]) for r in sums} == totals, dim
+
+
+def test_delivery_report_from_cleaned_tables_holds_the_same_rows(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    got = {}
+    for r in reports.delivery_report(spark, data_dir).collect():
+        got.setdefault(r["answer"], []).append(r["row"])
+    for name, df in delivery.Delivery.read(spark, data_dir).answers().items():
+        want = [r[0] for r in df.select(F.to_json(F.struct(*df.columns))).collect()]
+        assert sorted(got.get(name, [])) == sorted(want), name
