@@ -9,13 +9,15 @@ rows.
 Each micro-batch publishes only the customers it changed, in update mode, as its own folder
 ``batch_id=<n>`` under the output path; a batch replayed after a failure overwrites its own
 folder, so publishing is idempotent. The current balance of a customer is the value from the
-newest batch that touched it (``current_balances``).
+newest batch that touched it (``current_balances``). ``compact_balances`` writes a snapshot of
+the current balances, so that later reads scan the snapshot and newer batches only.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +69,46 @@ def run_live_balance(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     return query
 
 
-def current_balances(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest published balance of every customer."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
+    """(snapshot rows, batch id it covers) of the newest snapshot, or (None, None)."""
+    if not snapshot_dir:
+        return None, None
+    try:
+        snaps = spark.read.parquet(snapshot_dir)
+    except AnalysisException:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    return snaps.filter(F.col("upto") == upto).select("customer_id", "balance", "batch_id"), upto
+
+
+def current_balances(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The latest published balance of every customer.
+
+    With a ``snapshot_dir`` written by ``compact_balances``, the newest snapshot is combined
+    with the batches published after it only; older batch folders are pruned from the scan.
+    """
     published = spark.read.parquet(output_dir)
+    base, upto = _latest_snapshot(spark, snapshot_dir)
+    if base is not None:
+        published = base.unionByName(published.filter(F.col("batch_id") > upto).select(*base.columns))
     return (published.groupBy("customer_id")
                      .agg(F.max_by("balance", "batch_id").cast("bigint").alias("balance")))
 
 
+def compact_balances(spark: SparkSession, output_dir: str, snapshot_dir: str) -> int:
+    """Write the current balances as a new snapshot covering every published batch.
+
+    The snapshot goes to ``<snapshot_dir>/upto=<batch id>``; nothing is deleted, and an
+    existing snapshot for the same batch is an error. Later reads through
+    ``current_balances(..., snapshot_dir)`` then scan the snapshot plus newer batches only.
+    Returns the batch id the snapshot covers.
+    """
+    upto = spark.read.parquet(output_dir).agg(F.max("batch_id")).first()[0]
+    (current_balances(spark, output_dir, snapshot_dir).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        .write.mode("errorifexists").parquet(f"{snapshot_dir.rstrip('/')}/upto={upto}"))
+    return upto
+
+
 def live_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live balance stream over the transactions in ``data_dir`` to completion.
 

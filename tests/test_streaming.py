@@ -1,12 +1,13 @@
 """The live balance stream: files arriving over time, a stop and a restart, and the batch total."""
 
 import os
+import re
 import tempfile
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from bizlytics.streaming.live_balance import current_balances, run_live_balance
+from bizlytics.streaming.live_balance import compact_balances, current_balances, run_live_balance
 from tests.conftest import data_root
 
 
@@ -41,3 +42,21 @@ def test_restart_picks_up_new_files_without_double_counting(spark):
     run_live_balance(spark, source, checkpoint, out, pattern="part-*.parquet", files_per_batch=1)
     final = {r["customer_id"]: r["balance"] for r in current_balances(spark, out).collect()}
     assert final == _batch_totals(txns)
+
+
+def test_compacted_snapshot_plus_newer_batches_equals_the_full_history(spark):
+    txns = pq.read_table(os.path.join(data_root(), "odd", "customer_transactions.parquet"))
+    n = txns.num_rows
+    run = tempfile.mkdtemp(prefix="live-compact-")
+    source, checkpoint, out, snaps = (os.path.join(run, d) for d in ("source", "checkpoint", "balances", "snapshots"))
+    os.makedirs(source)
+    pq.write_table(txns.slice(0, n // 2), os.path.join(source, "part-0.parquet"))
+    run_live_balance(spark, source, checkpoint, out, pattern="part-*.parquet")
+    upto = compact_balances(spark, out, snaps)
+    pq.write_table(txns.slice(n // 2), os.path.join(source, "part-1.parquet"))
+    run_live_balance(spark, source, checkpoint, out, pattern="part-*.parquet")
+    with_snapshot = current_balances(spark, out, snaps)
+    assert {r["customer_id"]: r["balance"] for r in with_snapshot.collect()} == _batch_totals(txns)
+    # batch folders the snapshot covers are pruned from the scan
+    plan = with_snapshot._jdf.queryExecution().executedPlan().toString()
+    assert upto is not None and re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
