@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.dates import day_of_year_week, iso_week, month_start, parse_dmy, weekday_sunday0
-from bizlytics.functions.numbers import int_div, percent_rounded, ratio_rounded
+from bizlytics.functions.numbers import int_div, percent_rounded, ratio_rounded, safe_ratio
 from bizlytics.functions.text import map_codes
 from bizlytics.operators.calendar import missing_values
 from bizlytics.operators.metrics import share_of_total
@@ -132,7 +132,7 @@ class Mart:
         d = self.dated()
         row_avg = F.when(F.col("transactions") > 0, F.col("sales").cast("double") / F.col("transactions"))
         return (d.groupBy(F.year("_d").alias("year"), "platform")
-                 .agg((F.sum("sales").cast("double") / F.sum("transactions")).alias("avg_transaction_size"),
+                 .agg(safe_ratio(F.sum("sales"), F.sum("transactions")).alias("avg_transaction_size"),
                       F.avg(row_avg).alias("avg_of_row_averages")))
 
     def before_after(self, change_week: int = CHANGE_WEEK, spans=BEFORE_AFTER_SPANS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.functions.dates import month_start
-from bizlytics.functions.numbers import percent_rounded, percent_truncated
+from bizlytics.functions.numbers import percent_rounded, percent_truncated, safe_ratio
 from bizlytics.operators.journeys import (first_and_next_other, first_states, ordered_pair_count,
                                           ordered_pairs, pair_gap_stats, pair_gap_totals, state_as_of,
                                           states_at_month_ends)
@@ -75,7 +75,7 @@ class Subscriptions:
 
     def churn_rate(self) -> DataFrame:
         return self._churn_flags().select(
-            (F.lit(100.0) * F.col("churned") / F.col("customers")).alias("churn_percentage"))
+            safe_ratio(F.col("churned") * 100, "customers").alias("churn_percentage"))
 
     def churn_rate_rounded(self) -> DataFrame:
         return self._churn_flags().select(F.col("churned").alias("churn_count"),

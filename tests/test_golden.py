@@ -234,3 +234,13 @@ def test_sales_before_and_after_a_week(sales):
     got = bag(sales.before_after(change_week=10))
     assert got == [(2019, 4, 152, 31, -121, -79.61), (2019, 12, 152, 31, -121, -79.61),
                    (2020, 4, 0, 0, 0, None), (2020, 12, 0, 0, 0, None)]
+
+
+def test_zero_divisors_give_null(spark):
+    # made-up weekly rows whose transactions sum to zero for one platform, and an empty event log
+    m = mart.Mart(frame(spark, "weekly_sales", [("4/3/19", "EU", "Retail", "C1", "New", 0, 10),
+                                                ("4/3/19", "EU", "Shopify", "C1", "New", 2, 10)]))
+    got = {r["platform"]: (r["avg_transaction_size"], r["avg_of_row_averages"]) for r in m.avg_transaction().collect()}
+    assert got == {"Retail": (None, None), "Shopify": (5.0, 5.0)}
+    empty = subscriptions.Subscriptions(frame(spark, "subscriptions", []))
+    assert bag(empty.churn_rate()) == [(None,)]
