@@ -1,8 +1,8 @@
 """Fast exact token ids for large corpora.
 
-A byte-level BPE splits a text into short pieces before it merges bytes, and a space that a
-visible character follows always begins a new piece. So a text can be cut there, and every piece is
-encoded once and remembered. This gives the ids of encoding the whole text, in a fraction of the time.
+A byte-level BPE splits a text into words, numbers, signs and white space before it merges bytes, and
+merges never cross those pieces. So each piece is encoded once and remembered. This gives the ids of
+encoding the whole text, in a fraction of the time.
 """
 
 from __future__ import annotations
@@ -10,17 +10,19 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Pieces that a task remembers; when there are more, those it met longest ago go.
+REMEMBERED = 600_000
 
-# A space before a character that no standard counts as white space.
-_CUT = re.compile("[!-~¡-ᙿᚁ-῿、-퟿-\U0010ffff]")
-_CUTS = re.compile(f" (?={_CUT.pattern})")
+# The split that byte-level BPE tokenizers make, for texts of ASCII, Latin letters and common signs. A text
+# with any other character leaves a gap between the pieces, and the tokenizer itself splits it.
+_LETTERS, _SIGNS, _SPACES = "A-Za-zÀ-ÖØ-öø-ɏ", "\\x00-\\x08\\x0e-\\x1f!-/:-@\\[-`{-\\x7f‘’“”–—…€", "\\t-\\r "
+_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[{_SIGNS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -31,7 +33,8 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; ids come as little-endian unsigned 32-bit bytes."""
+    """Encodes texts with a tokenizer file; ids come as unsigned 32-bit numbers in memory order
+    (little-endian on all common machines)."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
@@ -39,47 +42,36 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             made = json.load(f)
         split = made.get("pre_tokenizer") or {}
-        self.cuttable = (not made.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+        self.splits_alike = (not made.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and made["model"].get("type") == "BPE")
         self.letters = _byte_letters()
-        self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _word(self, letters: str) -> bytes:
-        ids = self.words.get(letters)
+    def _word(self, piece: str) -> bytes:
+        """The ids of one of the tokenizer's own pieces, which bytes are merged within."""
+        ids = self.older.get(piece)
         if ids is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            self.words[letters] = ids
-        return ids
-
-    def _piece(self, piece: str) -> bytes:
-        """The ids of a text that begins at a cut."""
-        if piece[:1] == " " and piece[1:].isalpha() and max(piece) < "ɐ":
-            return self._word(piece.encode().decode("latin-1").translate(self.letters))
-        return b"".join(self._word(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece))
-
-    def _part(self, part: str) -> bytes | None:
-        """The ids of a part between two spaces, with its space; none if the text can't be cut there."""
-        if not _CUT.match(part):
-            return None
-        if len(self.parts) >= REMEMBERED:
-            self.parts.clear()
-        ids = self.parts[part] = self._piece(" " + part)
+            letters = (piece if piece.isascii() else piece.encode().decode("latin-1")).translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+        if len(self.words) >= REMEMBERED // 2:  # words in use move over from the older half as they are met
+            self.older = self.words
+            self.words = {}
+        self.words[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not self.cuttable:
+        if not self.splits_alike:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *parts = text.split(" ")
-        ids = [self.parts.get(p) or self._part(p) for p in parts]
-        if None in ids:  # several spaces in a row, or a space beside other white space
-            first, *parts = _CUTS.split(text)
-            ids = [self.parts.get(p) or self._part(p) for p in parts]
-        return self._piece(first) + b"".join(ids) if first else b"".join(ids)
+        pieces = _PIECES.findall(text)
+        if sum(map(len, pieces)) != len(text):
+            pieces = [text[i:j] for _, (i, j) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        ids = list(map(self.words.get, pieces))
+        if None in ids:
+            ids = [known or self._word(piece) for known, piece in zip(ids, pieces, strict=True)]
+        return b"".join(ids)
 
     def byte_lengths(self) -> np.ndarray:
         """How many bytes of text each id stands for (byte-level tokenizers write a letter for each)."""
