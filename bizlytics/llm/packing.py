@@ -122,7 +122,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
     pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col).withColumn("part", group), "pieces")
     # Few rows: at most one for each length and group.
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
-    before = parts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
+    # Dealt by both columns, so that the pieces of a common length are numbered in several tasks.
+    before = parts.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before")).repartition("length", "part")
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
 
     places = np.array(sorted(plan_packing(counts, capacity)), np.int64).reshape(-1, 6)
