@@ -128,7 +128,8 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
     rooted = texts_held.join(roots, "content", "left").withColumn("component", F.coalesce("root", "content"))
     groups = (rooted.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))
               .where("first.doc_id != last").select("component", "first"))
-    shared = rooted.select("content", "component").join(groups, "component")
+    # Stored, so that Spark can split the join below where one paragraph is very common.
+    shared = stored(rooted.select("content", "component").join(groups, "component"), "shared")
     return marked.join(shared, "content").select(
         "doc_id", "start", "end", "n_words", "component", F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") != F.col("first")).alias("removed"))
