@@ -66,12 +66,13 @@ def suffix_automaton(text: str) -> dict:
 
 def count_phrases(text: str, start: dict) -> int:
     """How many longest known phrases the text falls into; an unknown character is one of its own."""
-    phrases, state = 1, start
+    nowhere: dict = {}
+    phrases, state = 0, nowhere
     for c in text:
         then = state.get(c)
         if then is None:
             phrases += 1
-            then = start.get(c, start)
+            then = start.get(c, nowhere)
         state = then
     return phrases
 
