@@ -47,27 +47,6 @@ def decode_list(df: DataFrame, keys, ids, lookup: DataFrame, lookup_id: str, loo
     return named.groupBy(*keys).agg(ordered_text("_name", sep, *order_cols).alias(out))
 
 
-def group_bill(lines: DataFrame, group_keys, product_key: str, items: DataFrame,
-               remove_col: str, add_col: str, item: str = "item_id") -> DataFrame:
-    """Bill of materials where a removal applies to the whole group.
-
-    Each line contributes its product's recipe once; an item removed by any line of a group is
-    removed from every line of that group; additions count once per occurrence per line and are
-    never removed. Returns (group_keys..., item, qty) with qty > 0.
-    """
-    group_keys = list(group_keys)
-    n_lines = lines.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_n"))
-    base = (n_lines.join(items, product_key)
-                   .select(*group_keys, item, (F.col("_n") * F.col("qty")).alias("qty")))
-    removed = explode_list(lines, group_keys, remove_col, item).distinct()
-    base = base.join(removed, group_keys + [item], "left_anti")
-    added = (explode_list(lines, group_keys, add_col, item)
-             .groupBy(*group_keys, item).agg(F.count(F.lit(1)).alias("qty")))
-    return (base.unionByName(added)
-                .groupBy(*group_keys, item).agg(F.sum("qty").alias("qty"))
-                .filter(F.col("qty") > 0))
-
-
 def spec_bill(specs: DataFrame, spec_keys, product_key: str, items: DataFrame,
               remove_col: str, add_col: str, item: str = "item_id") -> DataFrame:
     """Bill of materials per distinct spec (one line's product, removals and additions).
@@ -104,97 +83,36 @@ def render_quantities(df: DataFrame, keys, name: str, qty: str, sep: str = ",",
               .groupBy(*keys).agg(ordered_text("_label", sep, *order_cols).alias(out)))
 
 
-# -- in-row bills: the arithmetic of one line done inside its row ------------------------------
-#
-# When the lookup tables (recipes, item names) are small they travel with every task as maps,
-# held in scalar subqueries that Spark evaluates once per query. A line's bill is then a pure
-# projection of the line: no join back, no shuffle, and identical lines give identical rows
-# without any row identity.
-
-# Largest lookup (entries) that may be attached to every task as a map.
-LOOKUP_LIMIT = 100_000
-
-
-def lookup_map(df: DataFrame, key: str, value, max_entries: int | None = LOOKUP_LIMIT) -> Column | None:
-    """The lookup ``key -> value`` as a map Column, or None when it has more than ``max_entries`` rows.
-
-    The row count is checked first (one small job on the lookup alone; pass None when the
-    caller has already checked the rows of ``df``); the map itself is a scalar subquery,
-    evaluated when the query that uses it runs. Keys must be unique.
-    """
-    if max_entries is not None and df.count() > max_entries:
-        return None
-    val = F.col(value) if isinstance(value, str) else value
-    return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), val)))).scalar()
-
-
-def line_items(base_ids: Column, removals: Column, additions: Column, names: Column,
-               base_known: bool = False) -> Column:
-    """The item ids of a line's bill, one element per unit.
-
-    ``base_ids`` without the ids in ``removals``, followed by ``additions``; ids missing from
-    ``names`` are dropped (``base_known`` says the base ids are all known already). Empty
-    removal and addition lists skip their filters.
-    """
-    base = base_ids if base_known else F.filter(base_ids, lambda x: F.map_contains_key(names, x))
-    kept = F.when(F.size(removals) == 0, base).otherwise(F.filter(base, lambda x: ~F.array_contains(removals, x)))
-    added = F.when(F.size(additions) == 0, additions).otherwise(
-        F.filter(additions, lambda x: F.map_contains_key(names, x)))
-    return F.concat(kept, added)
-
-
-def line_quantities(items: Column, names: Column) -> Column:
-    """A bill of ``line_items`` as array<struct<name, item_id, qty>>, sorted by name (bytes), then id.
-
-    Each item's quantity is its occurrences in the recipe (``base_ids``), set to 0 when the
-    line removes it, plus its occurrences among the additions. Pass ``items`` as a column
-    computed in an earlier projection, so it is evaluated once per row.
-    """
-    entries = F.transform(F.array_distinct(items), lambda x: F.struct(
-        F.element_at(names, x).alias("name"), x.alias("item_id"),
-        F.size(F.filter(items, lambda y: y == x)).alias("qty")))
-    return F.sort_array(entries)
-
-
-def render_line_quantities(entries: Column, sep: str = ", ", style: str = "plural") -> Column:
-    """Text of a sorted bill: 'NxName' for N >= 2 and 'Name' for 1 (``plural``), or always 'Nx Name'."""
-    if style not in ("plural", "always"):
-        raise ValueError("style must be 'always' or 'plural'")
-
-    def label(e: Column) -> Column:
-        n = e["qty"].cast("string")
-        if style == "always":
-            return F.concat(n, F.lit("x "), e["name"])
-        return F.when(e["qty"] >= 2, F.concat(n, F.lit("x"), e["name"])).otherwise(e["name"])
-
-    return F.array_join(F.transform(entries, label), sep)
-
-
-def name_list(ids: Column, names: Column, sep: str = ", ") -> Column:
-    """Names of the distinct known ids, ascending by id, joined by ``sep``; null when none is known."""
-    known = F.sort_array(F.array_distinct(F.filter(ids, lambda x: F.map_contains_key(names, x))))
-    return F.when(F.size(known) > 0, F.array_join(F.transform(known, lambda x: F.element_at(names, x)), sep))
-
-
 def group_item_quantities(lines: DataFrame, group_keys, base_ids: Column, removals: Column,
                           additions: Column, item: str = "item_id") -> DataFrame:
     """Bill of materials per group, where a removal on any line applies to the whole group.
 
-    The base items, the additions and the removals of the lines are exploded separately (each
-    branch reads only the columns it needs) and added up by one partial aggregation per
-    (group, item), so a group holding a large share of all lines is reduced on the map side. An
-    item's quantity is its base occurrences over the group's lines (0 if any line removes it)
-    plus its additions, which are never removed. Returns (group_keys..., item, qty) with qty > 0.
+    Each line is read once: its base items, additions and removals become rows together, and one
+    partial aggregation per (group, item) adds them up, so a group holding a large share of all
+    lines is reduced on the map side. An item's quantity is its base occurrences over the group's
+    lines (0 if any line removes it) plus its additions, which are never removed. Returns
+    (group_keys..., item, qty) with qty > 0.
     """
     group_keys = list(group_keys)
 
-    def branch(ids: Column, base: int, extra: int, removed: bool) -> DataFrame:
-        return lines.select(*group_keys, F.explode(ids).alias(item), F.lit(base).alias("_b"),
-                            F.lit(extra).alias("_x"), F.lit(removed).alias("_r"))
+    def entries(ids: Column, base: int, extra: int, removed: bool) -> Column:
+        return F.transform(ids, lambda i: F.struct(i.alias(item), F.lit(base).alias("_b"), F.lit(extra).alias("_x"),
+                                                   F.lit(removed).alias("_r")))
 
-    expanded = branch(base_ids, 1, 0, False).unionByName(branch(additions, 0, 1, False)) \
-        .unionByName(branch(removals, 0, 0, True))
+    expanded = lines.select(*group_keys, F.inline(F.concat(entries(base_ids, 1, 0, False), entries(additions, 0, 1, False),
+                                                           entries(removals, 0, 0, True))))
     summed = (expanded.groupBy(*group_keys, item)
                       .agg(F.sum("_b").alias("_b"), F.sum("_x").alias("_x"), F.max("_r").alias("_r")))
     qty = F.when(F.col("_r"), F.lit(0)).otherwise(F.col("_b")) + F.col("_x")
     return summed.select(*group_keys, item, qty.cast("bigint").alias("qty")).filter(F.col("qty") > 0)
+
+
+def join_specs(lines: DataFrame, specs: DataFrame, keys, common: Column, spread: Column, ways: int = 64) -> DataFrame:
+    """Join each spec's result back to its lines, with the specs that many lines share dealt out.
+
+    Where ``common`` holds (it may only use ``keys``), lines are dealt ``ways`` ways by the hash of
+    ``spread`` and the spec is repeated as often, so that no task gets all lines of a common spec.
+    """
+    dealt = lines.withColumn("_way", F.when(common, F.pmod(F.xxhash64(spread), F.lit(ways)).cast("int")).otherwise(0))
+    repeated = specs.withColumn("_way", F.explode(F.when(common, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(repeated, [*keys, "_way"]).drop("_way")

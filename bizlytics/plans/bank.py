@@ -163,6 +163,11 @@ class Bank:
     def _first_month(self):
         return self.customer_transactions.select(F.min(F.trunc("txn_date", "month"))).scalar()
 
+    def _second_month(self):
+        """The second month with transactions; null if there is none."""
+        month = F.trunc("txn_date", "month")
+        return self.customer_transactions.filter(month > self._first_month()).select(F.min(month)).scalar()
+
     def month_end_balances(self) -> DataFrame:
         """Balance at every month end from each customer's first month to the table's last."""
         return monthly_balances(self.customer_transactions, "customer_id", "txn_date", self._signed(),
@@ -208,8 +213,8 @@ class Bank:
         m = self.month_end_balances()
         shifted = m.select(F.add_months("month_start", 1).alias("month_start"),
                            F.greatest(F.col("closing_balance"), F.lit(0)).alias("b"))
-        first, last = self._first_month(), self._last_month()
-        return (shifted.filter((F.col("month_start") > first) & (F.col("month_start") <= last))
+        second, last = self._second_month(), self._last_month()
+        return (shifted.filter((F.col("month_start") >= second) & (F.col("month_start") <= last))
                        .groupBy("month_start").agg(F.sum("b").cast("bigint").alias("allocation")))
 
     def allocation_realtime(self) -> DataFrame:
@@ -220,9 +225,9 @@ class Bank:
 
     def allocation_trailing_avg(self, lookback: int = 30) -> DataFrame:
         """Per month: sum over customers of their mean balance in the 30 days before the month."""
-        first, last = self._first_month(), self._last_month()
+        second, last = self._second_month(), self._last_month()
         segs = balance_segments(self.daily_balances(), "customer_id", "txn_date", F.date_sub(F.lit(last), 1))
-        means = trailing_mean_by_month(segs, "customer_id", F.add_months(F.lit(first), 1), last, lookback)
+        means = trailing_mean_by_month(segs, "customer_id", second, last, lookback)
         return (means.groupBy("month_start")
                      .agg(F.sum(F.greatest(F.col("mean_balance"), F.lit(0.0))).cast("double").alias("allocation")))
 

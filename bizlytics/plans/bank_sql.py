@@ -106,7 +106,9 @@ FROM m
 # Every month from each customer's first to the table's last, with the month-end balance.
 _MONTH_END = f"""
 bounds AS (SELECT CAST(MAX(date_trunc('month', txn_date)) AS DATE) AS last_m,
-                  CAST(MIN(date_trunc('month', txn_date)) AS DATE) AS first_m FROM customer_transactions),
+                  (SELECT CAST(MIN(date_trunc('month', txn_date)) AS DATE) FROM customer_transactions
+                   WHERE date_trunc('month', txn_date) > (SELECT MIN(date_trunc('month', txn_date)) FROM customer_transactions))
+                    AS second_m FROM customer_transactions),
 firsts AS (SELECT customer_id, CAST(MIN(date_trunc('month', txn_date)) AS DATE) AS fm
            FROM customer_transactions GROUP BY customer_id),
 grid AS (SELECT customer_id, CAST(unnest(generate_series(fm, (SELECT last_m FROM bounds), INTERVAL 1 MONTH)) AS DATE) AS month_start
@@ -152,7 +154,7 @@ FROM run GROUP BY customer_id
 ALLOCATION_PRIOR_MONTH = "WITH " + _MONTH_END + """
 SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) AS month_start,
        SUM(greatest(closing_balance, 0))::BIGINT AS allocation
-FROM me WHERE month_start + INTERVAL 1 MONTH <= (SELECT last_m FROM bounds)
+FROM me WHERE month_start + INTERVAL 1 MONTH BETWEEN (SELECT second_m FROM bounds) AND (SELECT last_m FROM bounds)
 GROUP BY 1
 """
 
@@ -175,7 +177,7 @@ cal AS (SELECT s.customer_id, CAST(unnest(generate_series(s.d0, (SELECT last_m F
 bal AS (SELECT c.customer_id, c.day,
                SUM(COALESCE(d.net, 0)) OVER (PARTITION BY c.customer_id ORDER BY c.day) AS balance
         FROM cal c LEFT JOIN daily d ON c.customer_id = d.customer_id AND c.day = d.txn_date),
-months AS (SELECT CAST(unnest(generate_series((SELECT first_m FROM bounds) + INTERVAL 1 MONTH,
+months AS (SELECT CAST(unnest(generate_series((SELECT second_m FROM bounds),
                                               (SELECT last_m FROM bounds), INTERVAL 1 MONTH)) AS DATE) AS month_start),
 per AS (SELECT m.month_start, b.customer_id, AVG(b.balance) AS mean_balance
         FROM months m JOIN bal b ON b.day BETWEEN m.month_start - INTERVAL 30 DAY AND m.month_start - INTERVAL 1 DAY

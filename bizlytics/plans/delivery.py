@@ -12,7 +12,6 @@ distinct (pizza, exclusions, extras) spec and joined back to the lines.
 from __future__ import annotations
 
 import datetime as dt
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +20,8 @@ from bizlytics.functions.dates import anchored_period, seconds_between, weekday_
 from bizlytics.functions.numbers import percent_truncated
 from bizlytics.functions.text import (DISTANCE_UNITS, DURATION_UNITS, blank_to_null, id_list,
                                       is_present, parse_measure, parse_timestamp, raw_tokens)
-from bizlytics.operators.lists import (LOOKUP_LIMIT, decode_list, explode_list, group_bill, group_item_quantities,
-                                       line_items, line_quantities, lookup_map, name_list, recipe_items,
-                                       render_line_quantities, render_quantities, spec_bill)
+from bizlytics.operators.lists import (decode_list, explode_list, group_item_quantities, join_specs, recipe_items,
+                                       render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import store_table, store_tables, table_counts
 from bizlytics.sources.tables import read_tables
@@ -34,26 +32,10 @@ SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 GROUP = ["order_id", "customer_id", "pizza_id"]
 
 
-class Lookups(NamedTuple):
-    """Map Columns (scalar subqueries) that travel with every task.
-
-    ``recipe``: pizza_id -> known topping ids of its recipe; ``pizza``: pizza_id -> pizza_name;
-    ``names``: topping_id -> topping_name; ``plain``: pizza_id -> struct(bill, text) of a line
-    without exclusions or extras.
-    """
-
-    recipe: Column
-    pizza: Column
-    names: Column
-    plain: Column
-
-
 class Delivery:
     def __init__(self, customer_orders: DataFrame, runner_orders: DataFrame, runners: DataFrame,
-                 pizza_recipes: DataFrame, pizza_toppings: DataFrame, lookup_limit: int = LOOKUP_LIMIT):
+                 pizza_recipes: DataFrame, pizza_toppings: DataFrame):
         self.customer_orders = customer_orders
-        self.lookup_limit = lookup_limit
-        self._maps = None
         self._dispatch = None
         self._lines = None
         self.runner_orders = runner_orders
@@ -104,67 +86,10 @@ class Delivery:
     def recipe_items(self) -> DataFrame:
         return recipe_items(self.pizza_recipes, "pizza_id", "toppings")
 
-    def lookup_maps(self) -> "Lookups | None":
-        """The recipe and topping lookups as map Columns keyed by id (see ``Lookups``), or None.
-
-        None when either lookup table has more than ``lookup_limit`` rows; per-line answers
-        then join each distinct spec's result back to the lines instead.
-        """
-        if self._maps is None:
-            names = lookup_map(self.pizza_toppings, "topping_id", "topping_name", self.lookup_limit)
-            pizza = lookup_map(self.pizza_recipes, "pizza_id", "pizza_name", self.lookup_limit)
-            if names is None or pizza is None:
-                self._maps = ()
-                return None
-            # once per pizza: its known recipe ids, and the bill and text of a line without changes
-            none = F.array().cast("array<bigint>")
-            r = self.pizza_recipes.select("pizza_id", "pizza_name", id_list("toppings").alias("_ids"),
-                                          names.alias("_names"))
-            r = r.select("pizza_id", "pizza_name", "_names",
-                         line_items(F.col("_ids"), none, none, F.col("_names")).alias("_known"))
-            r = r.select("pizza_id", "pizza_name", "_known",
-                         line_quantities(F.col("_known"), F.col("_names")).alias("_bill"))
-            plain = F.struct(F.col("_bill").alias("bill"),
-                             F.concat(F.col("pizza_name"), F.lit(": "),
-                                      render_line_quantities(F.col("_bill"), ", ", "plural")).alias("text"))
-            # r is a projection of pizza_recipes, whose rows were checked above
-            recipe = lookup_map(r, "pizza_id", "_known", None)
-            plain_map = lookup_map(r, "pizza_id", plain, None)
-            self._maps = Lookups(recipe, pizza, names, plain_map)
-        return self._maps or None
-
     @staticmethod
-    def _with_maps(lines: DataFrame, maps: "Lookups", items: bool = False) -> DataFrame:
-        """Lines with the lookups as columns _recipe, _pizza, _names and _plain (and the bill's _items).
-
-        Higher-order functions may not hold subqueries, so the maps enter as plain columns
-        that the lambdas then reference.
-        """
-        df = lines.select("*", maps.recipe.alias("_recipe"), maps.pizza.alias("_pizza"),
-                          maps.names.alias("_names"), maps.plain.alias("_plain"))
-        if items:
-            base = F.coalesce(F.try_element_at(F.col("_recipe"), F.col("pizza_id")), F.array().cast("array<bigint>"))
-            df = df.withColumn("_items", F.when(~Delivery._is_plain(), line_items(
-                base, F.col("exclusions"), F.col("extras"), F.col("_names"), base_known=True)))
-        return df
-
-    @staticmethod
-    def _is_plain() -> Column:
-        """The line has neither exclusions nor extras."""
-        return (F.size("exclusions") == 0) & (F.size("extras") == 0)
-
-    @staticmethod
-    def _plain_part(field: str) -> Column:
-        return F.try_element_at(F.col("_plain"), F.col("pizza_id"))[field]
-
-    @staticmethod
-    def _line_bill() -> Column:
-        """The line's bill (see ``line_quantities``) over columns added by ``_with_maps``.
-
-        Lines without changes take their pizza's precomputed bill.
-        """
-        return F.when(Delivery._is_plain(), F.coalesce(Delivery._plain_part("bill"), F.array())) \
-                .otherwise(line_quantities(F.col("_items"), F.col("_names")))
+    def _unchanged() -> Column:
+        """The spec has neither exclusions nor extras, as nearly half of all lines."""
+        return (F.size("_ex") == 0) & (F.size("_xt") == 0)
 
     def _orders(self, *keys: str) -> DataFrame:
         """Lines reduced to one row per order (and ``keys``): pizzas, first order time."""
@@ -276,13 +201,13 @@ class Delivery:
         per = self.customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
         d = self.dispatch().filter(F.col("distance_km").isNotNull()).select("order_id", "distance_km")
         return (per.join(d, "order_id").groupBy("customer_id")
-                   .agg((F.sum(F.col("distance_km") * F.col("n")) / F.sum("n")).cast("double").alias("avg_distance")))
+                   .agg((F.sum(F.col("distance_km") * F.col("n")).cast("double") / F.sum("n")).alias("avg_distance")))
 
     def customer_distance(self) -> DataFrame:
         per = self.customer_orders.select("order_id", "customer_id").distinct()
         d = self.dispatch().filter(F.col("distance_km").isNotNull()).select("order_id", "distance_km")
         return (per.join(d, "order_id").groupBy("customer_id")
-                   .agg(F.avg("distance_km").cast("double").alias("avg_distance")))
+                   .agg((F.sum("distance_km").cast("double") / F.count("distance_km")).alias("avg_distance")))
 
     def distance_range(self) -> DataFrame:
         d = self.dispatch()
@@ -342,18 +267,6 @@ class Delivery:
 
     def item_labels(self) -> DataFrame:
         """'Name - Exclude a, b - Extra c' for every line, names of distinct known ids by id."""
-        maps = self.lookup_maps()
-        if maps is None:
-            return self._item_labels_by_spec()
-        names = F.col("_names")
-        label = F.concat(
-            F.try_element_at(F.col("_pizza"), F.col("pizza_id")),
-            F.coalesce(F.concat(F.lit(" - Exclude "), name_list(F.col("exclusions"), names)), F.lit("")),
-            F.coalesce(F.concat(F.lit(" - Extra "), name_list(F.col("extras"), names)), F.lit("")))
-        return (self._with_maps(self.lines(), maps)
-                    .select("order_id", "customer_id", "pizza_id", label.alias("label")))
-
-    def _item_labels_by_spec(self) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
         lines = self.lines().select("order_id", "customer_id", "pizza_id",
                                     F.sort_array(F.array_distinct("exclusions")).alias("_ex"),
@@ -368,23 +281,15 @@ class Delivery:
             F.coalesce(F.concat(F.lit(" - Exclude "), F.col("_exn")), F.lit("")),
             F.coalesce(F.concat(F.lit(" - Extra "), F.col("_xtn")), F.lit(""))))
         spec_labels = labelled.select(*keys, label.alias("label"))
-        return lines.join(spec_labels, keys).select("order_id", "customer_id", "pizza_id", "label")
+        return join_specs(lines, spec_labels, keys, self._unchanged(), F.col("order_id")).select("order_id", "customer_id", "pizza_id", "label")
 
     # -- ingredients -----------------------------------------------------------------------
     def _group_ingredients(self, lines: DataFrame) -> DataFrame:
         """Per (order, customer, pizza) group: topping names and quantities, where a topping
         excluded on any line of the group is removed from all of its lines."""
-        maps = self.lookup_maps()
-        if maps is None:
-            return self._group_ingredients_by_join(lines)
-        base = F.coalesce(F.try_element_at(maps.recipe, F.col("pizza_id")), F.array().cast("array<bigint>"))
-        bill = group_item_quantities(lines, GROUP, base, F.col("exclusions"), F.col("extras"))
-        named = bill.select(*GROUP, F.try_element_at(maps.names, F.col("item_id")).alias("topping_name"), "qty")
-        return (named.filter(F.col("topping_name").isNotNull())
-                     .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
-
-    def _group_ingredients_by_join(self, lines: DataFrame) -> DataFrame:
-        bill = group_bill(lines, GROUP, "pizza_id", self.recipe_items(), "exclusions", "extras")
+        recipes = self.pizza_recipes.select("pizza_id", id_list("toppings").alias("_recipe"))
+        base = F.coalesce("_recipe", F.array().cast("array<bigint>"))
+        bill = group_item_quantities(lines.join(recipes, "pizza_id", "left"), GROUP, base, F.col("exclusions"), F.col("extras"))
         return (bill.join(self.toppings(), "item_id")
                     .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
 
@@ -410,16 +315,6 @@ class Delivery:
 
     def ingredient_list(self) -> DataFrame:
         """Per line: 'Pizza: 2xA, B, ...' after that line's own exclusions and extras."""
-        maps = self.lookup_maps()
-        if maps is None:
-            return self._ingredient_list_by_spec()
-        text = F.when(self._is_plain(), self._plain_part("text")).otherwise(
-            F.concat(F.try_element_at(F.col("_pizza"), F.col("pizza_id")), F.lit(": "),
-                     render_line_quantities(self._line_bill(), ", ", "plural")))
-        return (self._with_maps(self.lines(), maps, items=True)
-                    .select("order_id", "customer_id", "pizza_id", text.alias("ingredients")))
-
-    def _ingredient_list_by_spec(self) -> DataFrame:
         keys = ["pizza_id", "_ex", "_xt"]
         lines = self.lines().select("order_id", "customer_id", "pizza_id", *self._spec_columns())
         specs = lines.select(*keys).distinct()
@@ -428,7 +323,7 @@ class Delivery:
         text = F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("_items"), F.lit("")))
         spec_text = (specs.join(self.pizza_recipes.select("pizza_id", "pizza_name"), "pizza_id", "left")
                           .join(items, keys, "left").select(*keys, text.alias("ingredients")))
-        return lines.join(spec_text, keys).select("order_id", "customer_id", "pizza_id", "ingredients")
+        return join_specs(lines, spec_text, keys, self._unchanged(), F.col("order_id")).select("order_id", "customer_id", "pizza_id", "ingredients")
 
     def ingredient_usage(self) -> DataFrame:
         """Total quantity of each topping over delivered lines, each line with its own changes."""

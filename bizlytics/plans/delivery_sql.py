@@ -16,7 +16,7 @@ def _present(col: str) -> str:
 _DISPATCH = r"""
 dispatch AS (
   SELECT order_id, runner_id,
-         TRY_CAST(CASE WHEN trim(pickup_time) NOT IN ('', 'null') THEN trim(pickup_time) END AS TIMESTAMP) AS pickup_time,
+         TRY_CAST(CASE WHEN trim(pickup_time) LIKE '____-__-__ __:__:__' THEN trim(pickup_time) END AS TIMESTAMP) AS pickup_time,
          TRY_CAST(trim(regexp_replace(trim(distance), '\s*(km)\s*$', '')) AS DECIMAL(18,4)) AS distance_km,
          TRY_CAST(trim(regexp_replace(trim(duration), '\s*(minutes|minute|mins)\s*$', '')) AS DECIMAL(18,4)) AS duration_min,
          CASE WHEN trim(cancellation) NOT IN ('', 'null') THEN cancellation END AS cancellation,

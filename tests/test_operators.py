@@ -12,8 +12,7 @@ from bizlytics.operators.journeys import (first_and_next_other, first_states, or
                                           pair_gap_stats, pair_gap_totals, state_as_of)
 from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, signed_amount,
                                         trailing_mean_by_month)
-from bizlytics.operators.lists import (group_bill, group_item_quantities, line_items, line_quantities, lookup_map, name_list,
-                                       render_line_quantities, spec_bill)
+from bizlytics.operators.lists import group_item_quantities, join_specs, spec_bill
 from bizlytics.operators.metrics import conditional_counts, discrete_percentiles, score_points, share_of_total
 from bizlytics.operators.ranking import keep_global_max, most_frequent, nearest_events, top_k, top_per_group
 
@@ -281,33 +280,6 @@ def lines(spark):
     return spark.createDataFrame(LINES, "order_id bigint, pizza_id bigint, ex array<bigint>, xt array<bigint>")
 
 
-def test_line_quantities_and_text_match_brute_force(spark, lines):
-    names = spark.createDataFrame(list(NAMES.items()), "id bigint, name string")
-    recipes = spark.createDataFrame(list(RECIPES.items()), "pizza_id bigint, ids array<bigint>")
-    m_names = lookup_map(names, "id", "name")
-    m_recipe = lookup_map(recipes, "pizza_id", "ids")
-    df = lines.select("*", m_names.alias("_n"), m_recipe.alias("_r"))
-    base = F.coalesce(F.try_element_at(F.col("_r"), F.col("pizza_id")), F.array().cast("array<bigint>"))
-    df = df.withColumn("_items", line_items(base, F.col("ex"), F.col("xt"), F.col("_n")))
-    bill = line_quantities(F.col("_items"), F.col("_n"))
-    out = df.select("order_id", "pizza_id", "ex", "xt", render_line_quantities(bill, ", ").alias("text"),
-                    render_line_quantities(bill, ",", "always").alias("always"),
-                    name_list(F.col("ex"), F.col("_n")).alias("ex_names")).collect()
-    assert len(out) == len(LINES)
-    for r in out:
-        b = _line_bill(r["pizza_id"], r["ex"], r["xt"])
-        order = sorted(b, key=lambda i: (NAMES[i].encode(), i))
-        assert r["text"] == ", ".join(f"{b[i]}x{NAMES[i]}" if b[i] >= 2 else NAMES[i] for i in order)
-        assert r["always"] == ",".join(f"{b[i]}x {NAMES[i]}" for i in order)
-        known = sorted({i for i in r["ex"] if i in NAMES})
-        assert r["ex_names"] == (", ".join(NAMES[i] for i in known) if known else None)
-
-
-def test_lookup_map_refuses_large_tables(spark):
-    names = spark.createDataFrame(list(NAMES.items()), "id bigint, name string")
-    assert lookup_map(names, "id", "name", max_entries=3) is None
-
-
 def test_spec_bill_matches_per_line_brute_force(spark, lines):
     items = spark.createDataFrame([(p, i, n) for p, ids in RECIPES.items() for i, n in Counter(ids).items()],
                                   "pizza_id bigint, item_id bigint, qty bigint")
@@ -326,16 +298,19 @@ def test_spec_bill_matches_per_line_brute_force(spark, lines):
     assert got == want
 
 
+def test_join_specs_keeps_every_line_once(spark, lines):
+    specs = lines.select("pizza_id", "ex", "xt").distinct().withColumn("text", F.concat_ws("/", "pizza_id", F.to_json("ex"), F.to_json("xt")))
+    out = join_specs(lines, specs, ["pizza_id", "ex", "xt"], (F.size("ex") == 0) & (F.size("xt") == 0), F.col("order_id"), ways=3)
+    assert out.count() == len(LINES)
+    assert out.filter(F.col("text") != F.concat_ws("/", "pizza_id", F.to_json("ex"), F.to_json("xt"))).isEmpty()
+
+
 def test_group_bill_removes_for_the_whole_group(spark, lines):
-    items = spark.createDataFrame([(p, i, n) for p, ids in RECIPES.items() for i, n in Counter(ids).items()],
-                                  "pizza_id bigint, item_id bigint, qty bigint")
-    out = group_bill(lines, ["order_id", "pizza_id"], "pizza_id", items, "ex", "xt")
-    got = {(r["order_id"], r["pizza_id"], r["item_id"]): r["qty"] for r in out.collect()}
     recipes = spark.createDataFrame(list(RECIPES.items()), "pizza_id bigint, ids array<bigint>")
     with_base = lines.join(recipes, "pizza_id", "left").withColumn(
         "ids", F.coalesce("ids", F.array().cast("array<bigint>")))
-    in_row = group_item_quantities(with_base, ["order_id", "pizza_id"], F.col("ids"), F.col("ex"), F.col("xt"))
-    assert {(r["order_id"], r["pizza_id"], r["item_id"]): r["qty"] for r in in_row.collect()} == got
+    out = group_item_quantities(with_base, ["order_id", "pizza_id"], F.col("ids"), F.col("ex"), F.col("xt"))
+    got = {(r["order_id"], r["pizza_id"], r["item_id"]): r["qty"] for r in out.collect()}
     want = Counter()
     groups = defaultdict(list)
     for o, p, ex, xt in LINES:

@@ -66,9 +66,11 @@ def test_ledger_rows_are_aggregated_before_any_shuffle(answers):
             assert "partial_" in above[-1], (name, above[-1])
 
 
-def test_per_line_bills_do_not_shuffle_the_lines(answers):
-    for name in ("delivery_ingredient_list_fixed", "delivery_item_labels_fixed"):
-        assert "Exchange hashpartitioning" not in _initial(answers[name]), name
+def test_per_line_bills_deal_out_the_common_spec(spark):
+    d = delivery.Delivery.read(spark, os.path.join(data_root(), "sf0.001"))
+    for answer in (d.item_labels(), d.ingredient_list()):
+        joins = [x for x in plan_text(answer).splitlines() if "Join" in x and "_ex" in x and "_xt" in x]
+        assert any("_way" in x for x in joins)
 
 
 def test_node_stays_use_one_exchange(spark):

@@ -24,19 +24,6 @@ def sf(spark):
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("answer", ["item_labels", "ingredient_list", "ingredient_usage", "ingredient_list_by_group",
-                                    "ingredient_usage_by_order"])
-def test_in_row_bills_equal_the_spec_join(spark, dataset, answer):
-    data_dir = os.path.join(data_root(), dataset)
-    in_row = delivery.Delivery.read(spark, data_dir)
-    assert in_row.lookup_maps() is not None
-    by_spec = delivery.Delivery.read(spark, data_dir)
-    by_spec.lookup_limit = 0
-    assert by_spec.lookup_maps() is None
-    assert bag(getattr(in_row, answer)()) == bag(getattr(by_spec, answer)())
-
-
 def test_approximate_distinct_customers_stay_close(spark, sf):
     b = bank.Bank.read(spark, sf)
     exact = dict(bag(b.region_customers()))
