@@ -52,7 +52,8 @@ def parse_measure(c, units, dtype: str = MEASURE_TYPE) -> Column:
 
 def parse_timestamp(c) -> Column:
     """Read 'YYYY-MM-DD HH:MM:SS' text as a timestamp without time zone; null if unparseable."""
-    return F.trim(_col(c)).try_cast("timestamp_ntz")
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def id_list(c, sep: str = ",") -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.operators.ledger import signed_amount
-from bizlytics.sources.tables import SCHEMAS
+from bizlytics.sources.tables import SCHEMAS, table_path
 
 TABLE = "customer_transactions"
 
@@ -36,6 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stream_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder to stream the transactions from, and the pattern of its file names.
+
+    The table is a folder of part files or a single file; a file stream reads folders only.
+    """
+    table = table_path(data_dir, TABLE)
+    single = any(f.rstrip("/").endswith(f"/{TABLE}.parquet") for f in spark.read.schema(SCHEMAS[TABLE]).parquet(table).inputFiles())
+    return (data_dir, f"{TABLE}.parquet") if single else (table, "*")
+
+
 def balance_stream(spark: SparkSession, source_dir: str, pattern: str = f"{TABLE}.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of customer_id and balance, updated as transaction files arrive."""
@@ -75,7 +85,9 @@ def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
         return None, None
     try:
         snaps = spark.read.parquet(snapshot_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     upto = snaps.agg(F.max("upto")).first()[0]
     return snaps.filter(F.col("upto") == upto).select("customer_id", "balance", "batch_id"), upto
@@ -116,5 +128,6 @@ def live_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the current balance per customer.
     """
     run = f"{checkpoint_root(spark)}/live-balance-{uuid.uuid4().hex}"
-    run_live_balance(spark, data_dir, f"{run}/checkpoint", f"{run}/balances")
+    source, pattern = stream_source(spark, data_dir)
+    run_live_balance(spark, source, f"{run}/checkpoint", f"{run}/balances", pattern)
     return current_balances(spark, f"{run}/balances")
