@@ -17,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces that a task remembers; when there are more, those it met longest ago go.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 # The split that byte-level BPE tokenizers make, for texts of ASCII, Latin letters and common signs. A text
 # with any other character leaves a gap between the pieces, and the tokenizer itself splits it.
