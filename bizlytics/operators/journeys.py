@@ -157,3 +157,13 @@ def states_at_month_ends(df: DataFrame, key: str, ts: str, state: str, last_mont
         .otherwise(F.array().cast("array<date>"))
     return spans.select(key, state, F.explode(months).alias("_m")) \
                 .select(key, F.last_day("_m").alias("month_end"), state)
+
+
+def month_closing_states(df: DataFrame, key: str, ts: str, state: str) -> DataFrame:
+    """Each entity's state at the end of every month in which it has rows: key, month_start, state.
+
+    Between these months a state stays as it is, so changes per month need no rows for idle months.
+    """
+    latest = F.max(F.struct(F.col(ts).alias("t"), F.col(state).alias("s")))
+    return (df.groupBy(key, F.trunc(F.col(ts), "month").alias("month_start")).agg(latest.alias("_l"))
+              .select(key, "month_start", F.col("_l.s").alias(state)))

@@ -231,6 +231,23 @@ class Bank:
         return (means.groupBy("month_start")
                      .agg(F.sum(F.greatest(F.col("mean_balance"), F.lit(0.0))).cast("double").alias("allocation")))
 
+    def node_storage(self) -> DataFrame:
+        """Per month's end and node: its customers and the data they get, their balance floored at 0.
+
+        Node rows are expanded over the month ends they cover within the ledger's months, so the join is on
+        (customer, month) and needs no range condition.
+        """
+        first, last = self._first_month(), self._last_month()
+        ends_month = F.col("end_date") == F.last_day("end_date")
+        lo = F.greatest(F.trunc("start_date", "month"), first)
+        hi = F.least(F.trunc(F.when(ends_month, F.col("end_date")).otherwise(F.add_months("end_date", -1)), "month"), last)
+        months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+        homes = self.customer_nodes.select("customer_id", "region_id", "node_id", F.explode(months).alias("month_start")).distinct()
+        return (self.month_end_balances().join(homes, ["customer_id", "month_start"])
+                    .groupBy("month_start", "region_id", "node_id")
+                    .agg(F.count(F.lit(1)).alias("customers"),
+                         F.sum(F.greatest(F.col("closing_balance"), F.lit(0))).cast("bigint").alias("allocation")))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "bank_unique_nodes": self.unique_nodes(),
@@ -359,3 +376,7 @@ def allocation_trailing_avg(spark, data_dir):
 
 def allocation_realtime(spark, data_dir):
     return Bank.read(spark, data_dir).allocation_realtime()
+
+
+def node_storage(spark, data_dir):
+    return Bank.read(spark, data_dir).node_storage()

@@ -193,3 +193,12 @@ UNION ALL SELECT 'customer_transactions', COUNT(*) FROM customer_transactions
 LIVE_BALANCE = f"""
 SELECT customer_id, SUM({_SIGNED})::BIGINT AS balance FROM customer_transactions GROUP BY customer_id
 """
+
+NODE_STORAGE = "WITH " + _MONTH_END + """
+SELECT month_start, region_id, node_id, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(greatest(closing_balance, 0)) AS BIGINT) AS allocation
+FROM me JOIN (SELECT DISTINCT customer_id, region_id, node_id, month_start FROM customer_nodes n
+              JOIN (SELECT DISTINCT month_start FROM me) x ON last_day(x.month_start) BETWEEN n.start_date AND n.end_date) h
+     USING (customer_id, month_start)
+GROUP BY 1, 2, 3
+"""

@@ -24,13 +24,17 @@ from bizlytics.operators.lists import (decode_list, explode_list, group_item_qua
                                        render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import store_table, store_tables, table_counts
-from bizlytics.sources.tables import read_tables
+from bizlytics.sources.tables import read_table, read_tables
 
 TABLES = ("customer_orders", "runner_orders", "runners", "pizza_recipes", "pizza_toppings")
 NAMESPACE = "delivery"
 SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 GROUP = ["order_id", "customer_id", "pizza_id"]
 
+# Rules that raw order lines (the first three) and dispatch rows must keep.
+QUALITY_RULES = ("not dispatched", "unknown pizza", "unknown topping", "no order", "unknown runner",
+                 "unreadable measure", "early pickup", "unregistered runner")
+
 
 class Delivery:
     def __init__(self, customer_orders: DataFrame, runner_orders: DataFrame, runners: DataFrame,
@@ -58,15 +62,16 @@ class Delivery:
         """Typed dispatch rows: real nulls, parsed pickup time, km, minutes, delivered flag."""
         if self._dispatch is not None:
             return self._dispatch
-        r = self.runner_orders
+        return self.runner_orders.select("order_id", "runner_id", *self._typed_columns())
+
+    @staticmethod
+    def _typed_columns() -> list[Column]:
         cancellation = blank_to_null("cancellation", trim=True)
-        return r.select(
-            "order_id", "runner_id",
-            parse_timestamp(blank_to_null("pickup_time", trim=True)).alias("pickup_time"),
-            parse_measure("distance", DISTANCE_UNITS).alias("distance_km"),
-            parse_measure("duration", DURATION_UNITS).alias("duration_min"),
-            cancellation.alias("cancellation"),
-            (~F.coalesce(cancellation.contains("Cancellation"), F.lit(False))).alias("delivered"))
+        return [parse_timestamp(blank_to_null("pickup_time", trim=True)).alias("pickup_time"),
+                parse_measure("distance", DISTANCE_UNITS).alias("distance_km"),
+                parse_measure("duration", DURATION_UNITS).alias("duration_min"),
+                cancellation.alias("cancellation"),
+                (~F.coalesce(cancellation.contains("Cancellation"), F.lit(False))).alias("delivered")]
 
     def lines(self) -> DataFrame:
         """Order lines with exclusions and extras as arrays of topping ids (never null)."""
@@ -338,6 +343,76 @@ class Delivery:
                     .agg(F.sum(F.col("qty") * F.col("_lines")).cast("bigint").alias("quantity"))
                     .filter(F.col("quantity") > 0))
 
+    # -- revenue, ratings and data quality --------------------------------------------------
+    def order_revenue(self, pizza_prices: DataFrame) -> DataFrame:
+        """Per delivered order: pizzas, known extra toppings and their price together.
+
+        Each line gives one row for its pizza (no topping) and one per extra; these are counted per order,
+        pizza and topping before prices are joined.
+        """
+        parts = F.concat(F.array(F.lit(None).cast("bigint")), F.col("extras"))
+        counts = (self.lines().join(self.delivered_orders(), "order_id", "left_semi")
+                      .select("order_id", "pizza_id", F.explode(parts).alias("item_id"))
+                      .groupBy("order_id", "pizza_id", "item_id").agg(F.count(F.lit(1)).alias("_n")))
+        known = self.pizza_toppings.select(F.col("topping_id").alias("item_id"), F.lit(True).alias("_known"))
+        pizza = F.when(F.col("item_id").isNull(), F.col("_n"))
+        extra = F.when(F.col("_known"), F.col("_n"))
+        amount = F.coalesce(pizza * F.col("price"), extra * F.col("extra_charge"), F.lit(0))
+        return (counts.join(known, "item_id", "left").join(pizza_prices, "pizza_id", "left")
+                      .groupBy("order_id")
+                      .agg(F.sum(pizza).alias("pizzas"), F.coalesce(F.sum(extra), F.lit(0)).alias("extras"),
+                           F.sum(amount).cast("decimal(18,2)").alias("revenue")))
+
+    def runner_ratings(self, ratings: DataFrame) -> DataFrame:
+        """Per registered runner: deliveries, how many were rated and the mean rating."""
+        per = (self.dispatch().filter("delivered").select("order_id", "runner_id").join(ratings, "order_id", "left")
+                   .groupBy("runner_id").agg(F.count(F.lit(1)).alias("delivered"), F.count("rating").alias("rated"),
+                                             F.avg("rating").alias("avg_rating")))
+        return self.runners.select("runner_id").join(per, "runner_id", "left").na.fill(0, ["delivered", "rated"])
+
+    def _bad_lists(self) -> DataFrame:
+        """Different exclusion and extra texts with a token that is no known topping id."""
+        texts = (self.customer_orders.select(F.explode(F.array("exclusions", "extras")).alias("text"))
+                     .filter(is_present("text")).distinct())
+        tokens = texts.select("text", F.explode(F.split("text", ",")).alias("_t")).filter(F.trim("_t") != "")
+        ids = tokens.select("text", F.element_at(F.concat(id_list("_t"), F.array(F.lit(None).cast("bigint"))), 1).alias("topping_id"))
+        return ids.join(self.pizza_toppings, "topping_id", "left_anti").select("text").distinct()
+
+    def rule_breaks(self) -> DataFrame:
+        """Each raw row that breaks a rule, once per rule: rule, source_table, order_id, record (JSON).
+
+        Comparisons with a missing value break no rule.
+        """
+        def marked(df, *keys):
+            return df.select(*keys, F.lit(True).alias(f"_has_{keys[0]}"))
+
+        def broken(df, source, rules):
+            names = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules.items()])
+            return df.select(F.explode(F.array_compact(names)).alias("rule"), F.lit(source).alias("source_table"),
+                             "order_id", F.to_json("_raw").alias("record"))
+
+        bad = self._bad_lists()
+        lines = (self.customer_orders.withColumn("_raw", F.struct("*"))
+                 .join(marked(self.runner_orders, "order_id"), "order_id", "left")
+                 .join(marked(self.pizza_recipes, "pizza_id"), "pizza_id", "left")
+                 .join(marked(bad.withColumnRenamed("text", "exclusions"), "exclusions"), "exclusions", "left")
+                 .join(marked(bad.withColumnRenamed("text", "extras"), "extras"), "extras", "left"))
+        line_breaks = broken(lines, "customer_orders", {
+            "not dispatched": F.col("_has_order_id").isNull(),
+            "unknown pizza": F.col("_has_pizza_id").isNull(),
+            "unknown topping": F.col("_has_exclusions").isNotNull() | F.col("_has_extras").isNotNull()})
+        orders = self._orders().select("order_id", F.col("order_time").alias("_ordered"), F.lit(True).alias("_has_order"))
+        runners = self.runners.select("runner_id", "registration_date", F.lit(True).alias("_has_runner"))
+        dispatch = (self.runner_orders.select("order_id", "runner_id", F.struct("*").alias("_raw"), *self._typed_columns())
+                        .join(orders, "order_id", "left").join(runners, "runner_id", "left"))
+        return line_breaks.unionByName(broken(dispatch, "runner_orders", {
+            "no order": F.col("_has_order").isNull(),
+            "unknown runner": F.col("_has_runner").isNull(),
+            "unreadable measure": F.col("delivered") & (F.col("pickup_time").isNull() | F.col("distance_km").isNull()
+                                                        | F.col("duration_min").isNull()),
+            "early pickup": F.col("pickup_time") < F.col("_ordered"),
+            "unregistered runner": F.col("registration_date") > F.to_date("_ordered")}))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "delivery_item_count": self.item_count(),
@@ -521,3 +596,19 @@ def ingredient_list(spark, data_dir):
 
 def ingredient_usage(spark, data_dir):
     return Delivery.read(spark, data_dir).ingredient_usage()
+
+
+def order_revenue(spark, data_dir):
+    return Delivery.read(spark, data_dir).order_revenue(read_table(spark, data_dir, "pizza_prices"))
+
+
+def runner_ratings(spark, data_dir):
+    return Delivery.read(spark, data_dir).runner_ratings(read_table(spark, data_dir, "runner_ratings"))
+
+
+def quality_audit(spark, data_dir, namespace: str = NAMESPACE):
+    """Write every rule-breaking row to the quarantine table (replacing the previous one) and count them by rule."""
+    stored = store_table(Delivery.read(spark, data_dir).rule_breaks(), namespace, "quarantine")
+    rules = spark.range(1).select(F.explode(F.array(*map(F.lit, QUALITY_RULES))).alias("rule"))
+    counts = stored.groupBy("rule").agg(F.count(F.lit(1)).alias("bad_rows"))
+    return rules.join(counts, "rule", "left").na.fill(0, ["bad_rows"])

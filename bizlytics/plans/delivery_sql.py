@@ -253,3 +253,40 @@ UNION ALL SELECT 'runners', COUNT(*) FROM runners
 UNION ALL SELECT 'pizza_recipes', COUNT(*) FROM pizza_recipes
 UNION ALL SELECT 'pizza_toppings', COUNT(*) FROM pizza_toppings
 """
+
+ORDER_REVENUE = "WITH" + _DISPATCH + "," + _LINES + """,
+k AS (SELECT list(topping_id) AS known FROM pizza_toppings),
+x AS (SELECT order_id, pizza_id, len(list_filter(extras, lambda e: list_contains(known, e))) AS extras FROM lines, k)
+SELECT x.order_id, COUNT(*) AS pizzas, CAST(SUM(x.extras) AS BIGINT) AS extras,
+       CAST(coalesce(SUM(p.price + x.extras * p.extra_charge), 0) AS DECIMAL(18,2)) AS revenue
+FROM x JOIN dispatch d ON d.order_id = x.order_id AND d.delivered LEFT JOIN pizza_prices p ON p.pizza_id = x.pizza_id
+GROUP BY x.order_id
+"""
+
+RUNNER_RATINGS = "WITH" + _DISPATCH + """
+SELECT r.runner_id, COUNT(d.order_id) AS delivered, COUNT(g.rating) AS rated, AVG(g.rating) AS avg_rating
+FROM runners r LEFT JOIN dispatch d ON d.runner_id = r.runner_id AND d.delivered
+LEFT JOIN runner_ratings g ON g.order_id = d.order_id GROUP BY r.runner_id
+"""
+
+
+def _unknown(col: str) -> str:
+    """DuckDB: a comma list holds a token that is not in the list ``known`` of topping ids."""
+    return (f"({_present(col)} AND len(list_filter(string_split({col}, ','), lambda t: trim(t) <> '' AND NOT coalesce("
+            f"list_contains(known, TRY_CAST(trim(t) AS BIGINT)), false))) > 0)")
+
+
+QUALITY_AUDIT = "WITH" + _DISPATCH + f""",
+k AS (SELECT list(topping_id) AS known FROM pizza_toppings),
+o AS (SELECT order_id, MIN(order_time) AS t FROM customer_orders GROUP BY 1),
+d AS (SELECT d.*, o.t, r.registration_date FROM dispatch d LEFT JOIN o USING (order_id) LEFT JOIN runners r USING (runner_id))
+SELECT 'not dispatched' AS rule, COUNT(*) AS bad_rows FROM customer_orders WHERE order_id NOT IN (SELECT order_id FROM runner_orders)
+UNION ALL SELECT 'unknown pizza', COUNT(*) FROM customer_orders WHERE pizza_id NOT IN (SELECT pizza_id FROM pizza_recipes)
+UNION ALL SELECT 'unknown topping', COUNT(*) FROM customer_orders, k WHERE {_unknown('exclusions')} OR {_unknown('extras')}
+UNION ALL SELECT 'no order', COUNT(*) FROM dispatch WHERE order_id NOT IN (SELECT order_id FROM customer_orders)
+UNION ALL SELECT 'unknown runner', COUNT(*) FROM dispatch WHERE runner_id NOT IN (SELECT runner_id FROM runners)
+UNION ALL SELECT 'unreadable measure', COUNT(*) FROM d
+          WHERE delivered AND (pickup_time IS NULL OR distance_km IS NULL OR duration_min IS NULL)
+UNION ALL SELECT 'early pickup', COUNT(*) FROM d WHERE pickup_time < t
+UNION ALL SELECT 'unregistered runner', COUNT(*) FROM d WHERE registration_date > CAST(t AS DATE)
+"""

@@ -137,6 +137,28 @@ class Loyalty:
         return (d.groupBy("customer_id")
                  .agg(F.sum(F.col("amount") * mult).cast("bigint").alias("total_points")))
 
+    def dish_pairs(self) -> DataFrame:
+        """Dishes bought on the same visit (customer and day): how often, and how much more than by chance.
+
+        Visits with the same dishes are counted first, so pairs are formed once per different basket,
+        which holds a dish at most once and is never larger than the menu. A dish paired with itself
+        gives its own number of visits.
+        """
+        baskets = (self.priced().filter(F.col("product_name").isNotNull()).groupBy("customer_id", "order_date")
+                       .agg(F.sort_array(F.collect_set("product_name")).alias("_dishes"))
+                       .groupBy("_dishes").agg(F.count(F.lit(1)).alias("_n")))
+        total = baskets.select(F.sum("_n")).scalar()
+        firsts = baskets.select("_n", "_dishes", F.posexplode("_dishes").alias("_at", "dish_a"))
+        both = (firsts.select("dish_a", "_n", F.explode(F.slice("_dishes", F.col("_at") + 1, F.size("_dishes"))).alias("dish_b"))
+                      .groupBy("dish_a", "dish_b").agg(F.sum("_n").alias("visits")))
+        own = both.filter(F.col("dish_a") == F.col("dish_b"))
+        pairs = (both.filter(F.col("dish_a") != F.col("dish_b"))
+                     .join(own.select("dish_a", F.col("visits").alias("_a")), "dish_a")
+                     .join(own.select("dish_b", F.col("visits").alias("_b")), "dish_b"))
+        visits = F.col("visits").cast("double")
+        return pairs.select("dish_a", "dish_b", "visits", (visits / total).alias("support"),
+                            (visits * total / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "loyalty_total_spend": self.total_spend(),
@@ -221,3 +243,7 @@ def member_points(spark, data_dir):
 
 def member_points_fixed(spark, data_dir):
     return Loyalty.read(spark, data_dir).member_points_fixed()
+
+
+def dish_pairs(spark, data_dir):
+    return Loyalty.read(spark, data_dir).dish_pairs()

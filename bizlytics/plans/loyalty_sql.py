@@ -118,3 +118,14 @@ TOP_ID_PURCHASES = """
 SELECT customer_id, COUNT(product_id) AS purchases FROM purchases
 WHERE product_id = (SELECT max(product_id) FROM purchases) GROUP BY customer_id
 """
+
+DISH_PAIRS = """
+WITH v AS (SELECT DISTINCT customer_id, order_date, product_name FROM purchases JOIN menu USING (product_id)),
+t AS (SELECT CAST(COUNT(*) AS DOUBLE) AS n FROM (SELECT DISTINCT customer_id, order_date FROM v)),
+d AS (SELECT product_name, COUNT(*) AS c FROM v GROUP BY 1),
+p AS (SELECT a.product_name AS dish_a, b.product_name AS dish_b, COUNT(*) AS visits
+      FROM v a JOIN v b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_name < b.product_name
+      GROUP BY 1, 2)
+SELECT dish_a, dish_b, visits, visits / t.n AS support, (visits / t.n) / ((da.c / t.n) * (db.c / t.n)) AS lift
+FROM p JOIN d da ON da.product_name = dish_a JOIN d db ON db.product_name = dish_b, t
+"""

@@ -135,6 +135,22 @@ class Mart:
                  .agg(safe_ratio(F.sum("sales"), F.sum("transactions")).alias("avg_transaction_size"),
                       F.avg(row_avg).alias("avg_of_row_averages")))
 
+    def yearly_growth(self) -> DataFrame:
+        """Sales per year at every level of region, platform and demographic, with the year before.
+
+        A null in one of the three columns means all its values. Rows are first summed at the finest
+        level; only these few sums enter the eight grouping sets.
+        """
+        dims = ["region", "platform", "demographic"]
+        finest = (self.dated().groupBy(F.year("_d").alias("calendar_year"), "region", "platform", demographic("segment").alias("demographic"))
+                      .agg(F.sum("sales").alias("_s")))
+        levels = [["calendar_year", *(d for k, d in enumerate(dims) if level >> k & 1)] for level in range(2 ** len(dims))]
+        sums = (finest.groupingSets([[F.col(c) for c in level] for level in levels], "calendar_year", *dims)
+                      .agg(F.sum("_s").cast("bigint").alias("sales")))
+        year_before = Window.partitionBy(*dims).orderBy("calendar_year").rangeBetween(-1, -1)
+        return (sums.withColumn("previous_sales", F.sum("sales").over(year_before))
+                    .withColumn("growth", safe_ratio((F.col("sales") - F.col("previous_sales")) * 100, "previous_sales")))
+
     def before_after(self, change_week: int = CHANGE_WEEK, spans=BEFORE_AFTER_SPANS) -> DataFrame:
         """Sales in the weeks before and from a change week, per calendar year and span.
 
@@ -263,3 +279,7 @@ def before_after(spark, data_dir):
 
 def before_after_by_region(spark, data_dir):
     return Mart.read(spark, data_dir).before_after_by()
+
+
+def yearly_growth(spark, data_dir):
+    return Mart.read(spark, data_dir).yearly_growth()

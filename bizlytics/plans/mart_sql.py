@@ -128,3 +128,12 @@ SELECT dimension, value, calendar_year, CAST(weeks AS INTEGER) AS weeks, before_
        {_pct("after_sales - before_sales", "before_sales")} AS change_percentage
 FROM s
 """
+
+YEARLY_GROWTH = "WITH c AS (" + CLEANED + """),
+s AS (SELECT calendar_year, region, platform, demographic, CAST(SUM(sales) AS BIGINT) AS sales
+      FROM c GROUP BY calendar_year, CUBE (region, platform, demographic))
+SELECT s.*, p.sales AS previous_sales,
+       CASE WHEN p.sales <> 0 THEN 100.0::DOUBLE * (s.sales - p.sales) / p.sales END AS growth
+FROM s LEFT JOIN s p ON p.calendar_year = s.calendar_year - 1 AND p.region IS NOT DISTINCT FROM s.region
+     AND p.platform IS NOT DISTINCT FROM s.platform AND p.demographic IS NOT DISTINCT FROM s.demographic
+"""

@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.dates import month_start
 from bizlytics.functions.numbers import percent_rounded, percent_truncated, safe_ratio
-from bizlytics.operators.journeys import (first_and_next_other, first_states, ordered_pair_count,
-                                          ordered_pairs, pair_gap_stats, pair_gap_totals, state_as_of,
+from bizlytics.operators.calendar import month_calendar
+from bizlytics.operators.journeys import (first_and_next_other, first_states, month_closing_states,
+                                          ordered_pair_count, ordered_pairs, pair_gap_stats, pair_gap_totals, state_as_of,
                                           states_at_month_ends)
-from bizlytics.sources.catalog import store_tables, table_counts
-from bizlytics.sources.tables import read_tables
+from bizlytics.sources.catalog import store_table, store_tables, table_counts
+from bizlytics.sources.tables import read_table, read_tables
 
 TABLES = ("subscriptions",)
 NAMESPACE = "subscriptions"
@@ -37,6 +38,16 @@ YEAR_START, YEAR_END = dt.date(2020, 1, 1), dt.date(2020, 12, 31)
 SNAPSHOT_DATE = dt.date(2020, 12, 31)
 SINCE = dt.date(2021, 1, 1)
 
+MONTHLY_PLANS = (BASIC_MONTHLY, PRO_MONTHLY)
+PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
+
+# The churn forecast looks this many days ahead and groups customers by the 30-day periods they have
+# been on their plan; those past the last period form one group. A group's rate counts as if this many
+# more customers had been seen at the overall rate.
+FORECAST_DAYS = 90
+TENURE_DAYS, LAST_TENURE = 30, 8
+PRIOR_CUSTOMERS = 50
+
 
 def plan_name(col: str = "plan_id"):
     names = F.create_map(*[x for k, v in PLAN_NAMES.items() for x in (F.lit(k), F.lit(v))])
@@ -180,6 +191,130 @@ class Subscriptions:
                                             F.count_if(paid).alias("paid_customers"),
                                             F.count_if(F.col("plan_id") == CHURN).alias("churned_customers"))
 
+    def payments(self, plans: DataFrame, first: dt.date = YEAR_START, last: dt.date = YEAR_END) -> DataFrame:
+        """Every charge dated ``first`` to ``last``: monthly plans on their start day of each month, the
+        annual plan once.
+
+        An upgrade from a monthly plan between two of its due days first costs only the difference in price.
+        """
+        w = Window.partitionBy("customer_id").orderBy("start_date")
+        days = self.subscriptions.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+        runs = (days.withColumn("_same", F.lag("plan_id").over(w).eqNullSafe(F.col("plan_id"))).filter(~F.col("_same"))
+                    .withColumn("_until", F.lead("start_date").over(w))
+                    .withColumn("_old_start", F.lag("start_date").over(w))
+                    .withColumn("_old_plan", F.lag("plan_id").over(w)))
+        price = F.coalesce("price", F.lit(0).cast("decimal(5,2)"))
+        old_prices = plans.select(F.col("plan_id").alias("_old_plan"), price.alias("_old_price"))
+        priced = (runs.join(plans.select("plan_id", "plan_name", price.alias("_price")), "plan_id")
+                      .join(old_prices, "_old_plan", "left"))
+
+        def month_number(c):
+            return F.year(c) * 12 + F.month(c)
+
+        start = F.col("start_date")
+        lo = F.greatest(F.lit(0), month_number(F.lit(first)) - month_number(start))
+        hi = month_number(F.lit(last)) - month_number(start)
+        monthly = F.transform(F.sequence(lo, hi), lambda k: F.add_months(start, k))
+        due = (F.when(F.col("plan_id").isin(*MONTHLY_PLANS) & (lo <= hi), monthly)
+                .when(F.col("plan_id") == PRO_ANNUAL, F.array(start)))
+        charges = priced.withColumn("payment_date", F.explode(due)).filter(
+            F.col("payment_date").between(F.lit(first), F.lit(last))
+            & (F.col("_until").isNull() | (F.col("payment_date") < F.col("_until"))))
+        old_due = F.add_months("_old_start", month_number(start) - month_number("_old_start"))
+        upgrade = (F.col("_old_plan").isin(*MONTHLY_PLANS) & (F.col("_price") > F.col("_old_price"))
+                   & (F.col("payment_date") == start) & (old_due != start))
+        amount = F.when(upgrade, F.col("_price") - F.col("_old_price")).otherwise(F.col("_price"))
+        return (charges.select("customer_id", "payment_date", "plan_id", "plan_name", amount.cast("decimal(5,2)").alias("amount"))
+                       .filter(F.col("amount") > 0))
+
+    def revenue_movements(self, plans: DataFrame) -> DataFrame:
+        """Monthly recurring revenue at every month's end and what changed it since the month before.
+
+        Only months in which a customer has rows can change their value, so idle months are never expanded.
+        Sums are kept as exact twelfths, because an annual plan counts a twelfth of its price a month.
+        """
+        price = F.coalesce("price", F.lit(0)).cast("decimal(18,2)")
+        twelfths = (F.when(F.col("plan_id").isin(*MONTHLY_PLANS), price * 12)
+                     .when(F.col("plan_id") == PRO_ANNUAL, price).otherwise(0).cast("decimal(18,2)"))
+        states = month_closing_states(self.subscriptions, "customer_id", "start_date", "plan_id")
+        w = Window.partitionBy("customer_id").orderBy("month_start")
+        earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+        zero = F.lit(0).cast("decimal(18,2)")
+        v = (states.join(plans.select("plan_id", twelfths.alias("_v")), "plan_id", "left")
+                   .withColumn("_v", F.coalesce("_v", zero))
+                   .withColumn("_old", F.coalesce(F.lag("_v").over(w), zero))
+                   .withColumn("_paid_before", F.coalesce(F.max("_v").over(earlier), zero) > 0))
+        new, old = F.col("_v"), F.col("_old")
+        moves = {"started": F.when((old == 0) & ~F.col("_paid_before"), new),
+                 "returned": F.when((old == 0) & F.col("_paid_before"), new),
+                 "expanded": F.when((old > 0) & (new > old), new - old),
+                 "contracted": F.when((new > 0) & (new < old), old - new),
+                 "churned": F.when((old > 0) & (new == 0), old)}
+        changes = v.groupBy("month_start").agg(F.sum(new - old).alias("_change"),
+                                               *[F.sum(amount).alias(name) for name, amount in moves.items()])
+        # one row per calendar month, so the window spans few rows
+        run = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        m = (month_calendar(self.subscriptions, "start_date").join(changes, "month_start", "left").na.fill(0)
+             .withColumn("_closing", F.sum("_change").over(run)))
+
+        def money(c):
+            return c.cast("double") / 12
+
+        return m.select("month_start", money(F.col("_closing") - F.col("_change")).alias("opening"),
+                        *[money(F.col(name)).alias(name) for name in moves], money(F.col("_closing")).alias("closing"))
+
+    def cohort_retention(self) -> DataFrame:
+        """Per month of a customer's first row and month since: how many of them are on a paid plan."""
+        states = month_closing_states(self.subscriptions, "customer_id", "start_date", "plan_id")
+        customer = Window.partitionBy("customer_id")
+        paying = F.col("plan_id").isin(*PAID_PLANS).cast("int")
+        change = paying - F.coalesce(F.lag(paying).over(customer.orderBy("month_start")), F.lit(0))
+        changes = (states.select("month_start", change.alias("_c"), F.min("month_start").over(customer).alias("cohort_month"))
+                         .groupBy("cohort_month", "month_start")
+                         .agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_n")))
+        sizes = changes.filter(F.col("month_start") == F.col("cohort_month")).select("cohort_month", F.col("_n").alias("customers"))
+        last = self.subscriptions.select(F.max(month_start("start_date"))).scalar()
+        months = F.sequence("cohort_month", last, F.expr("INTERVAL 1 MONTH"))
+        grid = sizes.select("cohort_month", "customers", F.posexplode(months).alias("months_since", "month_start"))
+        run = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = (grid.join(changes.drop("_n"), ["cohort_month", "month_start"], "left")
+                      .withColumn("paying", F.sum(F.coalesce("_c", F.lit(0))).over(run)))
+        return filled.select("cohort_month", "months_since", "customers", "paying",
+                             (F.lit(100.0) * F.col("paying") / F.col("customers")).alias("retention"))
+
+    def churn_forecast(self, at: dt.date = SNAPSHOT_DATE, days: int = FORECAST_DAYS) -> DataFrame:
+        """Chance that each customer on a paid plan at ``at`` churns in the ``days`` after, and whether they did.
+
+        The chance is the share that churned among customers who were on the same plan for as long,
+        ``days`` earlier, drawn towards the overall share where few were. Rows after ``at`` only fill
+        ``churned``. One aggregation per customer serves both dates.
+        """
+        then = at - dt.timedelta(days=days)
+
+        def state(day):
+            row = F.struct(F.col("start_date").alias("t"), F.col("plan_id").alias("plan_id"))
+            return F.max(F.when(F.col("start_date") <= F.lit(day), row))
+
+        def churns(day):
+            inside = (F.col("start_date") > F.lit(day)) & (F.col("start_date") <= F.lit(day + dt.timedelta(days=days)))
+            return F.coalesce(F.bool_or((F.col("plan_id") == CHURN) & inside), F.lit(False))
+
+        def tenure(row, day):
+            periods = F.floor(F.datediff(F.lit(day), F.col(f"{row}.t")) / TENURE_DAYS)
+            return F.least(periods, F.lit(LAST_TENURE)).cast("int").alias("_tenure")
+
+        per = self.subscriptions.groupBy("customer_id").agg(state(then).alias("_then"), churns(then).alias("_churned_then"),
+                                                            state(at).alias("_now"), churns(at).alias("churned"))
+        seen = (per.filter(F.col("_then.plan_id").isin(*PAID_PLANS))
+                   .groupBy(F.col("_then.plan_id").alias("plan_id"), tenure("_then", then))
+                   .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_churned_then").alias("_c")))
+        overall = seen.select((F.coalesce(F.sum("_c"), F.lit(0)) + 1) / (F.coalesce(F.sum("_n"), F.lit(0)) + 2)).scalar()
+        now = per.filter(F.col("_now.plan_id").isin(*PAID_PLANS)).select(
+            "customer_id", F.col("_now.plan_id").alias("plan_id"), tenure("_now", at), "churned")
+        n, c = F.coalesce("_n", F.lit(0)), F.coalesce("_c", F.lit(0))
+        return now.join(seen, ["plan_id", "_tenure"], "left").select(
+            "customer_id", "plan_id", ((c + overall * PRIOR_CUSTOMERS) / (n + PRIOR_CUSTOMERS)).alias("churn_probability"), "churned")
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "subs_customer_count": self.customer_count(),
@@ -288,3 +423,21 @@ def transition_detail(spark, data_dir):
 
 def paid_customers_monthly(spark, data_dir):
     return Subscriptions.read(spark, data_dir).paid_customers_monthly()
+
+
+def payments_2020(spark, data_dir, namespace: str = NAMESPACE):
+    """Write the payments of 2020 (replacing the previous table) and read them back."""
+    payments = Subscriptions.read(spark, data_dir).payments(read_table(spark, data_dir, "plans"))
+    return store_table(payments, namespace, "payments_2020")
+
+
+def revenue_movements(spark, data_dir):
+    return Subscriptions.read(spark, data_dir).revenue_movements(read_table(spark, data_dir, "plans"))
+
+
+def cohort_retention(spark, data_dir):
+    return Subscriptions.read(spark, data_dir).cohort_retention()
+
+
+def churn_forecast(spark, data_dir):
+    return Subscriptions.read(spark, data_dir).churn_forecast()

@@ -159,3 +159,61 @@ SELECT e AS month_end, count(*) FILTER (WHERE plan = 0) AS trial_customers,
        count(*) FILTER (WHERE plan = 4) AS churned_customers
 FROM cur GROUP BY e
 """
+
+# Charges are looked up among the start day plus 0, 1, 2 .. months of every plan.
+PAYMENTS_2020 = """
+WITH d AS (SELECT customer_id, start_date, MAX(plan_id) AS plan_id FROM subscriptions GROUP BY 1, 2),
+r AS (SELECT *, lag(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date) AS before FROM d),
+s AS (SELECT customer_id, start_date, plan_id,
+             lead(start_date) OVER w AS until, lag(start_date) OVER w AS old_start, lag(plan_id) OVER w AS old_plan
+      FROM r WHERE before IS DISTINCT FROM plan_id WINDOW w AS (PARTITION BY customer_id ORDER BY start_date)),
+c AS (SELECT s.*, CAST(start_date + to_months(CAST(k AS INTEGER)) AS DATE) AS payment_date, k,
+             old_plan IN (1, 2) AND NOT list_contains(list_transform(range(0, 240),
+                 lambda m: CAST(old_start + to_months(CAST(m AS INTEGER)) AS DATE)), start_date) AS early
+      FROM s, range(0, 240) t(k) WHERE plan_id IN (1, 2) OR (plan_id = 3 AND k = 0)),
+a AS (SELECT c.customer_id, c.payment_date, c.plan_id, p.plan_name,
+             CASE WHEN c.k = 0 AND c.early AND coalesce(p.price, 0) > coalesce(o.price, 0)
+                  THEN p.price - coalesce(o.price, 0) ELSE p.price END AS amount
+      FROM c JOIN plans p ON p.plan_id = c.plan_id LEFT JOIN plans o ON o.plan_id = c.old_plan
+      WHERE c.payment_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+        AND (c.until IS NULL OR c.payment_date < c.until))
+SELECT * FROM a WHERE amount > 0
+"""
+
+# The plan of every customer at every month's end, from a calendar of months.
+_MONTH_PLANS = """
+b AS (SELECT CAST(date_trunc('month', MIN(start_date)) AS DATE) AS a, CAST(date_trunc('month', MAX(start_date)) AS DATE) AS z
+      FROM subscriptions),
+m AS (SELECT CAST(unnest(generate_series(a, z, INTERVAL 1 MONTH)) AS DATE) AS month_start FROM b),
+firsts AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month FROM subscriptions GROUP BY 1),
+plan_at AS (SELECT f.customer_id, f.cohort_month, m.month_start,
+                   arg_max(s.plan_id, (s.start_date, s.plan_id)) AS plan_id
+            FROM firsts f JOIN m ON m.month_start >= f.cohort_month
+            JOIN subscriptions s ON s.customer_id = f.customer_id AND s.start_date <= last_day(m.month_start)
+            GROUP BY 1, 2, 3)
+"""
+
+REVENUE_MOVEMENTS = "WITH" + _MONTH_PLANS + """,
+v AS (SELECT customer_id, month_start, coalesce(CASE WHEN t.plan_id IN (1, 2) THEN p.price::DOUBLE
+                                                     WHEN t.plan_id = 3 THEN p.price::DOUBLE / 12 END, 0) AS v
+      FROM plan_at t LEFT JOIN plans p ON p.plan_id = t.plan_id),
+c AS (SELECT month_start, v, coalesce(lag(v) OVER w, 0) AS o,
+             coalesce(MAX(v) OVER (PARTITION BY customer_id ORDER BY month_start
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS best
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY month_start)),
+s AS (SELECT month_start, SUM(o) AS opening,
+             coalesce(SUM(v) FILTER (WHERE o = 0 AND best = 0), 0) AS started,
+             coalesce(SUM(v) FILTER (WHERE o = 0 AND best > 0), 0) AS returned,
+             coalesce(SUM(v - o) FILTER (WHERE o > 0 AND v > o), 0) AS expanded,
+             coalesce(SUM(o - v) FILTER (WHERE v > 0 AND v < o), 0) AS contracted,
+             coalesce(SUM(o) FILTER (WHERE o > 0 AND v = 0), 0) AS churned, SUM(v) AS closing
+      FROM c GROUP BY month_start)
+SELECT * FROM s
+"""
+
+COHORT_RETENTION = "WITH" + _MONTH_PLANS + """
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month_start) AS INTEGER) AS months_since,
+       COUNT(*) AS customers, COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) AS paying,
+       100.0::DOUBLE * COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) / COUNT(*) AS retention
+FROM plan_at GROUP BY cohort_month, month_start
+"""

@@ -25,8 +25,11 @@ _DDL = {
     "runner_orders": ("order_id bigint, runner_id bigint, pickup_time string, distance string, "
                       "duration string, cancellation string"),
     "runners": "runner_id bigint, registration_date date",
+    "pizza_prices": "pizza_id bigint, price decimal(5,2), extra_charge decimal(5,2)",
+    "runner_ratings": "order_id bigint, rating int",
     # subscriptions
     "subscriptions": "customer_id bigint, plan_id int, start_date date",
+    "plans": "plan_id bigint, plan_name string, price decimal(5,2)",
     # bank
     "customer_nodes": ("customer_id bigint, region_id int, node_id int, start_date date, "
                        "end_date date"),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("menu", "purchases", "members", "pizza_toppings", "pizza_recipes", "customer_orders",
           "runner_orders", "runners", "subscriptions", "customer_nodes", "customer_transactions",
-          "weekly_sales")
+          "weekly_sales", "plans", "pizza_prices", "runner_ratings")
 
 
 def duckdb_rows(data_dir: str, sql: str):

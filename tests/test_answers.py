@@ -33,6 +33,7 @@ ANSWERS = [
     ("loyalty_points", loyalty.points, L.POINTS),
     ("loyalty_member_points", loyalty.member_points, L.MEMBER_POINTS),
     ("loyalty_member_points_fixed", loyalty.member_points_fixed, L.MEMBER_POINTS_FIXED),
+    ("loyalty_dish_pairs", loyalty.dish_pairs, L.DISH_PAIRS),
     ("delivery_load", delivery.load, D.LOAD),
     ("delivery_clean_runner_orders", delivery.clean_runner_orders, D.CLEAN_RUNNER_ORDERS),
     ("delivery_clean_customer_orders", delivery.clean_customer_orders, D.CLEAN_CUSTOMER_ORDERS),
@@ -68,6 +69,9 @@ ANSWERS = [
     ("delivery_ingredient_list_fixed", delivery.ingredient_list, D.INGREDIENT_LIST),
     ("delivery_ingredient_usage", delivery.ingredient_usage_by_order, D.INGREDIENT_USAGE_BY_ORDER),
     ("delivery_ingredient_usage_fixed", delivery.ingredient_usage, D.INGREDIENT_USAGE),
+    ("delivery_order_revenue", delivery.order_revenue, D.ORDER_REVENUE),
+    ("delivery_runner_ratings", delivery.runner_ratings, D.RUNNER_RATINGS),
+    ("delivery_quality_audit", delivery.quality_audit, D.QUALITY_AUDIT),
     ("subs_load", subscriptions.load, S.LOAD),
     ("subs_customer_count", subscriptions.customer_count, S.CUSTOMER_COUNT),
     ("subs_monthly_trials", subscriptions.monthly_trials, S.MONTHLY_TRIALS),
@@ -88,6 +92,9 @@ ANSWERS = [
     ("subs_downgrades_fixed", subscriptions.downgrades, S.DOWNGRADES),
     ("subs_transition_detail", subscriptions.transition_detail, S.TRANSITION_DETAIL),
     ("subs_paid_customers_monthly", subscriptions.paid_customers_monthly, S.PAID_CUSTOMERS_MONTHLY),
+    ("subs_payments_2020", subscriptions.payments_2020, S.PAYMENTS_2020),
+    ("subs_revenue_movements", subscriptions.revenue_movements, S.REVENUE_MOVEMENTS),
+    ("subs_cohort_retention", subscriptions.cohort_retention, S.COHORT_RETENTION),
     ("bank_load", bank.load, B.LOAD),
     ("bank_unique_nodes", bank.unique_nodes, B.UNIQUE_NODES),
     ("bank_region_nodes", bank.region_nodes, B.REGION_NODES),
@@ -110,6 +117,7 @@ ANSWERS = [
     ("bank_allocation_prior_month", bank.allocation_prior_month, B.ALLOCATION_PRIOR_MONTH),
     ("bank_allocation_trailing_avg", bank.allocation_trailing_avg, B.ALLOCATION_TRAILING_AVG),
     ("bank_allocation_realtime", bank.allocation_realtime, B.ALLOCATION_REALTIME),
+    ("bank_node_storage", bank.node_storage, B.NODE_STORAGE),
     ("bank_live_balance", live_balance.live_balance, B.LIVE_BALANCE),
     ("mart_clean_weekly_sales", mart.clean_weekly_sales, M.CLEANED_AS_GIVEN),
     ("mart_clean_weekly_sales_fixed", mart.cleaned_weekly_sales, M.CLEANED),
@@ -124,6 +132,7 @@ ANSWERS = [
     ("mart_demographic_share", mart.demographic_share, M.DEMOGRAPHIC_SHARE),
     ("mart_retail_contributors", mart.retail_contributors, M.RETAIL_CONTRIBUTORS),
     ("mart_avg_transaction", mart.avg_transaction, M.AVG_TRANSACTION),
+    ("mart_yearly_growth", mart.yearly_growth, M.YEARLY_GROWTH),
     ("mart_before_after", mart.before_after, M.BEFORE_AFTER),
     ("mart_before_after_by_region", mart.before_after_by_region, M.BEFORE_AFTER_BY_REGION),
 ]
