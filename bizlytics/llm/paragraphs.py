@@ -2,9 +2,9 @@
 
 A paragraph is what lies between line breaks or sentence ends, so that a copied passage is found
 wherever it was put. Paragraphs with equal words are one text. Others meet by MinHash bands:
-among the texts that share a band, each is compared with the first and with the one most like it
-in the rest of the signature, and exact Jaccard similarity of word shingles decides. Linked texts
-form components, and each component keeps its first paragraph.
+among the texts that share a band, each is compared with the first and with its neighbours when they
+are sorted by other bands, and exact Jaccard similarity of word shingles decides. Linked
+texts form components, and each component keeps its first paragraph.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
 
 
 BANDS = bands_for(SIMILARITY, 0.998)
+#: Texts that share a band are compared with so many before them, in each order.
+NEIGHBOURS = 3
 
 
 def paragraph_of(words: Words) -> np.ndarray:
@@ -110,12 +112,16 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     marked = stored(_mark(texts, min_words), "paragraphs")
     distinct = marked.groupBy("content").agg(F.first("bands").alias("bands"))
-    # The rest of the signature, as a digest: like texts mostly agree on it.
-    banded = distinct.select("content", F.posexplode("bands").alias("band", "key"),
-                             F.hash(F.array_sort("bands")[0], F.array_sort("bands")[1]).alias("like"))
-    sharing = Window.partitionBy("key").orderBy("like", "content")
-    met = banded.select("content", F.first("content").over(sharing).alias("first"), F.lag("content").over(sharing).alias("next"))
-    pairs = stored(met.select("content", F.explode(F.array("first", "next")).alias("other")).where("other != content")
+    # Sorted by another of its bands, a text stands next to those that share both. Like texts share most bands,
+    # and each band orders them differently, so that each text meets many of them.
+    turns = range(1, BANDS // 2 + 1)
+    banded = (distinct.select("content", "bands", F.posexplode("bands").alias("band", "key"))
+              .select("content", "key", F.hash("content", "band").alias("place"),
+                      *[F.hash(F.col("bands")[(F.col("band") + t) % BANDS]).alias(f"band_{t}") for t in turns]))
+    sharing = [Window.partitionBy("key").orderBy(f"band_{t}", "place") for t in turns]
+    others = [F.first("content").over(sharing[0]), *[F.lag("content", k).over(w) for w in sharing for k in range(1, NEIGHBOURS + 1)]]
+    met = banded.select("content", *[other.alias(f"other_{k}") for k, other in enumerate(others)])
+    pairs = stored(met.select("content", F.explode(F.array(*met.columns[1:])).alias("other")).where("other != content")
                    .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     shingled = stored(_shingled(texts, min_words).join(wanted, "content", "left_semi").dropDuplicates(["content"]), "shingles")
