@@ -1,7 +1,7 @@
 """Find paragraphs that several documents share, exactly or nearly, and mark all but one for removal.
 
 A paragraph is what lies between line breaks or sentence ends, so that a copied passage is found
-wherever it was put. Paragraphs with equal words are one text. Others meet by MinHash bands:
+wherever it was put. Short lines and sentences in a row are joined into paragraphs. Paragraphs with equal words are one text. Others meet by MinHash bands:
 among the texts that share a band, each is compared with the first and with its neighbours when they
 are sorted by other bands, and exact Jaccard similarity of word shingles decides. Linked
 texts form components, and each component keeps its first paragraph.
@@ -38,27 +38,51 @@ BANDS = bands_for(SIMILARITY, 0.998)
 NEIGHBOURS = 3
 
 
-def paragraph_of(words: Words) -> np.ndarray:
-    """The number of each word's paragraph, counted over all texts."""
-    new = np.zeros(len(words.start), np.int64)
-    if len(new):
-        lines = np.zeros(len(words.data) + 1, np.int64)
-        np.cumsum(words.data == 10, out=lines[1:])
-        new[1:] = (lines[words.start[1:]] != lines[words.end[:-1]]) | IS_SENTENCE_END[words.data[words.end[:-1] - 1]]
-        new[words.first[:-1][words.first[:-1] < len(new)]] = 1
-        new[0] = 0
-    return np.cumsum(new)
+def _ordered_hash(words: Words, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of the words of each piece and their order."""
+    order = np.arange(len(words.hashes)) - np.repeat(at, size)
+    return np.add.reduceat(mix(words.hashes + order.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)), at) if len(at) else words.hashes
+
+
+def paragraph_of(words: Words, min_words: int) -> np.ndarray:
+    """The number of each word's paragraph, counted over all texts.
+
+    Lines and sentences of at least ``min_words`` words are paragraphs. Shorter ones in a row are joined:
+    a new paragraph starts at the piece whose hash is the least of all that start within ``min_words`` words,
+    so that a copied passage is cut alike wherever it stands.
+    """
+    if not len(words.start):
+        return np.zeros(0, np.int64)
+    lines = np.zeros(len(words.data) + 1, np.int64)
+    np.cumsum(words.data == 10, out=lines[1:])
+    new = np.ones(len(words.start), bool)
+    new[1:] = (lines[words.start[1:]] != lines[words.end[:-1]]) | IS_SENTENCE_END[words.data[words.end[:-1] - 1]]
+    new[words.first[:-1][words.first[:-1] < len(new)]] = True
+    at = np.flatnonzero(new)
+    size = np.diff(np.append(at, len(new)))
+    text, short, value = words.owner[at], size < min_words, _ordered_hash(words, at, size)
+    opens = np.ones(len(at), bool)
+    opens[1:] = ~short[1:] | ~short[:-1] | (text[1:] != text[:-1])
+    run = np.cumsum(opens) - 1
+    run_at = at[opens]
+    cut = (at - run_at[run] >= min_words) & (np.append(run_at[1:], len(new))[run] - at >= min_words)
+    for k in range(1, min(min_words, len(at))):
+        near = (run[k:] == run[:-k]) & (at[k:] - at[:-k] < min_words)
+        cut[k:] &= ~near | (value[k:] < value[:-k])
+        cut[:-k] &= ~near | (value[:-k] <= value[k:])
+    starts = np.zeros(len(new), np.int64)
+    starts[at[opens | cut]] = 1
+    return np.cumsum(starts) - 1
 
 
 def _paragraphs(texts: pa.Array, min_words: int) -> dict[str, np.ndarray]:
     """Position, content hash and shingles of each paragraph of at least ``min_words`` words."""
     words = split_words(texts)
-    number = paragraph_of(words)
+    number = paragraph_of(words, min_words)
     at = np.flatnonzero(np.diff(number, prepend=-1)) if len(number) else number
     size = np.diff(np.append(at, len(number)))
     long = np.flatnonzero(size >= min_words)
-    order = np.arange(len(number)) - np.repeat(at, size)
-    content = np.add.reduceat(mix(words.hashes + order.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)), at) if len(at) else words.hashes
+    content = _ordered_hash(words, at, size)
     hashes, word = shingles(words, SHINGLE)
     inside = (number[word] == number[word + SHINGLE - 1]) & (size[number[word]] >= min_words) if len(word) else np.zeros(0, bool)
     hashes, owner = hashes[inside], number[word[inside]]
@@ -106,8 +130,8 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
 
     Columns: doc_id, start, end (code points), n_words, component (equal for all paragraphs that are
     linked), first_doc_id (the smallest doc_id with one of them) and removed (false for that
-    document's first one). Null and empty texts, and paragraphs of fewer than ``min_words`` words,
-    give no row. Rows that repeat a doc_id count as one document.
+    document's first one). Null and empty texts give no row, nor do fewer than ``min_words`` words between longer
+    paragraphs or in a whole text. Rows that repeat a doc_id count as one document.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     marked = stored(_mark(texts, min_words), "paragraphs")
