@@ -1,15 +1,16 @@
 """Find paragraphs that several documents share, exactly or nearly, and mark all but one for removal.
 
 A paragraph is what lies between line breaks or sentence ends, so that a copied passage is found
-wherever it was put. Short lines and sentences in a row are joined into paragraphs. Paragraphs with equal words are one text. Others meet by MinHash bands:
-among the texts that share a band, each is compared with the first and with its neighbours when they
-are sorted by other bands, and exact Jaccard similarity of word shingles decides. Linked
+wherever it was put. Short lines and sentences in a row are joined into paragraphs. Paragraphs with equal words are one text.
+
+Others are compared if they share a key. The keys of a text are its rarest word shingles, just so many that two
+texts with a Jaccard similarity of 0.8 must have one in common, so no similar pair is missed. Texts with a
+common key are compared block by block, except for those that are known to hang together. Linked
 texts form components, and each component keeps its first paragraph.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlytics.llm.components import connected_components
+from bizlytics.llm.simhash import unite
 from bizlytics.llm.storage import stored
 from bizlytics.llm.texts import Words, id_and_text, mix, shingles, slices, split_words
 
@@ -28,14 +30,10 @@ IS_SENTENCE_END = np.zeros(256, bool)
 IS_SENTENCE_END[list(b".!?")] = True
 
 
-def bands_for(similarity: float, recall: float, rows: int = 1) -> int:
-    """Bands of ``rows`` MinHash values that let pairs of that similarity meet with that probability."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
-
-
-BANDS = bands_for(SIMILARITY, 0.998)
-#: Texts that share a band are compared with so many before them, in each order.
-NEIGHBOURS = 3
+#: Texts with a common key are compared in blocks of about so many.
+BLOCK = 1024
+#: Shingles are counted in so many slots (a power of two) to tell common ones from rare ones.
+SLOTS = 1 << 20
 
 
 def _ordered_hash(words: Words, at: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -94,22 +92,61 @@ def _paragraphs(texts: pa.Array, min_words: int) -> dict[str, np.ndarray]:
             "content": mix(content[long]).view(np.int64), "hashes": hashes, "first": np.searchsorted(owner, long)}
 
 
+def _shingle_sets(found: dict[str, np.ndarray], level: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each paragraph, those of low level first, and where each paragraph's start."""
+    n = len(found["row"])
+    owner = np.repeat(np.arange(n), np.diff(np.append(found["first"], len(found["hashes"]))))
+    hashes = found["hashes"]
+    order = np.argsort(hashes)
+    if level is not None:
+        order = order[np.argsort(level[_slot(hashes[order])], kind="stable")]
+    # Numbers of 16 bits sort fastest.
+    order = order[np.argsort(owner[order].astype(np.uint16 if n < 2**16 else np.int64), kind="stable")]
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], np.searchsorted(owner[new], np.arange(n + 1))
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _levels(docs: DataFrame, min_words: int) -> np.ndarray:
+    """How common the shingles of each slot are, as a power of two. It decides only which keys are chosen."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for part in slices(batches, "text"):
+            counts += np.bincount(_slot(_paragraphs(part.column("text"), min_words)["hashes"]), minlength=SLOTS)
+        common = np.flatnonzero(counts > 1 + 2 * counts.mean())
+        yield pa.RecordBatch.from_pydict({"slot": common, "n": counts[common]})
+
+    found = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    level = np.zeros(SLOTS, np.uint8)
+    level[found.column("slot").to_numpy()] = np.log2(found.column("n").to_numpy())
+    return level
+
+
 def _mark(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each paragraph with its place, content hash, band keys and a digest to sort like texts together."""
+    """Each paragraph with its place, content hash and keys."""
+    level = docs.sparkSession.sparkContext.broadcast(_levels(docs, min_words))
+
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = _paragraphs(part.column("text"), min_words)
             if not len(found["row"]):
                 continue
-            least = np.stack([np.minimum.reduceat(mix(found["hashes"] ^ np.uint64(0xC2B2AE3D27D4EB4F * (k + 1) % 2**64)), found["first"])
-                              for k in range(BANDS)], axis=1)
-            keys = mix(least + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            hashes, at = _shingle_sets(found, level.value)
+            size = np.diff(at)
+            # Similar texts share at least 0.8 of either's shingles, so one of them is among the first of both.
+            n_keys = np.where(size > 0, size - np.ceil(SIMILARITY * size - 1e-6).astype(np.int64) + 1, 0)
+            key = np.arange(len(hashes)) - np.repeat(at[:-1], size) < np.repeat(n_keys, size)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(found["row"])),
                 **{k: found[k] for k in ("start", "end", "n_words", "content")},
-                "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())})
+                "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_keys)).astype(np.int32), hashes[key].view(np.int64))})
 
-    return docs.mapInArrow(mark, "doc_id long, start long, end long, n_words long, content long, bands array<long>")
+    return docs.mapInArrow(mark, "doc_id long, start long, end long, n_words long, content long, keys array<long>")
 
 
 def _shingled(docs: DataFrame, min_words: int) -> DataFrame:
@@ -118,13 +155,105 @@ def _shingled(docs: DataFrame, min_words: int) -> DataFrame:
         for part in slices(batches, "text"):
             found = _paragraphs(part.column("text"), min_words)
             if len(found["row"]):
-                ends = np.append(found["first"], len(found["hashes"])).astype(np.int32)
+                hashes, at = _shingle_sets(found)
                 yield pa.RecordBatch.from_pydict({"content": found["content"], "shingles": pa.ListArray.from_arrays(
-                    ends, (found["hashes"] >> np.uint64(32)).astype(np.uint32).view(np.int32))})
+                    at.astype(np.int32), (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))})
 
     return docs.mapInArrow(cut, "content long, shingles array<int>")
 
 
+def _similar(a: np.ndarray, b: np.ndarray, at: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Whether texts a[i] and b[i] are similar. ``held`` has each text's number and shingles, in order."""
+    size = np.diff(at)
+    less, more = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
+    out = size[less] >= SIMILARITY * size[more] - 1e-6
+    for part in np.array_split(np.flatnonzero(out), out.sum() // 100_000 + 1):
+        if len(part):
+            x, y = less[part], more[part]
+            ends = np.cumsum(size[x])
+            own = held[np.arange(ends[-1]) + np.repeat(at[x] - ends + size[x], size[x])]
+            wanted = (own & np.uint64(2**32 - 1)) | np.repeat(y.astype(np.uint64) << np.uint64(32), size[x])
+            hit = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+            common = np.add.reduceat(hit, ends - size[x], dtype=np.int64)
+            out[part] = common / (size[x] + size[y] - common) >= SIMILARITY
+    return out
+
+
+def link_similar(group: np.ndarray, node: np.ndarray, at: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links ``a, b`` between the nodes of similar texts of a group. Groups are runs of equal numbers.
+
+    Texts of one node count as linked, and so do those that other links hold together.
+    """
+    held = np.repeat(np.arange(len(group), dtype=np.uint64) << np.uint64(32), np.diff(at)) | shingles.astype(np.uint64)
+    _, place, count = np.unique(group, return_inverse=True, return_counts=True)
+    size = count[place]
+    links, least = [], 2
+    while least <= size.max(initial=0):  # groups of similar size together
+        own = np.flatnonzero((size >= least) & (size < 2 * least))
+        if len(own):
+            part, (nodes, place) = group[own], np.unique(node[own], return_inverse=True)
+            root = np.arange(len(nodes))
+            for step in range(1, int(size[own].max())):
+                near = np.flatnonzero((part[step:] == part[:-step]) & (root[place[step:]] != root[place[:-step]]))
+                near = near[_similar(own[near], own[near + step], at, held)]
+                if len(near):
+                    a, b = place[near], place[near + step]
+                    links.append((nodes[a], nodes[b]))
+                    unite(root, a, b)
+                    while (root[root] != root).any():
+                        root = root[root]
+        least *= 2
+    return (np.concatenate([x for x, _ in links]), np.concatenate([x for _, x in links])) if links else (node[:0], node[:0])
+
+
+def _links(grouped: DataFrame) -> DataFrame:
+    """Links between the nodes of similar texts that have ``key``, ``block`` and ``other`` in common."""
+    names = ("key", "block", "other", "node")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in (*batches, None):
+            parts = [x for x in (kept, batch) if x is not None and x.num_rows]
+            if not parts:
+                continue
+            table = pa.Table.from_batches(parts).combine_chunks()
+            rows = np.stack([table.column(c).to_numpy() for c in names])
+            new = np.ones(rows.shape[1], bool)
+            new[1:] = (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)
+            # The last group may go on in the next batch.
+            end = table.num_rows if batch is None else int(np.flatnonzero(new)[-1])
+            kept = table.slice(end).to_batches()[0] if end < table.num_rows else None
+            if end:
+                lists = table.column("shingles").chunk(0).slice(0, end)
+                at = lists.offsets.to_numpy().astype(np.int64)
+                a, b = link_similar(np.cumsum(new[:end]), rows[3, :end], at - at[0], lists.flatten().to_numpy().view(np.uint32))
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return (grouped.repartition("key", "block", "other").sortWithinPartitions("key", "block", "other", "node")
+            .select(*names, "shingles").mapInArrow(compare, "a long, b long"))
+
+
+def _across_blocks(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of large groups, once for each two blocks that may still hold a new link.
+
+    Many texts that hang together already have blocks of their own, which needn't meet each other.
+    """
+    rooted = large.join(roots.withColumnRenamed("node", "content"), "content", "left").select("key", "content", F.coalesce("root", "content").alias("node"))
+    counts = rooted.groupBy("key", "node").agg(F.count(F.lit(1)).alias("n"))
+    many = F.col("n") > BLOCK // 2
+    apart = counts.groupBy("key").agg(F.count(F.lit(1)).alias("nodes"), F.sum(F.when(~many, F.col("n"))).alias("rest")).where("nodes > 1")
+    together = F.when(many, F.col("n")).otherwise(F.col("rest"))
+    own = F.when(many, F.col("node"))
+    placed = stored(rooted.join(counts, ["key", "node"]).join(apart, "key").select(
+        "key", "content", "node", own.alias("own"),
+        F.xxhash64(own, F.pmod(F.xxhash64("content", "key"), F.ceil(together / BLOCK))).alias("at")), "blocks")
+    blocks = placed.groupBy("key").agg(F.collect_set(F.struct("at", "own")).alias("blocks"))
+    return placed.join(blocks, "key").select(
+        "key", "content", "node", "at",
+        F.explode(F.filter("blocks", lambda x: F.col("own").isNull() | ~x["own"].eqNullSafe(F.col("own")))["at"]).alias("to")).select(
+        "key", "content", "node", F.least("at", "to").alias("block"), F.greatest("at", "to").alias("other"))
+
+
 def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per paragraph that another document has too, exactly or with a similarity of 0.8 or more.
 
@@ -135,24 +264,18 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     marked = stored(_mark(texts, min_words), "paragraphs")
-    distinct = marked.groupBy("content").agg(F.first("bands").alias("bands"))
-    # Sorted by another of its bands, a text stands next to those that share both. Like texts share most bands,
-    # and each band orders them differently, so that each text meets many of them.
-    turns = range(1, BANDS // 2 + 1)
-    banded = (distinct.select("content", "bands", F.posexplode("bands").alias("band", "key"))
-              .select("content", "key", F.hash("content", "band").alias("place"),
-                      *[F.hash(F.col("bands")[(F.col("band") + t) % BANDS]).alias(f"band_{t}") for t in turns]))
-    sharing = [Window.partitionBy("key").orderBy(f"band_{t}", "place") for t in turns]
-    others = [F.first("content").over(sharing[0]), *[F.lag("content", k).over(w) for w in sharing for k in range(1, NEIGHBOURS + 1)]]
-    met = banded.select("content", *[other.alias(f"other_{k}") for k, other in enumerate(others)])
-    pairs = stored(met.select("content", F.explode(F.array(*met.columns[1:])).alias("other")).where("other != content")
-                   .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    shingled = stored(_shingled(texts, min_words).join(wanted, "content", "left_semi").dropDuplicates(["content"]), "shingles")
-    compared = (pairs.join(shingled.select(F.col("content").alias("a"), F.col("shingles").alias("sa")), "a")
-                .join(shingled.select(F.col("content").alias("b"), F.col("shingles").alias("sb")), "b"))
-    similar = F.size(F.array_intersect("sa", "sb")) >= SIMILARITY * F.size(F.array_union("sa", "sb"))
-    roots = connected_components(compared.where(similar).select("a", "b")).withColumnRenamed("node", "content")
+    keyed = marked.groupBy("content").agg(F.first("keys").alias("keys")).select("content", F.explode("keys").alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    held = stored(keyed.join(sizes, "key"), "keys")
+    shingled = stored(_shingled(texts, min_words).join(held.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]), "shingles")
+    block = F.pmod(F.xxhash64("content", "key"), F.ceil(F.col("size") / BLOCK))
+    first = held.select("key", "content", F.col("content").alias("node"), block.alias("block"), F.lit(0).cast("long").alias("other"))
+    links = stored(_links(first.join(shingled, "content")), "similar")
+    roots = connected_components(links)
+    large = held.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        roots = connected_components(links.union(_links(_across_blocks(large, roots).join(shingled, "content"))))
+    roots = roots.withColumnRenamed("node", "content")
 
     texts_held = marked.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
     rooted = texts_held.join(roots, "content", "left").withColumn("component", F.coalesce("root", "content"))
