@@ -94,8 +94,8 @@ def covered(run: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def measure(texts: pa.Array, limits: Limits) -> dict[str, np.ndarray]:
-    """Counts and verdict for each text."""
-    words = split_words(texts)
+    """Counts and verdict for each text. Words are compared as written."""
+    words = split_words(texts, keep_case=True)
     n_words = np.diff(words.first)
     longest = longest_repeats(words)
     visible = ~IS_SPACE[words.data] & ((words.data & 0xC0) != 0x80)

@@ -1,7 +1,7 @@
 """Vectorised access to the words of many texts at once.
 
 The functions work on the Arrow batches that Spark hands to a task. Texts are handled as UTF-8
-bytes: A-Z are lower-cased, words are runs of anything but ASCII white space, and a null text
+bytes: A-Z are lower-cased unless case is to be kept, words are runs of anything but ASCII white space, and a null text
 counts as an empty one.
 """
 
@@ -75,9 +75,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
     raw, at = text_bytes(texts)
-    data = LOWER[raw]
+    data = raw if keep_case else LOWER[raw]
     inside = ~IS_SPACE[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
