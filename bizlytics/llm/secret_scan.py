@@ -2,16 +2,18 @@
 
 Patterns catch assignments (``password=...``), access keys and long hexadecimal strings. Beyond
 them, every long string that follows a sensitive word is measured: Zstandard, primed with common
-identifiers and with the text around the string, compresses it on its own. Names, words and
-repeated values shrink to a few bytes, while a random credential costs nearly its full length.
+identifiers and with the text around the string, compresses it on its own. Names and words shrink
+to a few bytes, while a random credential costs nearly as much as any random string of its alphabet.
 Strings over that limit are reported too, as kind ``novel``.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -45,12 +47,47 @@ timestamp token_type transaction true undefined update username user_id value va
 ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 0000000000000000 xxxxxxxxxxxxxxxx http://www. https://www. .example.com"""
 
 
-def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that the candidate adds to its surroundings, per byte of the candidate."""
-    primed = zstandard.ZstdCompressionDict((identifiers + " " + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def added_bytes(candidate: str, around: str) -> int:
+    """Compressed bytes that the candidate adds to what stands around it."""
+    primed = zstandard.ZstdCompressionDict(around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_dict_id=False)
-    frame = len(packer.compress(b""))
-    return (len(packer.compress(candidate.encode())) - frame) / max(1, len(candidate.encode()))
+    return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
+
+
+@lru_cache(maxsize=10_000)
+def random_bytes(length: int, letters: int) -> float:
+    """Compressed bytes of a random string from an alphabet of so many letters, at most its length."""
+    rng = random.Random(length)
+    sizes = [added_bytes("".join(chr(48 + rng.randrange(letters)) for _ in range(length)), " ") for _ in range(5)]
+    return min(length, sum(sizes) / len(sizes))
+
+
+def alphabet_size(candidate: str) -> int:
+    """How many characters the candidate was drawn from: of letters, those up to F or all of that case, and all digits."""
+    used = set(candidate)
+    classes = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
+    return sum(len(c) for c in classes if used & set(c)) + len(used - set("".join(classes)))
+
+
+def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
+    """Compressed bytes that the candidate adds to its surroundings, as a share of what a random string
+    of its length and alphabet would add.
+
+    Words run together have hardly any digits and compress about as well as random letters do, so a
+    string with few digits is compared with its plain length.
+    """
+    digits = sum(c.isdigit() for c in candidate)
+    usual = random_bytes(len(candidate), alphabet_size(candidate)) if 20 * digits >= len(candidate) else len(candidate)
+    return added_bytes(candidate, identifiers + " " + around) / max(1, usual)
+
+
+def context_of(text: str, start: int, end: int, around: int) -> str:
+    """The text on either side of a candidate, with other copies of it blanked out: a credential that is
+    written twice is still one."""
+    candidate, blank = text[start:end], " " * (end - start)
+    before = text[max(0, start - around - len(blank)):start].replace(candidate, blank)
+    after = text[end:end + around + len(blank)].replace(candidate, blank)
+    return before[-around:] + after[:around]
 
 
 def find_secrets(text: str | None, reach: int = 64, around: int = 1_000, min_novelty: float = 0.9) -> list[tuple[str, int, int]]:
@@ -78,8 +115,7 @@ def find_secrets(text: str | None, reach: int = 64, around: int = 1_000, min_nov
                 if m.start() in seen or any(s < m.end() and m.start() < e for s, e in taken if s < m.end()):
                     continue
                 seen.add(m.start())
-                context = text[max(0, m.start() - around):m.start()] + text[m.end():m.end() + around]
-                if novelty(m[0], context) >= min_novelty:
+                if novelty(m[0], context_of(text, m.start(), m.end(), around)) >= min_novelty:
                     found.append(("novel", m.start(), m.end()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
