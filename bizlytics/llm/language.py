@@ -99,13 +99,22 @@ class Languages:
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Languages:
-    """Samples of every label: the documents with the smallest hashes, whatever the corpus' order."""
-    text = F.substring(F.col(text_col), 1, 2 * SAMPLE_CHARACTERS)
-    labelled = docs.select(F.col(lang_col).alias("lang"), text.alias("text")).where("lang is not null and text rlike '\\\\p{L}'")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    """Samples of every label: the different texts with the smallest hashes, whatever the corpus' order.
+
+    Copies count once. The characters come from a place in the text that its hash decides, so that
+    common headers don't fill the sample.
+    """
+    text = F.col(text_col).cast("string")
+    labelled = docs.select(F.col(lang_col).alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash")).where("lang is not null and text rlike '\\\\p{L}'")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = labelled.select("lang", "hash").distinct().withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCUMENTS).select("lang", "hash")
+    letters = F.trim(F.regexp_replace(F.lower("text"), "[^\\p{L}]+", " "))
+    start = F.pmod("hash", F.greatest(F.length("letters") - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    pieces = (labelled.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", letters.alias("letters"))
+              .select("lang", "hash", F.substring("letters", start, F.lit(SAMPLE_CHARACTERS)).alias("piece")).groupBy("lang", "hash").agg(F.min("piece").alias("piece")))
     samples: dict[str, list[str]] = {}
-    for row in labelled.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCUMENTS).collect():
-        samples.setdefault(row["lang"], []).append(letters_only(row["text"])[:SAMPLE_CHARACTERS])
+    for row in pieces.collect():
+        samples.setdefault(row["lang"], []).append(letters_only(row["piece"]))
     return Languages({lang: " ".join(sorted(texts)) for lang, texts in samples.items()})
 
 
