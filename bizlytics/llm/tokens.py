@@ -2,7 +2,8 @@
 
 A byte-level BPE splits a text into words, numbers, signs and white space before it merges bytes, and
 merges never cross those pieces. So each piece is encoded once and remembered. This gives the ids of
-encoding the whole text, in a fraction of the time.
+encoding the whole text, in a fraction of the time. Texts that hold one of the tokenizer's added tokens
+are encoded whole.
 """
 
 from __future__ import annotations
@@ -38,12 +39,13 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             made = json.load(f)
         split = made.get("pre_tokenizer") or {}
         self.splits_alike = (not made.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and made["model"].get("type") == "BPE")
+        #: Tokens that the tokenizer looks for before it splits a text, such as an end mark.
+        self.added = [t["content"] for t in made.get("added_tokens") or []]
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -63,7 +65,7 @@ class TextEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not self.splits_alike:
+        if not self.splits_alike or any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         pieces = _PIECES.findall(text)
         if sum(map(len, pieces)) != len(text):
@@ -77,7 +79,7 @@ class TextEncoder:
         """How many bytes of text each id stands for (byte-level tokenizers write a letter for each)."""
         out = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
-            out[i] = len(token)
+            out[i] = len(token.encode()) if token in self.added else len(token)
         return out
 
 
