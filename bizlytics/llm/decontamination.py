@@ -41,19 +41,20 @@ class ItemIndex:
         words = split_words(pa.array(texts, pa.string()))
         hashes, at = shingles(words, SHINGLE)
         owner = words.owner[at] if len(at) else at
-        self.items: list[tuple[int, np.ndarray]] = []
-        known: dict[bytes, int] = {}
-        for k in np.argsort(np.array([np.inf if i is None else i for i in item_ids]), kind="stable"):
-            own = np.unique(hashes[np.searchsorted(owner, k):np.searchsorted(owner, k, "right")])
-            if len(own) and item_ids[k] is not None and known.setdefault(own.tobytes(), k) == k:
-                self.items.append((item_ids[k], own))
+        # Items of one size with the same shingles are searched for together.
+        known: dict[tuple[int, bytes], tuple[set[int], np.ndarray]] = {}
+        for k, item_id in enumerate(item_ids):
+            found = hashes[np.searchsorted(owner, k):np.searchsorted(owner, k, "right")]
+            if len(found) and item_id is not None:
+                # A copied item has as many shingles in a row as words less four, repeats included.
+                size, own = max(4, 1 << (len(found) - 1).bit_length()), np.unique(found)
+                known.setdefault((size, own.tobytes()), (set(), own))[0].add(item_id)
+        self.items = list(known.values())
         self.all = np.unique(np.concatenate([s for _, s in self.items])) if self.items else np.zeros(0, np.uint64)
         self.marks = np.zeros(1 << 22, bool)
         self.marks[self.all >> np.uint64(42)] = True
         self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        # A copied item has as many shingles in a row as words less four, repeats included.
-        runs = {i: n for i, n in zip(item_ids, np.diff(words.first) - SHINGLE + 1, strict=True)}
-        sizes = np.array([max(4, 1 << int(runs[i] - 1).bit_length()) for i, _ in self.items], np.int64)
+        sizes = np.array([size for size, _ in known], np.int64)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             keys = np.concatenate([signature(self.items[r][1][None, :])[:, 0] for r in rows])
@@ -79,14 +80,15 @@ class ItemIndex:
                 low, high = np.searchsorted(keys, signed), np.searchsorted(keys, signed, "right")
                 pairs = {(int(w), int(rows[j])) for f, w in zip(*np.nonzero(high > low), strict=True) for j in range(low[f, w], high[f, w])}
                 for w, row in pairs:
-                    item_id, wanted = self.items[row]
+                    item_ids, wanted = self.items[row]
                     inside = window[w][np.isin(hashes[window[w]], wanted)]
                     for text in np.unique(owner[inside]):
                         own = inside[owner[inside] == text]
                         share = len(np.unique(hashes[own])) / len(wanted)
                         if share >= CONTAINMENT:
                             found = (-share, int(at[own[0]]))
-                            best[int(text), item_id] = min(best.get((int(text), item_id), found), found)
+                            for item_id in item_ids:
+                                best[int(text), item_id] = min(best.get((int(text), item_id), found), found)
         for (text, item_id), (share, word) in sorted(best.items()):
             yield text, item_id, -share, word
 
@@ -114,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item that it holds: doc_id, item_id, containment, first_word.
 
     An item counts as held if a window of the document has at least 80 % of its five-word shingles.
-    Items with the same shingles are reported under the smallest id. Items of under five words, or
+    Items with the same text are all reported. Items of under five words, or
     without an id, are too vague to search for. Clean, empty and null texts give no row.
     """
     out = None
