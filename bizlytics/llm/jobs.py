@@ -1,7 +1,7 @@
 """Entry functions ``(spark, data_dir)`` that run the corpus operators over the documents of a folder.
 
-They read ``documents.parquet`` (doc_id, text, lang) and, for leaks, ``benchmark.parquet`` (item_id,
-text). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
+They read ``documents.parquet`` (doc_id, text, lang), for leaks ``benchmark.parquet`` (item_id, text) and for
+whitening ``embeddings.parquet`` (vec_id, embedding). Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.llm.decontamination import find_leaks
 from bizlytics.llm.language import identify_languages
+from bizlytics.llm.licenses import scan_licenses
 from bizlytics.llm.packing import pack
 from bizlytics.llm.paragraphs import shared_paragraphs
 from bizlytics.llm.ppm import score_texts
@@ -21,6 +22,7 @@ from bizlytics.llm.simhash import near_duplicates
 from bizlytics.llm.storage import new_path, stored
 from bizlytics.llm.token_counts import count_tokens
 from bizlytics.llm.token_files import describe_token_files, with_starts, write_token_files
+from bizlytics.llm.whitening import whiten
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each line of each document."""
     return count_tokens(documents(spark, data_dir), tokenizer_file())
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or grants."""
+    return scan_licenses(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest uncorrelated components of each embedding."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
