@@ -43,27 +43,37 @@ _BASE = 0x1F3D5B79A2C4E687 % _PRIME
 class EditLists:
     """Lists of edit letters as nodes that point to the node of the list without its last letter.
 
-    ``ancestors[n]`` are the nodes 1, 2, 4, ... letters before node n. Node 0 is the empty list.
+    Node 0 is the empty list.
     """
 
     def __init__(self) -> None:
-        self.letters, self.depth, self.hashes = [""], [0], [0]
-        self.ancestors: list[list[int]] = [[]]
+        self.letters, self.before, self.depth, self.hashes = [""], [0], [0], [0]
+        self.known: list[list[int] | None] = [[]]
 
     def add(self, before: int, letter: str) -> int:
-        up, at = [before], before
-        while len(self.ancestors[at]) >= len(up):
-            at = self.ancestors[at][len(up) - 1]
-            up.append(at)
-        self.ancestors.append(up)
         self.letters.append(letter)
+        self.before.append(before)
         self.depth.append(self.depth[before] + 1)
         self.hashes.append((self.hashes[before] * _BASE + ord(letter)) % _PRIME)
+        self.known.append(None)
         return len(self.letters) - 1
 
+    def ancestors(self, node: int) -> list[int]:
+        """The nodes 1, 2, 4, ... letters before a node; made when first asked for, as few lists are ever compared."""
+        missing = []
+        while self.known[node] is None:
+            missing.append(node)
+            node = self.before[node]
+        for node in reversed(missing):
+            up = [self.before[node]]
+            while len(further := self.known[up[-1]]) >= len(up):
+                up.append(further[len(up) - 1])
+            self.known[node] = up
+        return self.known[node]
+
     def at_depth(self, node: int, depth: int) -> int:
         while (left := self.depth[node] - depth) > 0:
-            node = self.ancestors[node][left.bit_length() - 1]
+            node = self.ancestors(node)[left.bit_length() - 1]
         return node
 
     def text(self, node: int, stop: int = 0) -> str:
@@ -71,7 +81,7 @@ class EditLists:
         out = []
         while node != stop:
             out.append(self.letters[node])
-            node = self.ancestors[node][0]
+            node = self.before[node]
         return "".join(reversed(out))
 
     def is_less(self, a: int, b: int) -> bool:
@@ -82,14 +92,14 @@ class EditLists:
             start = self.last_shared(x, y)
             left, right = self.text(a, start), self.text(b, start)
             return left < right
-        for k in reversed(range(len(self.ancestors[x]))):
-            if k < len(self.ancestors[x]):
-                up, other = self.ancestors[x][k], self.ancestors[y][k]
+        for k in reversed(range(len(self.ancestors(x)))):
+            if k < len(self.ancestors(x)):
+                up, other = self.ancestors(x)[k], self.ancestors(y)[k]
                 if self.hashes[up] != self.hashes[other]:
                     x, y = up, other
         # The letters of x and y differ, and by their hashes nothing before does. Different nodes there may still
         # be a collision of hashes, so their letters are compared.
-        before, other = self.ancestors[x][0], self.ancestors[y][0]
+        before, other = self.before[x], self.before[y]
         if before != other:
             start = self.last_shared(before, other)
             left, right = self.text(before, start), self.text(other, start)
@@ -100,11 +110,11 @@ class EditLists:
     def last_shared(self, a: int, b: int) -> int:
         """The last node that two lists of the same length share."""
         while a != b:
-            a, b = self.ancestors[a][0], self.ancestors[b][0]
+            a, b = self.before[a], self.before[b]
         return a
 
 
-@dataclass
+@dataclass(slots=True)
 class Turn:
     role: str
     text: str
@@ -199,10 +209,10 @@ class Repair:
         for node in ends:
             while node != shared and node not in needed:
                 needed.add(node)
-                node = lists.ancestors[node][0]
+                node = lists.before[node]
         kept, moved = EditLists(), {shared: 0}
         for node in sorted(needed):
-            moved[node] = kept.add(moved[lists.ancestors[node][0]], lists.letters[node])
+            moved[node] = kept.add(moved[lists.before[node]], lists.letters[node])
         self.lists = kept
         self.best = {kind: (cost, moved[node]) for kind, (cost, node) in self.best.items()}
 
@@ -249,8 +259,8 @@ def _conversations(batches: Iterator[pa.RecordBatch], keep_turns: bool) -> Itera
     """The id, the missing turn numbers and the repair of one conversation after the other."""
     repair, conv_id, first, last, distinct = None, None, None, None, 0
     for batch in batches:
-        for row in zip(*(batch.column(c) for c in ("conv_id", "turn", "role", "text", "repeated")), strict=True):
-            conv, turn, role, text, repeated = (v.as_py() for v in row)
+        columns = (batch.column(c).to_pylist() for c in ("conv_id", "turn", "role", "text", "repeated"))
+        for conv, turn, role, text, repeated in zip(*columns, strict=True):
             if repair is None or conv != conv_id:
                 if repair is not None:
                     yield conv_id, 0 if first is None else last - first + 1 - distinct, repair
