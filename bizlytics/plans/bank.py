@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.numbers import percent_rounded, percent_truncated
+from bizlytics.operators.intervals import coverage
 from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, running_net,
                                         signed_amount, trailing_mean_by_month)
 from bizlytics.operators.metrics import duration_stats, qualifying_entities
@@ -116,6 +117,11 @@ class Bank:
         q = self._closed().groupBy("region_id").agg(F.percentile_approx("length", ps, accuracy).alias("_q"))
         return q.select("region_id", *[F.col("_q")[i].cast("int").alias(k) for i, k in enumerate(PERCENTILES)])
 
+    def node_overlaps(self) -> DataFrame:
+        """Periods in which a customer is on several nodes at once, or on none between their first and last day."""
+        periods = coverage(self.customer_nodes, "customer_id", ["region_id", "node_id"], "start_date", "end_date")
+        return periods.filter(F.col("covering") != 1).withColumnRenamed("covering", "nodes")
+
     # -- ledger summaries ------------------------------------------------------------------
     def _signed(self):
         return signed_amount("txn_type", "txn_amount")
@@ -380,3 +386,7 @@ def allocation_realtime(spark, data_dir):
 
 def node_storage(spark, data_dir):
     return Bank.read(spark, data_dir).node_storage()
+
+
+def node_overlaps(spark, data_dir):
+    return Bank.read(spark, data_dir).node_overlaps()

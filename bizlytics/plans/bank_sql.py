@@ -202,3 +202,21 @@ FROM me JOIN (SELECT DISTINCT customer_id, region_id, node_id, month_start FROM
      USING (customer_id, month_start)
 GROUP BY 1, 2, 3
 """
+
+# Every day on which the number of covering nodes can change, and that number by comparing with all rows.
+NODE_OVERLAPS = """
+WITH r AS (SELECT * FROM customer_nodes WHERE end_date >= start_date),
+p AS (SELECT customer_id, start_date AS d FROM r UNION SELECT customer_id, end_date + 1 FROM r),
+c AS (SELECT p.customer_id, p.d, COUNT(DISTINCT r.region_id * 1000 + r.node_id) AS n
+      FROM p LEFT JOIN r ON r.customer_id = p.customer_id AND p.d BETWEEN r.start_date AND r.end_date GROUP BY 1, 2),
+f AS (SELECT *, lag(n) OVER (PARTITION BY customer_id ORDER BY d) AS before FROM c),
+s AS (SELECT *, lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS next FROM f WHERE n IS DISTINCT FROM before)
+SELECT customer_id, CAST(d AS DATE) AS from_date, CAST(next - 1 AS DATE) AS to_date, n AS nodes FROM s WHERE n <> 1 AND next IS NOT NULL
+"""
+
+WITHDRAWAL_ALERTS = """
+WITH w AS (SELECT customer_id, txn_date, SUM(txn_amount) AS a FROM customer_transactions WHERE txn_type = 'withdrawal' GROUP BY 1, 2)
+SELECT x.customer_id, x.txn_date, CAST(SUM(y.a) AS BIGINT) AS withdrawn
+FROM w x JOIN w y ON x.customer_id = y.customer_id AND y.txn_date BETWEEN x.txn_date - 6 AND x.txn_date
+GROUP BY 1, 2 HAVING SUM(y.a) > 2000
+"""

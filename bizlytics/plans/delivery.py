@@ -20,6 +20,7 @@ from bizlytics.functions.dates import anchored_period, seconds_between, weekday_
 from bizlytics.functions.numbers import percent_truncated
 from bizlytics.functions.text import (DISTANCE_UNITS, DURATION_UNITS, blank_to_null, id_list,
                                       is_present, parse_measure, parse_timestamp, raw_tokens)
+from bizlytics.operators.intervals import peak_load
 from bizlytics.operators.lists import (decode_list, explode_list, group_item_quantities, join_specs, recipe_items,
                                        render_quantities, spec_bill)
 from bizlytics.operators.ranking import keep_global_max, top_k
@@ -370,6 +371,14 @@ class Delivery:
                                              F.avg("rating").alias("avg_rating")))
         return self.runners.select("runner_id").join(per, "runner_id", "left").na.fill(0, ["delivered", "rated"])
 
+    def runner_load(self) -> DataFrame:
+        """Per runner, and with a null runner_id for the whole fleet: deliveries, the most under way at once, and since when."""
+        minutes = F.col("duration_min")
+        seconds = F.make_dt_interval(secs=(minutes * 60).cast("decimal(18,6)"))
+        trips = (self.dispatch().filter(F.col("delivered") & F.col("pickup_time").isNotNull() & (minutes > 0))
+                     .select("runner_id", "pickup_time", (F.col("pickup_time") + seconds).alias("_back")))
+        return peak_load(trips, "runner_id", "pickup_time", "_back").withColumnRenamed("intervals", "deliveries")
+
     def _bad_lists(self) -> DataFrame:
         """Different exclusion and extra texts with a token that is no known topping id."""
         texts = (self.customer_orders.select(F.explode(F.array("exclusions", "extras")).alias("text"))
@@ -606,6 +615,10 @@ def runner_ratings(spark, data_dir):
     return Delivery.read(spark, data_dir).runner_ratings(read_table(spark, data_dir, "runner_ratings"))
 
 
+def runner_load(spark, data_dir):
+    return Delivery.read(spark, data_dir).runner_load()
+
+
 def quality_audit(spark, data_dir, namespace: str = NAMESPACE):
     """Write every rule-breaking row to the quarantine table (replacing the previous one) and count them by rule."""
     stored = store_table(Delivery.read(spark, data_dir).rule_breaks(), namespace, "quarantine")

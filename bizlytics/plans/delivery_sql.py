@@ -290,3 +290,19 @@ UNION ALL SELECT 'unreadable measure', COUNT(*) FROM d
 UNION ALL SELECT 'early pickup', COUNT(*) FROM d WHERE pickup_time < t
 UNION ALL SELECT 'unregistered runner', COUNT(*) FROM d WHERE registration_date > CAST(t AS DATE)
 """
+
+# The load at every start, by comparing trips with each other; the fleet is a runner without an id.
+RUNNER_LOAD = "WITH" + _DISPATCH + """
+, t AS (SELECT runner_id, pickup_time AS s, pickup_time + to_microseconds(CAST(duration_min * 60000000 AS BIGINT)) AS e FROM dispatch
+        WHERE delivered AND pickup_time IS NOT NULL AND duration_min > 0),
+own AS (SELECT a.runner_id, a.s, COUNT(*) AS n FROM (SELECT DISTINCT runner_id, s FROM t) a
+        JOIN t b ON a.runner_id = b.runner_id AND b.s <= a.s AND b.e > a.s GROUP BY 1, 2),
+fleet AS (SELECT CAST(NULL AS BIGINT) AS runner_id, a.s, COUNT(*) AS n FROM (SELECT DISTINCT s FROM t) a
+          JOIN t b ON b.s <= a.s AND b.e > a.s GROUP BY 1, 2),
+l AS (SELECT * FROM own UNION ALL SELECT * FROM fleet),
+k AS (SELECT runner_id, COUNT(*) AS deliveries FROM t GROUP BY 1 UNION ALL SELECT NULL, COUNT(*) FROM t),
+p AS (SELECT runner_id, MAX(n) AS peak FROM l GROUP BY 1)
+SELECT p.runner_id, k.deliveries, p.peak, MIN(l.s) AS peak_start
+FROM p JOIN k ON k.runner_id IS NOT DISTINCT FROM p.runner_id JOIN l ON l.runner_id IS NOT DISTINCT FROM p.runner_id AND l.n = p.peak
+GROUP BY 1, 2, 3
+"""

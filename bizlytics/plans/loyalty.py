@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.operators.ranking import most_frequent, nearest_events, split_by_anchor, top_k
+from bizlytics.operators.sequences import frequent_sequences
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
@@ -159,6 +160,12 @@ class Loyalty:
         return pairs.select("dish_a", "dish_b", "visits", (visits / total).alias("support"),
                             (visits * total / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"))
 
+    def dish_sequences(self, min_support: float = 0.4) -> DataFrame:
+        """Dishes that at least ``min_support`` of all customers buy in the same order, each on a later day."""
+        named = self.priced().filter(F.col("product_name").isNotNull())
+        found = frequent_sequences(named, "customer_id", "product_name", "order_date", min_support)
+        return found.select(F.col("items").alias("dishes"), F.col("followers").alias("customers"), "support")
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "loyalty_total_spend": self.total_spend(),
@@ -247,3 +254,7 @@ def member_points_fixed(spark, data_dir):
 
 def dish_pairs(spark, data_dir):
     return Loyalty.read(spark, data_dir).dish_pairs()
+
+
+def dish_sequences(spark, data_dir):
+    return Loyalty.read(spark, data_dir).dish_sequences()

@@ -16,6 +16,7 @@ from bizlytics.functions.numbers import int_div, percent_rounded, ratio_rounded,
 from bizlytics.functions.text import map_codes
 from bizlytics.operators.calendar import missing_values
 from bizlytics.operators.metrics import share_of_total
+from bizlytics.operators.series import level_shifts, smoothed_level
 from bizlytics.sources.catalog import drop_table, store_table
 from bizlytics.sources.tables import read_tables
 
@@ -148,9 +149,31 @@ class Mart:
         sums = (finest.groupingSets([[F.col(c) for c in level] for level in levels], "calendar_year", *dims)
                       .agg(F.sum("_s").cast("bigint").alias("sales")))
         year_before = Window.partitionBy(*dims).orderBy("calendar_year").rangeBetween(-1, -1)
-        return (sums.withColumn("previous_sales", F.sum("sales").over(year_before))
+        # rows of unreadable dates have no year, and so no year before
+        previous = F.when(F.col("calendar_year").isNotNull(), F.sum("sales").over(year_before))
+        return (sums.withColumn("previous_sales", previous)
                     .withColumn("growth", safe_ratio((F.col("sales") - F.col("previous_sales")) * 100, "previous_sales")))
 
+    def sales_forecast(self, weeks: int = 12) -> DataFrame:
+        """Expected sales of each region and platform in each of the ``weeks`` weeks after the table's last.
+
+        Sales are first summed per week, so a series is as long as the calendar. Weeks without rows are unknown and passed over.
+        """
+        d = self.dated().filter(F.col("_d").isNotNull())
+        weekly = d.groupBy("region", "platform", "_d").agg(F.sum("sales").cast("double").alias("_s"))
+        series = weekly.groupBy("region", "platform").agg(F.array_sort(F.collect_list(F.struct("_d", "_s")))["_s"].alias("_values"))
+        last = d.select(F.max("_d")).scalar()
+        expected = F.greatest(smoothed_level(F.col("_values")), F.lit(0.0))
+        ahead = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("_week")
+        return (series.select("region", "platform", expected.alias("forecast"), ahead)
+                      .select("region", "platform", F.date_add(last, F.col("_week") * 7).alias("week_date"), "forecast"))
+
+    def level_shifts(self) -> DataFrame:
+        """Levels of each region's weekly sales, with the change from one to the next."""
+        weekly = (self.dated().filter(F.col("_d").isNotNull()).groupBy("region", "_d").agg(F.sum("sales").alias("_s")))
+        return level_shifts(weekly, "region", "_d", "_s").select(
+            "region", F.col("from_date").alias("from_week"), F.col("to_date").alias("to_week"), F.col("mean").alias("avg_sales"), "change")
+
     def before_after(self, change_week: int = CHANGE_WEEK, spans=BEFORE_AFTER_SPANS) -> DataFrame:
         """Sales in the weeks before and from a change week, per calendar year and span.
 
@@ -283,3 +306,11 @@ def before_after_by_region(spark, data_dir):
 
 def yearly_growth(spark, data_dir):
     return Mart.read(spark, data_dir).yearly_growth()
+
+
+def sales_forecast(spark, data_dir):
+    return Mart.read(spark, data_dir).sales_forecast()
+
+
+def level_shifts_by_region(spark, data_dir):
+    return Mart.read(spark, data_dir).level_shifts()

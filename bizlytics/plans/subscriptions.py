@@ -282,6 +282,37 @@ class Subscriptions:
         return filled.select("cohort_month", "months_since", "customers", "paying",
                              (F.lit(100.0) * F.col("paying") / F.col("customers")).alias("retention"))
 
+    def survival(self, step: int = 30) -> DataFrame:
+        """Per first paid plan and every ``step`` days: customers still observed, and the share that stays subscribed that long.
+
+        Customers whose subscription still runs count up to the table's last day and then leave the reckoning, so they
+        neither lower nor raise the share (the Kaplan-Meier estimate). Customers are first counted by plan and length, so
+        the windows span days, not customers.
+        """
+        row = F.struct(F.col("start_date").alias("t"), F.col("plan_id").alias("plan_id"))
+        per = self.subscriptions.groupBy("customer_id").agg(
+            F.min(F.when(F.col("plan_id").isin(*PAID_PLANS), row)).alias("_first"),
+            F.collect_set(F.when(F.col("plan_id") == CHURN, F.col("start_date"))).alias("_churns"))
+        # churn has the highest plan id, so on the first paid day it comes after the paid plan
+        end = F.array_min(F.filter("_churns", lambda day: day >= F.col("_first.t")))
+        last = self.subscriptions.select(F.max("start_date")).scalar()
+        lengths = (per.filter(F.col("_first").isNotNull())
+                      .select(F.col("_first.plan_id").alias("plan_id"), F.datediff(F.coalesce(end, last), "_first.t").alias("days"),
+                              end.isNotNull().cast("int").alias("_ended"))
+                      .groupBy("plan_id", "days").agg(F.count(F.lit(1)).alias("_n"), F.sum("_ended").alias("_ended")))
+        none = F.lit(0).cast("bigint")
+        longest = lengths.groupBy("plan_id").agg(F.max("days").alias("_longest")).filter(F.col("_longest") >= step)
+        steps = longest.select("plan_id", F.explode(F.sequence(F.lit(step), F.col("_longest"), F.lit(step))).alias("days"),
+                               none.alias("_n"), none.alias("_ended"), F.lit(True).alias("_step"))
+        days = (lengths.withColumn("_step", F.lit(False)).unionByName(steps).groupBy("plan_id", "days")
+                       .agg(F.sum("_n").alias("_n"), F.sum("_ended").alias("_ended"), F.max("_step").alias("_step")))
+        w = Window.partitionBy("plan_id").orderBy("days")
+        at_risk = F.sum("_n").over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        stays = 1 - F.col("_ended").cast("double") / F.col("at_risk")
+        return (days.withColumn("at_risk", at_risk)
+                    .withColumn("surviving", F.product(stays).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                    .filter("_step").select("plan_id", "days", "at_risk", "surviving"))
+
     def churn_forecast(self, at: dt.date = SNAPSHOT_DATE, days: int = FORECAST_DAYS) -> DataFrame:
         """Chance that each customer on a paid plan at ``at`` churns in the ``days`` after, and whether they did.
 
@@ -441,3 +472,7 @@ def cohort_retention(spark, data_dir):
 
 def churn_forecast(spark, data_dir):
     return Subscriptions.read(spark, data_dir).churn_forecast()
+
+
+def survival(spark, data_dir):
+    return Subscriptions.read(spark, data_dir).survival()

@@ -217,3 +217,18 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, month_start) AS INTEG
        100.0::DOUBLE * COUNT(*) FILTER (WHERE plan_id IN (1, 2, 3)) / COUNT(*) AS retention
 FROM plan_at GROUP BY cohort_month, month_start
 """
+
+SURVIVAL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS k FROM subscriptions),
+f AS (SELECT customer_id, MIN(k) AS k FROM o WHERE plan_id IN (1, 2, 3) GROUP BY 1),
+a AS (SELECT o.* FROM o JOIN f USING (customer_id, k)),
+e AS (SELECT a.customer_id, a.plan_id, a.start_date, MIN(o.start_date) AS ended FROM a
+      LEFT JOIN o ON o.customer_id = a.customer_id AND o.k > a.k AND o.plan_id = 4 GROUP BY 1, 2, 3),
+l AS (SELECT plan_id, ended IS NOT NULL AS over, coalesce(ended, (SELECT MAX(start_date) FROM subscriptions)) - start_date AS len FROM e),
+d AS (SELECT plan_id, len, count_if(over) AS ended FROM l GROUP BY 1, 2),
+r AS (SELECT d.*, (SELECT COUNT(*) FROM l WHERE l.plan_id = d.plan_id AND l.len >= d.len) AS at_risk FROM d),
+s AS (SELECT DISTINCT plan_id, CAST(30 * n AS INTEGER) AS days FROM l, range(1, 200) t(n) WHERE len >= 30 * n)
+SELECT plan_id, days, (SELECT COUNT(*) FROM l WHERE l.plan_id = s.plan_id AND l.len >= s.days) AS at_risk,
+       (SELECT product(1 - CAST(ended AS DOUBLE) / at_risk) FROM r WHERE r.plan_id = s.plan_id AND r.len <= s.days) AS surviving
+FROM s
+"""

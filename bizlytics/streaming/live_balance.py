@@ -22,61 +22,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.operators.ledger import signed_amount
-from bizlytics.sources.tables import SCHEMAS, table_path
+from bizlytics.streaming.runs import checkpoint_root, read_stream, run_available, stream_source
 
 TABLE = "customer_transactions"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir (a folder every executor can reach) "
-                         "before running streaming jobs")
-    return root.rstrip("/")
-
-
-def stream_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """The folder to stream the transactions from, and the pattern of its file names.
-
-    The table is a folder of part files or a single file; a file stream reads folders only.
-    """
-    table = table_path(data_dir, TABLE)
-    single = any(f.rstrip("/").endswith(f"/{TABLE}.parquet") for f in spark.read.schema(SCHEMAS[TABLE]).parquet(table).inputFiles())
-    return (data_dir, f"{TABLE}.parquet") if single else (table, "*")
-
-
 def balance_stream(spark: SparkSession, source_dir: str, pattern: str = f"{TABLE}.parquet",
                    files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of customer_id and balance, updated as transaction files arrive."""
-    reader = spark.readStream.schema(SCHEMAS[TABLE]).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    txns = reader.parquet(source_dir)
+    txns = read_stream(spark, TABLE, source_dir, pattern, files_per_batch)
     return txns.groupBy("customer_id").agg(F.sum(signed_amount()).cast("bigint").alias("balance"))
 
 
-def _publisher(output_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}"))
-    return publish
-
-
 def run_live_balance(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                      pattern: str = f"{TABLE}.parquet", files_per_batch: int | None = None):
     """Process every transaction file available now, then stop; returns the finished query.
 
     Calling it again with the same checkpoint picks up only files that arrived since.
     """
-    query = (balance_stream(spark, source_dir, pattern, files_per_batch)
-             .writeStream.outputMode("update")
-             .foreachBatch(_publisher(output_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
+    return run_available(balance_stream(spark, source_dir, pattern, files_per_batch), checkpoint_dir, output_dir)
 
 
 def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
@@ -128,6 +92,6 @@ def live_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     returns the current balance per customer.
     """
     run = f"{checkpoint_root(spark)}/live-balance-{uuid.uuid4().hex}"
-    source, pattern = stream_source(spark, data_dir)
+    source, pattern = stream_source(spark, data_dir, TABLE)
     run_live_balance(spark, source, f"{run}/checkpoint", f"{run}/balances", pattern)
     return current_balances(spark, f"{run}/balances")

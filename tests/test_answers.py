@@ -13,7 +13,7 @@ from bizlytics.plans import delivery_sql as D
 from bizlytics.plans import loyalty_sql as L
 from bizlytics.plans import mart_sql as M
 from bizlytics.plans import subscriptions_sql as S
-from bizlytics.streaming import live_balance
+from bizlytics.streaming import live_balance, withdrawal_alerts
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -72,6 +72,7 @@ ANSWERS = [
     ("delivery_order_revenue", delivery.order_revenue, D.ORDER_REVENUE),
     ("delivery_runner_ratings", delivery.runner_ratings, D.RUNNER_RATINGS),
     ("delivery_quality_audit", delivery.quality_audit, D.QUALITY_AUDIT),
+    ("delivery_runner_load", delivery.runner_load, D.RUNNER_LOAD),
     ("subs_load", subscriptions.load, S.LOAD),
     ("subs_customer_count", subscriptions.customer_count, S.CUSTOMER_COUNT),
     ("subs_monthly_trials", subscriptions.monthly_trials, S.MONTHLY_TRIALS),
@@ -95,6 +96,7 @@ ANSWERS = [
     ("subs_payments_2020", subscriptions.payments_2020, S.PAYMENTS_2020),
     ("subs_revenue_movements", subscriptions.revenue_movements, S.REVENUE_MOVEMENTS),
     ("subs_cohort_retention", subscriptions.cohort_retention, S.COHORT_RETENTION),
+    ("subs_survival", subscriptions.survival, S.SURVIVAL),
     ("bank_load", bank.load, B.LOAD),
     ("bank_unique_nodes", bank.unique_nodes, B.UNIQUE_NODES),
     ("bank_region_nodes", bank.region_nodes, B.REGION_NODES),
@@ -118,6 +120,8 @@ ANSWERS = [
     ("bank_allocation_trailing_avg", bank.allocation_trailing_avg, B.ALLOCATION_TRAILING_AVG),
     ("bank_allocation_realtime", bank.allocation_realtime, B.ALLOCATION_REALTIME),
     ("bank_node_storage", bank.node_storage, B.NODE_STORAGE),
+    ("bank_node_overlaps", bank.node_overlaps, B.NODE_OVERLAPS),
+    ("bank_withdrawal_alerts", withdrawal_alerts.withdrawal_alerts, B.WITHDRAWAL_ALERTS),
     ("bank_live_balance", live_balance.live_balance, B.LIVE_BALANCE),
     ("mart_clean_weekly_sales", mart.clean_weekly_sales, M.CLEANED_AS_GIVEN),
     ("mart_clean_weekly_sales_fixed", mart.cleaned_weekly_sales, M.CLEANED),
