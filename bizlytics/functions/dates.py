@@ -52,11 +52,6 @@ def anchored_period(c, origin: dt.date, days: int = 7) -> Column:
     return (F.call_function("div", diff, F.lit(days)) + 1).cast("int")
 
 
-def days_between(start, end) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.datediff(_col(end), _col(start))
-
-
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

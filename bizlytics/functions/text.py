@@ -74,14 +74,6 @@ def raw_tokens(c, sep: str = ",", markers=NULL_MARKERS) -> Column:
     return F.when(is_present(c, markers), F.split(c, sep)).otherwise(F.array().cast("array<string>"))
 
 
-def ends_with_any(c, suffixes) -> Column:
-    c = _col(c)
-    cond = F.lit(False)
-    for s in suffixes:
-        cond = cond | c.endswith(s)
-    return F.coalesce(cond, F.lit(False))
-
-
 def map_codes(c, rules, default: str | None = None, how: str = "endswith") -> Column:
     """Label a code by the first matching rule.
 

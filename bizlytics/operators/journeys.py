@@ -82,8 +82,9 @@ def ordered_pairs(df: DataFrame, key: str, ts: str, state: str, src, dst,
     b = (df.filter(F.col(state) == dst).groupBy(key, ts).agg(F.count(F.lit(1)).alias("_nb"))
            .withColumnRenamed(ts, ts_dst))
     joined = a.join(b, key).filter(F.col(ts_src) < F.col(ts_dst))
-    return (joined.withColumn("_k", F.explode(F.sequence(F.lit(1), (F.col("_na") * F.col("_nb")).cast("int"))))
-                  .drop("_k", "_na", "_nb"))
+    # One count after the other, so that no array is longer than the repeats of a single row.
+    return (joined.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), "_na"))).drop("_k", "_na")
+                  .withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), "_nb"))).drop("_k", "_nb"))
 
 
 def pair_gap_stats(df: DataFrame, key: str, ts: str, state: str, src, dst, buckets, other: str):

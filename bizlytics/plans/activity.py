@@ -18,10 +18,14 @@ from bizlytics.streaming.runs import checkpoint_root
 SKETCH_SIZE = 14
 
 
+def sketch_days(transactions: DataFrame) -> DataFrame:
+    """A sketch of the customers of each day with rows: txn_date, customers."""
+    return transactions.groupBy("txn_date").agg(F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("customers"))
+
+
 def add_activity(transactions: DataFrame, folder: str) -> None:
     """Write a sketch of the customers of each day; earlier loads in the folder stay as they are."""
-    (transactions.groupBy("txn_date").agg(F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("customers"))
-                 .write.mode("append").parquet(folder))
+    sketch_days(transactions).write.mode("append").parquet(folder)
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.numbers import percent_rounded, percent_truncated
+from bizlytics.operators.calendar import month_calendar
 from bizlytics.operators.intervals import coverage
-from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, running_net,
-                                        signed_amount, trailing_mean_by_month)
+from bizlytics.operators.ledger import (active_months, balance_segments, daily_balances, fill_months, held, monthly_totals, once,
+                                        period_growth, running_net, signed_amount, trailing_mean_by_month, trailing_mean_entries)
 from bizlytics.operators.metrics import duration_stats, qualifying_entities
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
@@ -30,12 +31,15 @@ OPEN_END = dt.date(9999, 12, 31)
 PERCENTILES = {"p_50": 0.5, "p_80": 0.8, "p_95": 0.95}
 APPROX_ACCURACY = 10000
 APPROX_RSD = 0.01
+# Ways to size a customer's monthly data.
+OPTIONS = ("prior_month", "trailing_avg", "realtime")
 
 
 class Bank:
     def __init__(self, customer_nodes: DataFrame, customer_transactions: DataFrame):
         self.customer_nodes = customer_nodes
         self.customer_transactions = customer_transactions
+        self._daily = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Bank":
@@ -176,8 +180,7 @@ class Bank:
 
     def month_end_balances(self) -> DataFrame:
         """Balance at every month end from each customer's first month to the table's last."""
-        return monthly_balances(self.customer_transactions, "customer_id", "txn_date", self._signed(),
-                                self._last_month())
+        return fill_months(self.daily_balances(), "customer_id", "txn_date", self._last_month())
 
     def closing_balance(self) -> DataFrame:
         return self.month_end_balances().select("customer_id", "month_start",
@@ -185,14 +188,15 @@ class Bank:
 
     def growth_by_month_number(self) -> DataFrame:
         c = self.closing_by_month_number()
-        prev = F.coalesce(F.lag("closing_balance").over(Window.partitionBy("customer_id").orderBy("txn_month")), F.lit(0))
-        flagged = c.withColumn("_f", F.col("closing_balance") * 100 > prev * 105)
+        c = period_growth(c, "customer_id", "txn_month", "closing_balance", default=0)
+        flagged = c.withColumn("_f", F.col("closing_balance") * 100 > F.col("prev") * 105)
         a = flagged.agg(F.count_if("_f").alias("f"), F.count_distinct("customer_id").alias("c"))
         return a.select(percent_truncated("f", "c").alias("percentage"))
 
     def balance_growth(self, threshold_pct: int = 5) -> DataFrame:
-        m = self.month_end_balances()
-        prev = F.lag("closing_balance").over(Window.partitionBy("customer_id").orderBy("month_start"))
+        # a balance never rises in an idle month
+        m = active_months(self.daily_balances(), "customer_id", "txn_date")
+        prev = F.col("opening_balance")
         rise = (F.col("closing_balance") - prev) * 100 > F.abs(prev) * threshold_pct
         per = (m.withColumn("_r", F.coalesce(rise, F.lit(False)))
                 .groupBy("customer_id").agg(F.max(F.col("_r").cast("int")).alias("r")))
@@ -201,7 +205,14 @@ class Bank:
         return a.select("increased_customers", "total_customers",
                         percent_rounded("increased_customers", "total_customers", 2).alias("percentage"))
 
+    def use_daily(self, days: DataFrame) -> "Bank":
+        """Answer from stored ``daily_balances()``, so that a report adds up the ledger once for all balances."""
+        self._daily = days
+        return self
+
     def daily_balances(self) -> DataFrame:
+        if self._daily is not None:
+            return self._daily
         return daily_balances(self.customer_transactions, "customer_id", "txn_date", self._signed())
 
     def running_balance(self) -> DataFrame:
@@ -214,28 +225,54 @@ class Bank:
                          F.max("balance").cast("bigint").alias("max_balance")))
 
     # -- data allocation options -------------------------------------------------------------
+    # Totals add up changes of balances, so a customer without transactions for years costs nothing.
+    def _allocation_months(self) -> DataFrame:
+        """All months from the second one with transactions to the last."""
+        return month_calendar(self.customer_transactions, "txn_date").filter(F.col("month_start") >= self._second_month())
+
     def allocation_prior_month(self) -> DataFrame:
         """Per month: sum over customers of the previous month's closing balance, floored at 0."""
-        m = self.month_end_balances()
-        shifted = m.select(F.add_months("month_start", 1).alias("month_start"),
-                           F.greatest(F.col("closing_balance"), F.lit(0)).alias("b"))
-        second, last = self._second_month(), self._last_month()
-        return (shifted.filter((F.col("month_start") >= second) & (F.col("month_start") <= last))
-                       .groupBy("month_start").agg(F.sum("b").cast("bigint").alias("allocation")))
+        m = active_months(self.daily_balances(), "customer_id", "txn_date").filter("closing_balance > 0")
+        entries = m.select(F.inline(F.array(*held(F.col("closing_balance"), F.add_months("month_start", 1), F.add_months("next_month", 1)))))
+        return monthly_totals(entries, self._allocation_months()).select("month_start", F.col("total").cast("bigint").alias("allocation"))
 
     def allocation_realtime(self) -> DataFrame:
         """Per month: sum over customers of their peak balance in the month, floored at 0."""
-        m = self.month_end_balances()
-        return (m.groupBy("month_start")
-                 .agg(F.sum(F.greatest(F.col("peak_balance"), F.lit(0))).cast("bigint").alias("allocation")))
+        m = active_months(self.daily_balances(), "customer_id", "txn_date")
+        closing = F.greatest("closing_balance", F.lit(0))
+        entries = m.select(F.inline(F.array(once(F.greatest("peak_balance", F.lit(0)), F.col("month_start")),
+                                            *held(closing, F.add_months("month_start", 1), F.col("next_month")))))
+        return monthly_totals(entries, month_calendar(self.customer_transactions, "txn_date")).select(
+            "month_start", F.col("total").cast("bigint").alias("allocation"))
 
     def allocation_trailing_avg(self, lookback: int = 30) -> DataFrame:
         """Per month: sum over customers of their mean balance in the 30 days before the month."""
         second, last = self._second_month(), self._last_month()
         segs = balance_segments(self.daily_balances(), "customer_id", "txn_date", F.date_sub(F.lit(last), 1))
-        means = trailing_mean_by_month(segs, "customer_id", second, last, lookback)
-        return (means.groupBy("month_start")
-                     .agg(F.sum(F.greatest(F.col("mean_balance"), F.lit(0.0))).cast("double").alias("allocation")))
+        entries = trailing_mean_entries(segs, "customer_id", second, last, lookback)
+        return monthly_totals(entries, self._allocation_months()).select("month_start", F.col("total").alias("allocation"))
+
+    def allocation_experiment(self, lookback: int = 30) -> DataFrame:
+        """Each customer's monthly data under the one allocation option that they are tried with.
+
+        A hash of the customer's id picks the option, so it stays the same whatever else is in the table. Each option is
+        computed for its own customers only. The result lists every month, from the one after a customer's first transactions.
+        """
+        def customers_of(option: str) -> Column:
+            return F.pmod(F.xxhash64("customer_id", F.lit("allocation")), F.lit(len(OPTIONS))) == OPTIONS.index(option)
+
+        def result(rows: DataFrame, option: str, month: Column, amount: Column) -> DataFrame:
+            return rows.select("customer_id", month.alias("month_start"), F.lit(option).alias("option"),
+                               F.greatest(amount.cast("double"), F.lit(0.0)).alias("allocation"))
+
+        days, last = self.daily_balances(), self._last_month()
+        months = fill_months(days.filter(~customers_of("trailing_avg")), "customer_id", "txn_date", last)
+        prior = result(months.filter(customers_of("prior_month")), "prior_month", F.add_months("month_start", 1), F.col("closing_balance"))
+        peaks = result(months.filter(customers_of("realtime") & F.col("opening_balance").isNotNull()), "realtime", F.col("month_start"), F.col("peak_balance"))
+        segs = balance_segments(days.filter(customers_of("trailing_avg")), "customer_id", "txn_date", F.date_sub(F.lit(last), 1))
+        means = trailing_mean_by_month(segs, "customer_id", self._second_month(), last, lookback)
+        return (prior.filter(F.col("month_start") <= last).unionByName(peaks)
+                     .unionByName(result(means, "trailing_avg", F.col("month_start"), F.col("mean_balance"))))
 
     def node_storage(self) -> DataFrame:
         """Per month's end and node: its customers and the data they get, their balance floored at 0.
@@ -279,6 +316,9 @@ class Bank:
             "bank_allocation_prior_month": self.allocation_prior_month(),
             "bank_allocation_trailing_avg": self.allocation_trailing_avg(),
             "bank_allocation_realtime": self.allocation_realtime(),
+            "bank_allocation_experiment": self.allocation_experiment(),
+            "bank_node_storage": self.node_storage(),
+            "bank_node_overlaps": self.node_overlaps(),
         }
 
 
@@ -390,3 +430,7 @@ def node_storage(spark, data_dir):
 
 def node_overlaps(spark, data_dir):
     return Bank.read(spark, data_dir).node_overlaps()
+
+
+def allocation_experiment(spark, data_dir):
+    return Bank.read(spark, data_dir).allocation_experiment()

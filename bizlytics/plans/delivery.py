@@ -23,6 +23,7 @@ from bizlytics.functions.text import (DISTANCE_UNITS, DURATION_UNITS, blank_to_n
 from bizlytics.operators.intervals import peak_load
 from bizlytics.operators.lists import (decode_list, explode_list, group_item_quantities, join_specs, recipe_items,
                                        render_quantities, spec_bill)
+from bizlytics.operators.metrics import rate
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import store_table, store_tables, table_counts
 from bizlytics.sources.tables import read_table, read_tables
@@ -32,6 +33,9 @@ NAMESPACE = "delivery"
 SIGNUP_ORIGIN = dt.date(2021, 1, 1)
 GROUP = ["order_id", "customer_id", "pizza_id"]
 
+# Delivery times are forecast for orders from this time on, learned from those before.
+FORECAST_FROM = dt.datetime(2022, 10, 1)
+
 # Rules that raw order lines (the first three) and dispatch rows must keep.
 QUALITY_RULES = ("not dispatched", "unknown pizza", "unknown topping", "no order", "unknown runner",
                  "unreadable measure", "early pickup", "unregistered runner")
@@ -238,8 +242,7 @@ class Delivery:
         return self._speeds()
 
     def success_rate(self) -> DataFrame:
-        per = (self.dispatch().groupBy("runner_id")
-                   .agg(F.count(F.lit(1)).alias("assigned"), F.count_if("delivered").alias("delivered")))
+        per = rate(self.dispatch(), ["runner_id"], F.col("delivered"), total_name="assigned", hit_name="delivered")
         return per.withColumn("delivery_percentage", percent_truncated("delivered", "assigned"))
 
     # -- recipes and toppings --------------------------------------------------------------
@@ -379,6 +382,23 @@ class Delivery:
                      .select("runner_id", "pickup_time", (F.col("pickup_time") + seconds).alias("_back")))
         return peak_load(trips, "runner_id", "pickup_time", "_back").withColumnRenamed("intervals", "deliveries")
 
+    def time_forecast(self, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+        """Expected and actual minutes from order to delivery of every order since ``cutoff``.
+
+        The forecast is the straight line over distance that fits the deliveries before ``cutoff`` best, or their mean if an
+        order's distance is unknown. Only orders delivered by then are learned from. Without any, it is 0.
+        """
+        seconds = F.make_dt_interval(secs=(F.col("duration_min") * 60).cast("decimal(18,6)"))
+        arrived = F.when(F.col("delivered"), F.col("pickup_time") + seconds)
+        orders = (self._orders().select("order_id", "order_time").join(self.dispatch().select("order_id", "distance_km", arrived.alias("_arrived")), "order_id", "left")
+                      .withColumn("minutes", F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("_arrived")) / 60e6)
+                      .withColumn("_km", F.col("distance_km").cast("double")))
+        fit = (orders.filter((F.col("order_time") < F.lit(cutoff)) & (F.col("_arrived") < F.lit(cutoff)))
+                     .agg(F.regr_slope("minutes", "_km").alias("slope"), F.regr_intercept("minutes", "_km").alias("start"), F.avg("minutes").alias("mean")))
+        slope, start, mean = (fit.select(c).scalar() for c in ("slope", "start", "mean"))
+        forecast = F.greatest(F.coalesce(start + slope * F.col("_km"), mean, F.lit(0.0)), F.lit(0.0))
+        return orders.filter(F.col("order_time") >= F.lit(cutoff)).select("order_id", "minutes", forecast.alias("forecast"))
+
     def _bad_lists(self) -> DataFrame:
         """Different exclusion and extra texts with a token that is no known topping id."""
         texts = (self.customer_orders.select(F.explode(F.array("exclusions", "extras")).alias("text"))
@@ -422,6 +442,13 @@ class Delivery:
             "early pickup": F.col("pickup_time") < F.col("_ordered"),
             "unregistered runner": F.col("registration_date") > F.to_date("_ordered")}))
 
+    @staticmethod
+    def count_breaks(breaks: DataFrame) -> DataFrame:
+        """Rows that break each rule, 0 for rules that all rows keep."""
+        rules = breaks.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, QUALITY_RULES))).alias("rule"))
+        counts = breaks.groupBy("rule").agg(F.count(F.lit(1)).alias("bad_rows"))
+        return rules.join(counts, "rule", "left").na.fill(0, ["bad_rows"])
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "delivery_item_count": self.item_count(),
@@ -456,6 +483,9 @@ class Delivery:
             "delivery_ingredient_list_fixed": self.ingredient_list(),
             "delivery_ingredient_usage": self.ingredient_usage_by_order(),
             "delivery_ingredient_usage_fixed": self.ingredient_usage(),
+            "delivery_runner_load": self.runner_load(),
+            "delivery_time_forecast": self.time_forecast(),
+            "delivery_quality_audit": self.count_breaks(self.rule_breaks()),
         }
 
 
@@ -615,13 +645,14 @@ def runner_ratings(spark, data_dir):
     return Delivery.read(spark, data_dir).runner_ratings(read_table(spark, data_dir, "runner_ratings"))
 
 
+def time_forecast(spark, data_dir):
+    return Delivery.read(spark, data_dir).time_forecast()
+
+
 def runner_load(spark, data_dir):
     return Delivery.read(spark, data_dir).runner_load()
 
 
 def quality_audit(spark, data_dir, namespace: str = NAMESPACE):
     """Write every rule-breaking row to the quarantine table (replacing the previous one) and count them by rule."""
-    stored = store_table(Delivery.read(spark, data_dir).rule_breaks(), namespace, "quarantine")
-    rules = spark.range(1).select(F.explode(F.array(*map(F.lit, QUALITY_RULES))).alias("rule"))
-    counts = stored.groupBy("rule").agg(F.count(F.lit(1)).alias("bad_rows"))
-    return rules.join(counts, "rule", "left").na.fill(0, ["bad_rows"])
+    return Delivery.count_breaks(store_table(Delivery.read(spark, data_dir).rule_breaks(), namespace, "quarantine"))

@@ -306,3 +306,14 @@ SELECT p.runner_id, k.deliveries, p.peak, MIN(l.s) AS peak_start
 FROM p JOIN k ON k.runner_id IS NOT DISTINCT FROM p.runner_id JOIN l ON l.runner_id IS NOT DISTINCT FROM p.runner_id AND l.n = p.peak
 GROUP BY 1, 2, 3
 """
+
+TIME_FORECAST = "WITH" + _DISPATCH + """
+, o AS (SELECT order_id, MIN(order_time) AS t FROM customer_orders GROUP BY 1),
+a AS (SELECT order_id, t, CAST(distance_km AS DOUBLE) AS km,
+             CASE WHEN delivered THEN pickup_time + to_microseconds(CAST(duration_min * 60000000 AS BIGINT)) END AS back
+      FROM o LEFT JOIN dispatch USING (order_id)),
+m AS (SELECT *, date_diff('microsecond', t, back) / 60e6::DOUBLE AS minutes FROM a),
+f AS (SELECT regr_slope(minutes, km) AS s, regr_intercept(minutes, km) AS i, AVG(minutes) AS mean FROM m
+      WHERE t < TIMESTAMP '2022-10-01' AND back < TIMESTAMP '2022-10-01')
+SELECT order_id, minutes, greatest(coalesce(i + s * km, mean, 0), 0)::DOUBLE AS forecast FROM m, f WHERE t >= TIMESTAMP '2022-10-01'
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlytics.operators.metrics import score_points
 from bizlytics.operators.ranking import most_frequent, nearest_events, split_by_anchor, top_k
 from bizlytics.operators.sequences import frequent_sequences
 from bizlytics.sources.catalog import store_tables, table_counts
@@ -110,9 +111,7 @@ class Loyalty:
                          F.col("amount_before").cast("bigint").alias("amount_spent")))
 
     def points(self, doubled_product: int = 1, rate: int = 10) -> DataFrame:
-        mult = F.when(F.col("product_id") == doubled_product, 2 * rate).otherwise(rate)
-        return (self.priced().groupBy("customer_id")
-                    .agg(F.sum(F.col("price") * mult).cast("bigint").alias("total_points")))
+        return score_points(self.priced(), ["customer_id"], "price", [(F.col("product_id") == doubled_product, 2 * rate)], rate, "total_points")
 
     def member_points(self, doubled_product: int = 3, rate: int = 10) -> DataFrame:
         """Points before and after joining, with the doubled product and no end date as given."""
@@ -166,6 +165,33 @@ class Loyalty:
         found = frequent_sequences(named, "customer_id", "product_name", "order_date", min_support)
         return found.select(F.col("items").alias("dishes"), F.col("followers").alias("customers"), "support")
 
+    def recommendations(self, places: int = 5) -> DataFrame:
+        """For each customer, the ``places`` dishes they never bought that go best with those they did.
+
+        A dish counts for each bought one by the share of that one's buyers who also bought it, so common dishes lead unless
+        tastes differ. Dishes with equal sums follow by number of buyers, then by name.
+        """
+        named = self.priced().filter(F.col("product_name").isNotNull())
+        bought = named.select("customer_id", F.col("product_name").alias("bought")).distinct()
+        # Customers with the same dishes are counted first; a basket is never larger than the menu.
+        baskets = (bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("bought")).alias("_dishes"))
+                         .groupBy("_dishes").agg(F.count(F.lit(1)).alias("_n")))
+        both = (baskets.select("_n", "_dishes", F.explode("_dishes").alias("bought")).select("_n", "bought", F.explode("_dishes").alias("dish"))
+                       .groupBy("bought", "dish").agg(F.sum("_n").alias("_n")))
+        buyers = both.filter("bought = dish").select("bought", F.col("_n").alias("_buyers"))
+        menu = self.menu.filter(F.col("product_name").isNotNull()).agg(F.collect_set("product_name")).scalar()
+        shares = (buyers.select("bought", "_buyers", F.explode(menu).alias("dish")).join(both, ["bought", "dish"], "left")
+                        .join(buyers.select(F.col("bought").alias("dish"), F.col("_buyers").alias("_own")), "dish", "left")
+                        .groupBy("bought").agg(F.collect_list(F.struct(
+                            "dish", (F.coalesce("_n", F.lit(0)) / F.col("_buyers")).alias("share"), F.coalesce("_own", F.lit(0)).alias("own"))).alias("_shares")))
+        scores = (bought.join(shares, "bought").select("customer_id", "bought", F.inline("_shares"))
+                        .groupBy("customer_id", "dish").agg(F.sum("share").alias("_score"), F.max("own").alias("_own"), F.max(F.col("bought") == F.col("dish")).alias("_known"))
+                        .filter(~F.col("_known")))
+        # Sums of the same shares in another order differ in their last digits.
+        best = Window.partitionBy("customer_id").orderBy(F.round("_score", 9).desc(), F.desc("_own"), "dish")
+        return (scores.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= places)
+                      .select("customer_id", "place", F.col("dish").alias("product_name")))
+
     def answers(self) -> dict[str, DataFrame]:
         return {
             "loyalty_total_spend": self.total_spend(),
@@ -182,6 +208,8 @@ class Loyalty:
             "loyalty_points": self.points(),
             "loyalty_member_points": self.member_points(),
             "loyalty_member_points_fixed": self.member_points_fixed(),
+            "loyalty_dish_pairs": self.dish_pairs(),
+            "loyalty_recommendations": self.recommendations(),
         }
 
 
@@ -258,3 +286,7 @@ def dish_pairs(spark, data_dir):
 
 def dish_sequences(spark, data_dir):
     return Loyalty.read(spark, data_dir).dish_sequences()
+
+
+def recommendations(spark, data_dir):
+    return Loyalty.read(spark, data_dir).recommendations()

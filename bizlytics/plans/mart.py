@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlytics.functions.dates import day_of_year_week, iso_week, month_start, parse_dmy, weekday_sunday0
+from bizlytics.functions.dates import add_calendar, day_of_year_week, iso_week, month_start, parse_dmy, weekday_sunday0
 from bizlytics.functions.numbers import int_div, percent_rounded, ratio_rounded, safe_ratio
 from bizlytics.functions.text import map_codes
 from bizlytics.operators.calendar import missing_values
@@ -91,7 +91,7 @@ class Mart:
 
     # -- roll-ups --------------------------------------------------------------------------
     def yearly_transactions(self) -> DataFrame:
-        return (self.dated().groupBy(F.year("_d").alias("year"))
+        return (add_calendar(self.dated(), "_d", ["year"]).groupBy("year")
                     .agg(F.sum("transactions").cast("bigint").alias("transactions")))
 
     def transactions_by_month_number_region(self) -> DataFrame:
@@ -99,7 +99,7 @@ class Mart:
                     .agg(F.sum("transactions").cast("bigint").alias("transactions")))
 
     def sales_by_region_month(self) -> DataFrame:
-        return (self.dated().groupBy("region", month_start("_d").alias("month_start"))
+        return (add_calendar(self.dated(), "_d", ["month_start"]).groupBy("region", "month_start")
                     .agg(F.sum("sales").cast("bigint").alias("sales")))
 
     def transactions_by_month_number_platform(self) -> DataFrame:
@@ -235,6 +235,9 @@ class Mart:
             "mart_demographic_share": self.demographic_share(),
             "mart_retail_contributors": self.retail_contributors(),
             "mart_avg_transaction": self.avg_transaction(),
+            "mart_yearly_growth": self.yearly_growth(),
+            "mart_sales_forecast": self.sales_forecast(),
+            "mart_level_shifts": self.level_shifts(),
             "mart_before_after": self.before_after(),
             "mart_before_after_by_region": self.before_after_by(),
         }

@@ -367,6 +367,9 @@ class Subscriptions:
             "subs_downgrades_fixed": self.downgrades(),
             "subs_transition_detail": self.transition_detail(),
             "subs_paid_customers_monthly": self.paid_customers_monthly(),
+            "subs_cohort_retention": self.cohort_retention(),
+            "subs_survival": self.survival(),
+            "subs_churn_forecast": self.churn_forecast(),
         }
 
 

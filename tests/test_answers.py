@@ -72,6 +72,7 @@ ANSWERS = [
     ("delivery_order_revenue", delivery.order_revenue, D.ORDER_REVENUE),
     ("delivery_runner_ratings", delivery.runner_ratings, D.RUNNER_RATINGS),
     ("delivery_quality_audit", delivery.quality_audit, D.QUALITY_AUDIT),
+    ("delivery_time_forecast", delivery.time_forecast, D.TIME_FORECAST),
     ("delivery_runner_load", delivery.runner_load, D.RUNNER_LOAD),
     ("subs_load", subscriptions.load, S.LOAD),
     ("subs_customer_count", subscriptions.customer_count, S.CUSTOMER_COUNT),

@@ -136,6 +136,38 @@ def test_yearly_growth_needs_the_year_before(spark):
                    (2020, "Europe"): (25, 50, -50.0), (2021, None): (9, 25, -64.0), (2021, "Asia"): (9, None, None)}
 
 
+def test_unreadable_dates_have_no_year_before(spark):
+    """The date is unreadable on purpose."""
+    (row,) = Mart(_table(spark, "weekly_sales", [("soon", "Asia", "Retail", "C1", "New", 1, 7)])).yearly_growth().where(
+        "region is not null and platform is not null and demographic is not null").collect()
+    assert (row["calendar_year"], row["sales"], row["previous_sales"], row["growth"]) == (None, 7, None, None)
+
+
+def test_customers_on_two_nodes_or_none(spark):
+    nodes = [(1, 1, 1, D(2020, 1, 1), D(2020, 1, 10)), (1, 1, 2, D(2020, 1, 8), D(2020, 1, 12)), (1, 1, 1, D(2020, 1, 5), D(2020, 1, 9)),
+             (1, 2, 1, D(2020, 1, 11), D(2020, 1, 12)), (1, 1, 1, D(2020, 1, 20), D(9999, 12, 31)), (1, 1, 5, D(2020, 1, 15), D(2020, 1, 14)),
+             (2, 1, 1, D(2020, 1, 1), D(2020, 1, 5)), (2, 1, 2, D(2020, 1, 6), D(2020, 1, 7))]
+    got = {tuple(r) for r in Bank(_table(spark, "customer_nodes", nodes), None).node_overlaps().collect()}
+    # The second node of 8 January changes to another on the 11th, which leaves two at a time.
+    assert got == {(1, D(2020, 1, 8), D(2020, 1, 12), 2), (1, D(2020, 1, 13), D(2020, 1, 19), 0)}
+
+
+def test_runner_load_ends_before_the_next_start(spark):
+    trips = [(1, 7, "2021-01-01 23:50:00", "1", "20", None), (2, 7, "2021-01-02 00:10:00", "1", "5", None), (3, 7, "2021-01-02 00:05:00", "1", "60", None),
+             (4, 8, "2021-01-02 00:12:00", "1", "1", ""), (5, 8, "2021-01-02 00:12:00", "1", "0", ""), (6, 9, None, "1", "9", None),
+             (7, 9, "2021-01-02 00:12:00", "1", "5", "Customer Cancellation")]
+    got = {r["runner_id"]: tuple(r)[1:] for r in _delivery(spark, dispatch=trips).runner_load().collect()}
+    assert got == {7: (3, 2, dt.datetime(2021, 1, 2, 0, 5)), 8: (1, 1, dt.datetime(2021, 1, 2, 0, 12)), None: (4, 3, dt.datetime(2021, 1, 2, 0, 12))}
+
+
+def test_survival_leaves_running_subscriptions_out_of_the_share(spark):
+    rows = [(1, 0, D(2020, 1, 1)), (1, 1, D(2020, 1, 8)), (1, 4, D(2020, 2, 7)),   # ends after 30 days
+            (2, 4, D(2020, 1, 1)), (2, 1, D(2020, 1, 8)), (2, 3, D(2020, 2, 1)),   # still runs after 63 days
+            (3, 1, D(2020, 3, 1)), (4, 1, D(2020, 1, 11)), (4, 4, D(2020, 3, 11)), (4, 1, D(2020, 3, 11)), (5, 0, D(2020, 1, 1))]
+    got = sorted(tuple(r) for r in Subscriptions(_table(spark, "subscriptions", rows)).survival().collect())
+    assert got == [(1, 30, 3, pytest.approx(2 / 3)), (1, 60, 2, pytest.approx(1 / 3))]
+
+
 def test_dish_pairs_count_visits_not_purchases(spark):
     menu = [(1, "curry", 10), (2, "ramen", 12), (3, "curry", 11)]
     bought = [("A", D(2021, 1, 1), p) for p in (1, 1, 2, 3, None, 99)] + [("A", D(2021, 1, 2), 1), ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 3), 99)]
