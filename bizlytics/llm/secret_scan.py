@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -54,9 +55,18 @@ def added_bytes(candidate: str, around: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+#: Longest random string that is made and compressed for comparison.
+MEASURED_LENGTH = 2048
+
+
 @lru_cache(maxsize=10_000)
 def random_bytes(length: int, letters: int) -> float:
-    """Compressed bytes of a random string from an alphabet of so many letters, at most its length."""
+    """Compressed bytes of a random string from an alphabet of so many letters, at most its length.
+
+    They grow in proportion to the length, so those of very long strings follow from a shorter one's.
+    """
+    if length > MEASURED_LENGTH:
+        return random_bytes(MEASURED_LENGTH, letters) * length / MEASURED_LENGTH
     rng = random.Random(length)
     sizes = [added_bytes("".join(chr(48 + rng.randrange(letters)) for _ in range(length)), " ") for _ in range(5)]
     return min(length, sum(sizes) / len(sizes))
@@ -90,10 +100,22 @@ def context_of(text: str, start: int, end: int, around: int) -> str:
     return before[-around:] + after[:around]
 
 
+def _united(spans: list[tuple[str, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the spans, overlapping ones united, in order."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda x: x[1:]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def find_secrets(text: str | None, reach: int = 64, around: int = 1_000, min_novelty: float = 0.9) -> list[tuple[str, int, int]]:
     """All ``(kind, start, end)`` of a text in code points, by start, then kind.
 
-    ``reach`` is how far behind a sensitive word a candidate may start (on the same line),
+    ``reach`` is how far behind a sensitive word a candidate may start (on the same line, before the next such word),
     ``around`` how much text on either side primes the compressor.
     """
     if not text:
@@ -105,17 +127,17 @@ def find_secrets(text: str | None, reach: int = 64, around: int = 1_000, min_nov
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     if any(w in low for w in SENSITIVE_WORDS):
-        taken, seen = sorted((s, e) for _, s, e in found), set()
-        for word in SENSITIVE.finditer(text):
-            line_end = text.find("\n", word.end())
-            stop = min(word.end() + reach, line_end if line_end >= 0 else len(text))
-            at = word.end()
-            while (m := CANDIDATE.search(text, at)) and m.start() < stop:
-                at = m.end()
-                if m.start() in seen or any(s < m.end() and m.start() < e for s, e in taken if s < m.end()):
-                    continue
-                seen.add(m.start())
-                if novelty(m[0], context_of(text, m.start(), m.end(), around)) >= min_novelty:
+        starts, ends = _united(found)
+        words = [m.span() for m in SENSITIVE.finditer(text)]
+        # A word's candidates end where the next word starts, so no part of the text is looked at twice.
+        for (_, at), (limit, _) in zip(words, [*words[1:], (len(text), 0)], strict=True):
+            line_end = text.find("\n", at, at + reach)
+            stop = at + reach if line_end < 0 else line_end
+            for m in CANDIDATE.finditer(text, at, limit):
+                if m.start() >= stop:
+                    break
+                before = bisect_left(starts, m.end()) - 1  # the last pattern's span that starts before the candidate ends
+                if (before < 0 or ends[before] <= m.start()) and novelty(m[0], context_of(text, m.start(), m.end(), around)) >= min_novelty:
                     found.append(("novel", m.start(), m.end()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
@@ -128,7 +150,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document with the secrets in its whole text.
 
     Columns: doc_id, the number of spans per pattern, a digest of the patterns' spans, and all
-    spans as ``kind:start:end``. Null and empty texts have none. Repeated rows give repeated rows.
+    spans as ``kind:start:end``. Null and empty texts have none. Repeated rows give repeated rows. The time grows in
+    proportion to a text's length, however many sensitive words or credentials it has. Strings that no
+    pattern catches are only reported from 16 characters on and right behind a sensitive word.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +182,10 @@ def mask_secrets(text: str | None, mask: str = "[secret]") -> str | None:
 
 
 def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
-    """The same rows and columns with secrets masked. ``length_col``, if given, follows the text."""
+    """The same rows and columns with secrets masked. ``length_col``, if given, follows the text.
+
+    Null and empty texts stay as they are.
+    """
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text_col).to_pylist()
