@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from bizlytics.llm.texts import id_and_text, in_fold
 
-#: The sample of each language: this many labelled documents at most, and this many characters of each.
 SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARACTERS = 500
+#: Groups of a language's texts from which its sample is chosen side by side.
+SAMPLING_GROUPS = 16
 UNKNOWN = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -28,7 +29,11 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters_only(text: str) -> str:
     """Lower-case words of letters with single spaces between."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip()
+    letters = _NO_LETTERS.sub(" ", text.lower())
+    signs = {c for c in set(letters) if not c.isalpha()} - {" "}  # number signs such as fractions count as word characters
+    if signs:
+        letters = re.sub(f"[ {re.escape(''.join(signs))}]+", " ", letters)
+    return letters.strip()
 
 
 def suffix_automaton(text: str) -> dict:
@@ -98,34 +103,43 @@ class Languages:
         return costs[0][1], 1 - costs[0][0] / costs[1][0] if len(costs) > 1 else 1.0
 
 
-def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Languages:
+def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_documents: int = SAMPLE_DOCUMENTS,
+                    sample_characters: int = SAMPLE_CHARACTERS) -> Languages:
     """Samples of every label: the different texts with the smallest hashes, whatever the corpus' order.
 
+    A sample has ``sample_documents`` texts at most, and ``sample_characters`` letters of each.
+
     Copies count once. The characters come from a place in the text that its hash decides, so that
     common headers don't fill the sample.
     """
     text = F.col(text_col).cast("string")
     labelled = docs.select(F.col(lang_col).alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash")).where("lang is not null and text rlike '\\\\p{L}'")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = labelled.select("lang", "hash").distinct().withColumn("nth", nth).where(F.col("nth") <= SAMPLE_DOCUMENTS).select("lang", "hash")
+    # First the least of each group, then the least of all, so that no task ranks all texts of a common language.
+    chosen = labelled.select("lang", "hash", F.pmod("hash", F.lit(SAMPLING_GROUPS)).alias("part")).distinct()
+    for groups in (["lang", "part"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*groups).orderBy("hash"))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= sample_documents).drop("nth")
+    chosen = chosen.select("lang", "hash")
     letters = F.trim(F.regexp_replace(F.lower("text"), "[^\\p{L}]+", " "))
-    start = F.pmod("hash", F.greatest(F.length("letters") - SAMPLE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    start = F.pmod("hash", F.greatest(F.length("letters") - sample_characters, F.lit(0)) + 1).cast("int") + 1
     pieces = (labelled.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", letters.alias("letters"))
-              .select("lang", "hash", F.substring("letters", start, F.lit(SAMPLE_CHARACTERS)).alias("piece")).groupBy("lang", "hash").agg(F.min("piece").alias("piece")))
+              .select("lang", "hash", F.substring("letters", start, F.lit(sample_characters)).alias("piece")).groupBy("lang", "hash").agg(F.min("piece").alias("piece")))
     samples: dict[str, list[str]] = {}
     for row in pieces.collect():
         samples.setdefault(row["lang"], []).append(letters_only(row["piece"]))
     return Languages({lang: " ".join(sorted(texts)) for lang, texts in samples.items()})
 
 
-def identify_languages(docs: DataFrame, folds: int = 5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def identify_languages(docs: DataFrame, folds: int = 5, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                       sample_documents: int = SAMPLE_DOCUMENTS, sample_characters: int = SAMPLE_CHARACTERS) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred and score (0 to 1).
 
     Documents whose crc32 of doc_id is divisible by ``folds`` are held out of the samples. A null text
-    or one without letters is ``und`` with score 0, and so is every text if nothing is labelled.
+    or one without letters is ``und`` with score 0, and so is every text if nothing is labelled. The samples are
+    bounded by ``sample_documents`` texts and ``sample_characters`` letters of each for a language.
     """
     held_out = in_fold(F.col(id_col), folds)
-    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(~held_out), text_col, lang_col))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs.where(~held_out), text_col, lang_col, sample_documents, sample_characters))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
