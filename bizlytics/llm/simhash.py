@@ -61,31 +61,49 @@ def to_planes(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u8")
 
 
-def near_at(planes: np.ndarray, steps: range, radius: int) -> np.ndarray:
-    """A row of packed bits per step: whether each value and the one ``step`` places on are near.
+#: Planes after which blocks are looked at for whether they can be abandoned.
+PLANES_AT_ONCE = 8
 
-    Near means that at most ``radius`` bits differ.
-    """
+
+def differences(planes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each plane and step, a row of packed bits: where each value and the one ``step`` places on differ."""
     width = planes.shape[1]
-    ahead = np.zeros((64, len(steps), width), np.uint64)
-    for row, step in enumerate(steps):
+    ahead = np.zeros((len(planes), len(steps), width), np.uint64)
+    for row, step in enumerate(steps.tolist()):
         words, bits = divmod(step, 64)
         ahead[:, row, :width - words] = planes[:, words:] >> np.uint64(bits)
         if bits:
             ahead[:, row, :width - words - 1] |= planes[:, words + 1:] << np.uint64(64 - bits)
     ahead ^= planes[:, None]
+    return ahead
+
+
+def near_at(planes: np.ndarray, count: int, steps: range, radius: int) -> np.ndarray:
+    """A row of packed bits per step: whether each of ``count`` values and the one ``step`` places on are near.
+
+    Near means that at most ``radius`` bits differ. The rows are blocks of comparisons; one is abandoned as soon as
+    all its distances exceed the radius.
+    """
+    steps, width = np.array(steps), planes.shape[1]
+    # Places past the last value have no partner and count as exceeded from the start.
+    over = np.packbits(np.arange(64 * width) >= count - steps[:, None], axis=1, bitorder="little").view("<u8")
+    near = np.zeros((len(steps), width), np.uint64)
     digits = (radius + 1).bit_length()
     # The counters start so that they overflow with one difference more than the radius.
-    counter = [np.full((len(steps), width), ALL if (2**digits - radius - 1) >> k & 1 else 0, np.uint64) for k in range(digits)]
-    over = np.zeros((len(steps), width), np.uint64)
-    for b in range(64):
-        carry = ahead[b]
-        for k in range(digits):
-            counter[k], carry = counter[k] ^ carry, counter[k] & carry
-        over |= carry
-        if b % 8 == 7 and (over == ALL).all():
-            break  # every distance of the block exceeds the radius
-    return ~over
+    counter = [np.full(over.shape, ALL if (2**digits - radius - 1) >> k & 1 else 0, np.uint64) for k in range(digits)]
+    rows = np.arange(len(steps))
+    for first in range(0, 64, PLANES_AT_ONCE):
+        open_ = ~(over == ALL).all(axis=1)
+        if not open_.all():
+            rows, over, counter = rows[open_], over[open_], [c[open_] for c in counter]
+        if not len(rows):
+            return near
+        for carry in differences(planes[first:first + PLANES_AT_ONCE], steps[rows]):
+            for k in range(digits):
+                counter[k], carry = counter[k] ^ carry, counter[k] & carry
+            over |= carry
+    near[rows] = ~over
+    return near
 
 
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -116,7 +134,7 @@ def link_within(values: np.ndarray, group: np.ndarray, radius: int) -> np.ndarra
             steps = range(1, int(size[own].max()))
             together = max(1, 4096 // planes.shape[1])
             for k in range(0, len(steps), together):
-                near = np.unpackbits(near_at(planes, steps[k:k + together], radius).view(np.uint8), axis=1, bitorder="little")
+                near = np.unpackbits(near_at(planes, len(own), steps[k:k + together], radius).view(np.uint8), axis=1, bitorder="little")
                 row, at = np.nonzero(near[:, :len(own)])
                 then = at + np.array(steps[k:k + together])[row]
                 real = then < len(own)
