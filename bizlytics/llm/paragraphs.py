@@ -3,14 +3,16 @@
 A paragraph is what lies between line breaks or sentence ends, so that a copied passage is found
 wherever it was put. Short lines and sentences in a row are joined into paragraphs. Paragraphs with equal words are one text.
 
-Others are compared if they share a key. The keys of a text are its rarest word shingles, just so many that two
-texts with a Jaccard similarity of 0.8 must have one in common, so no similar pair is missed. Texts with a
-common key are compared block by block, except for those that are known to hang together. Linked
-texts form components, and each component keeps its first paragraph.
+Others are compared if they meet in a band: a key made of a few MinHash values of their word shingles. There are so many
+bands that nearly all texts with a Jaccard similarity of 0.8 meet in one. Many different texts may still share a band,
+because they have a phrase in common. Such a large group is compared in blocks, and texts of it that don't hang together yet
+are dealt out again by further MinHash values. Linked texts form components, and each component keeps its
+first paragraph.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +32,19 @@ IS_SENTENCE_END = np.zeros(256, bool)
 IS_SENTENCE_END[list(b".!?")] = True
 
 
+def bands_for(similarity: float, recall: float, rows: int) -> int:
+    """Bands of ``rows`` MinHash values that let texts of that similarity meet with that probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
+
+
+#: MinHash values in a band, and the number of bands.
+ROWS = 2
+BANDS = bands_for(SIMILARITY, 0.997, ROWS)
+#: Further values by which a large group is dealt out, each on its own, and how often that is repeated.
+FURTHER = bands_for(SIMILARITY, 0.999, 1)
+CUTS = 2
 #: Texts with a common key are compared in blocks of about so many.
 BLOCK = 1024
-#: Shingles are counted in so many slots (a power of two) to tell common ones from rare ones.
-SLOTS = 1 << 20
 
 
 def _ordered_hash(words: Words, at: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -92,14 +103,18 @@ def _paragraphs(texts: pa.Array, min_words: int) -> dict[str, np.ndarray]:
             "content": mix(content[long]).view(np.int64), "hashes": hashes, "first": np.searchsorted(owner, long)}
 
 
-def _shingle_sets(found: dict[str, np.ndarray], level: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each paragraph, those of low level first, and where each paragraph's start."""
+def min_hashes(hashes: np.ndarray, at: np.ndarray, first: int, number: int) -> np.ndarray:
+    """MinHash values ``first`` to ``first + number`` of each list of hashes; lists start at ``at`` and aren't empty."""
+    seeds = mix(np.arange(first + 1, first + number + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.stack([np.minimum.reduceat(mix(hashes * seed), at) for seed in seeds], axis=1) if len(at) else np.zeros((0, number), np.uint64)
+
+
+def _shingle_sets(found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each paragraph, and where each paragraph's start."""
     n = len(found["row"])
     owner = np.repeat(np.arange(n), np.diff(np.append(found["first"], len(found["hashes"]))))
     hashes = found["hashes"]
     order = np.argsort(hashes)
-    if level is not None:
-        order = order[np.argsort(level[_slot(hashes[order])], kind="stable")]
     # Numbers of 16 bits sort fastest.
     order = order[np.argsort(owner[order].astype(np.uint16 if n < 2**16 else np.int64), kind="stable")]
     hashes, owner = hashes[order], owner[order]
@@ -108,43 +123,22 @@ def _shingle_sets(found: dict[str, np.ndarray], level: np.ndarray | None = None)
     return hashes[new], np.searchsorted(owner[new], np.arange(n + 1))
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-
-
-def _levels(docs: DataFrame, min_words: int) -> np.ndarray:
-    """How common the shingles of each slot are, as a power of two. It decides only which keys are chosen."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
-        for part in slices(batches, "text"):
-            counts += np.bincount(_slot(_paragraphs(part.column("text"), min_words)["hashes"]), minlength=SLOTS)
-        common = np.flatnonzero(counts > 1 + 2 * counts.mean())
-        yield pa.RecordBatch.from_pydict({"slot": common, "n": counts[common]})
-
-    found = docs.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    level = np.zeros(SLOTS, np.uint8)
-    level[found.column("slot").to_numpy()] = np.log2(found.column("n").to_numpy())
-    return level
-
-
 def _mark(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each paragraph with its place, content hash and keys."""
-    level = docs.sparkSession.sparkContext.broadcast(_levels(docs, min_words))
-
+    """Each paragraph with its place, content hash and the keys of its bands."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = _paragraphs(part.column("text"), min_words)
             if not len(found["row"]):
                 continue
-            hashes, at = _shingle_sets(found, level.value)
-            size = np.diff(at)
-            # Similar texts share at least 0.8 of either's shingles, so one of them is among the first of both.
-            n_keys = np.where(size > 0, size - np.ceil(SIMILARITY * size - 1e-6).astype(np.int64) + 1, 0)
-            key = np.arange(len(hashes)) - np.repeat(at[:-1], size) < np.repeat(n_keys, size)
+            filled = np.diff(np.append(found["first"], len(found["hashes"]))) > 0
+            values = min_hashes(found["hashes"], found["first"][filled], 0, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+            for k in range(ROWS):
+                keys = mix(keys ^ values[:, :, k])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id").take(pa.array(found["row"])),
                 **{k: found[k] for k in ("start", "end", "n_words", "content")},
-                "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(n_keys)).astype(np.int32), hashes[key].view(np.int64))})
+                "keys": pa.ListArray.from_arrays(np.append(0, np.cumsum(BANDS * filled)).astype(np.int32), keys.ravel().view(np.int64))})
 
     return docs.mapInArrow(mark, "doc_id long, start long, end long, n_words long, content long, keys array<long>")
 
@@ -233,6 +227,45 @@ def _links(grouped: DataFrame) -> DataFrame:
             .select(*names, "shingles").mapInArrow(compare, "a long, b long"))
 
 
+def _grouped(keyed: DataFrame) -> DataFrame:
+    """The rows ``key, content`` whose key others have too, with the size of their group."""
+    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(keyed.join(sizes, "key"), "keys")
+
+
+def _in_blocks(held: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Each group's texts, dealt into blocks by a hash. Texts that ``roots`` joins count as one node."""
+    block = F.pmod(F.xxhash64("content", "key"), F.ceil(F.col("size") / BLOCK))
+    rows = held.withColumn("node", F.col("content")) if roots is None else _rooted(held, roots)
+    return rows.select("key", "content", "node", block.alias("block"), F.lit(0).cast("long").alias("other"))
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("node", F.coalesce("root", "content")).drop("root")
+
+
+def _apart(held: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts ``key, content`` of large groups that don't all hang together."""
+    rooted = _rooted(held.where(F.col("size") > BLOCK), roots)
+    apart = rooted.groupBy("key").agg((F.min("node") != F.max("node")).alias("apart")).where("apart").select("key")
+    return stored(rooted.join(apart, "key").select("key", "content"), "apart")
+
+
+def _deal_out(rows: DataFrame, cut: int) -> DataFrame:
+    """Rows ``key, content, shingles`` under new keys, each made of the old one and one further MinHash value."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                lists = batch.column("shingles")
+                at = lists.offsets.to_numpy().astype(np.int64)
+                values = min_hashes(mix(lists.flatten().to_numpy().view(np.uint32).astype(np.uint64)), at[:-1] - at[0], BANDS * ROWS + cut * FURTHER, FURTHER)
+                old = batch.column("key").to_numpy().view(np.uint64)[:, None]
+                keys = mix(mix(old + np.arange(1, FURTHER + 1, dtype=np.uint64)) ^ values)
+                yield pa.RecordBatch.from_pydict({"key": keys.ravel().view(np.int64), "content": np.repeat(batch.column("content").to_numpy(), FURTHER)})
+
+    return rows.select("key", "content", "shingles").mapInArrow(deal, "key long, content long")
+
+
 def _across_blocks(large: DataFrame, roots: DataFrame) -> DataFrame:
     """Texts of large groups, once for each two blocks that may still hold a new link.
 
@@ -259,22 +292,27 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
 
     Columns: doc_id, start, end (code points), n_words, component (equal for all paragraphs that are
     linked), first_doc_id (the smallest doc_id with one of them) and removed (false for that
-    document's first one). Null and empty texts give no row, nor do fewer than ``min_words`` words between longer
+    document's first one). Of paragraphs that are just similar enough, 0.3 % are expected to be missed, of more similar ones
+    fewer; equal ones are all found. Null and empty texts give no row, nor do fewer than ``min_words`` words between longer
     paragraphs or in a whole text. Rows that repeat a doc_id count as one document.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     marked = stored(_mark(texts, min_words), "paragraphs")
-    keyed = marked.groupBy("content").agg(F.first("keys").alias("keys")).select("content", F.explode("keys").alias("key"))
-    sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    held = stored(keyed.join(sizes, "key"), "keys")
+    held = _grouped(marked.groupBy("content").agg(F.first("keys").alias("keys")).select("content", F.explode("keys").alias("key")))
     shingled = stored(_shingled(texts, min_words).join(held.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]), "shingles")
-    block = F.pmod(F.xxhash64("content", "key"), F.ceil(F.col("size") / BLOCK))
-    first = held.select("key", "content", F.col("content").alias("node"), block.alias("block"), F.lit(0).cast("long").alias("other"))
-    links = stored(_links(first.join(shingled, "content")), "similar")
+    links = stored(_links(_in_blocks(held).join(shingled, "content")), "similar")
     roots = connected_components(links)
-    large = held.where(F.col("size") > BLOCK)
-    if not large.isEmpty():
-        roots = connected_components(links.union(_links(_across_blocks(large, roots).join(shingled, "content"))))
+    for cut in range(CUTS + 1):
+        apart = _apart(held, roots)
+        if apart.isEmpty():
+            break
+        if cut < CUTS:
+            held = _grouped(_deal_out(apart.join(shingled, "content"), cut))
+            found = _in_blocks(held, roots)
+        else:  # what no value tells apart is compared in full
+            found = _across_blocks(apart, roots)
+        links = links.union(stored(_links(found.join(shingled, "content")), "similar"))
+        roots = connected_components(links)
     roots = roots.withColumnRenamed("node", "content")
 
     texts_held = marked.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
