@@ -139,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns. Null and empty texts hold none."""
     for index in _passes(benchmark, item_id_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -26,6 +26,7 @@ from bizlytics.llm.tokens import checksum, encode_batch
 NUMBERING_GROUPS = 1024
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+IDS = ", ids array<int>"
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -93,8 +94,8 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return places
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """Each document's ids, cut into pieces of ``capacity``; only the first may be shorter."""
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str, text_col: str, with_ids: bool) -> DataFrame:
+    """Each document's ids, cut into pieces of ``capacity``; only the first may be shorter. ``with_ids`` keeps the ids themselves."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
@@ -106,20 +107,25 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_c
                     start = ends[k - 1] if k else 0
                     for name, value in zip(out, (doc_id, k, start, end - start, checksum(ids[4 * start:4 * end])), strict=True):
                         out[name].append(value)
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.int32() if k == "piece" else pa.int64()) for k, v in out.items()})
+            columns = {k: pa.array(v, pa.int32() if k == "piece" else pa.int64()) for k, v in out.items()}
+            if with_ids:
+                ends = np.append(0, np.cumsum(out["length"], dtype=np.int64)).astype(np.int32)
+                columns["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), "<i4"))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(cut, PIECES)
+    return id_and_text(docs, id_col, text_col).mapInArrow(cut, PIECES + IDS * with_ids)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
+    ``with_ids`` adds the piece's token ids. A sequence is made of its pieces' ids by offset.
     A null or empty text is the end id alone. Repeated rows are packed as documents of their own.
     An empty table gives no rows.
     """
     group = F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(NUMBERING_GROUPS)).cast("int")
-    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col).withColumn("part", group), "pieces")
+    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("part", group), "pieces")
     # Few rows: at most one for each length and group.
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     # Dealt by both columns, so that the pieces of a common length are numbered in several tasks.
@@ -143,11 +149,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
             nth = number - firsts[row]
             yield pa.RecordBatch.from_pydict({
                 **{c: batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")},
-                "sequence_id": sequences[row] + nth // each[row], "offset": offsets[row] + nth % each[row] * length})
+                "sequence_id": sequences[row] + nth // each[row], "offset": offsets[row] + nth % each[row] * length,
+                **({"ids": batch.column("ids")} if with_ids else {})})
 
     ordered = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
     numbered = (pieces.withColumn("nth", F.row_number().over(ordered) - 1)
                 .join(before, ["length", "part"])
                 .withColumn("number", F.col("nth") + F.col("before")))
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number").mapInArrow(
-        place, PIECES + ", sequence_id long, offset long")
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number", *["ids"] * with_ids).mapInArrow(
+        place, PIECES + ", sequence_id long, offset long" + IDS * with_ids)

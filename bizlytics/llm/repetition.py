@@ -136,7 +136,7 @@ def rate_repetition(docs: DataFrame, limits: Limits = Limits(), id_col: str = "d
 
 
 def keep_good(docs: DataFrame, limits: Limits = Limits(), text_col: str = "text") -> DataFrame:
-    """The documents that pass, with all their columns."""
+    """The documents that pass, with all their columns. Null and empty texts don't."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
             yield part.filter(pa.array(measure(part.column(text_col), limits)["kept"]))
