@@ -38,8 +38,8 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return pack(docs, jobs.tokenizer_file())
+    """Give every piece of every document its place in a training sequence, with its token ids."""
+    return pack(docs, jobs.tokenizer_file(), with_ids=True)
 
 
 STAGES = [
