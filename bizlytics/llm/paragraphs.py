@@ -233,22 +233,25 @@ def _grouped(keyed: DataFrame) -> DataFrame:
     return stored(keyed.join(sizes, "key"), "keys")
 
 
-def _in_blocks(held: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """Each group's texts, dealt into blocks by a hash. Texts that ``roots`` joins count as one node."""
+def _in_blocks(held: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """Each group's texts, dealt into blocks by a hash. Texts that are known to hang together count as one node."""
     block = F.pmod(F.xxhash64("content", "key"), F.ceil(F.col("size") / BLOCK))
-    rows = held.withColumn("node", F.col("content")) if roots is None else _rooted(held, roots)
-    return rows.select("key", "content", "node", block.alias("block"), F.lit(0).cast("long").alias("other"))
+    return _rooted(held, known).select("key", "content", "node", block.alias("block"), F.lit(0).cast("long").alias("other"))
 
 
-def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("node", F.coalesce("root", "content")).drop("root")
+def _rooted(rows: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The rows with ``node``, what stands for the text: its root, and in turn that one's root, as far as ``known``."""
+    rows = rows.withColumn("node", F.col("content"))
+    for roots in known:
+        rows = rows.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node")).drop("root")
+    return rows
 
 
-def _apart(held: DataFrame, roots: DataFrame) -> DataFrame:
-    """The texts ``key, content`` of large groups that don't all hang together."""
-    rooted = _rooted(held.where(F.col("size") > BLOCK), roots)
+def _apart(held: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """The texts ``key, content, node`` of large groups that don't all hang together."""
+    rooted = _rooted(held.where(F.col("size") > BLOCK), known)
     apart = rooted.groupBy("key").agg((F.min("node") != F.max("node")).alias("apart")).where("apart").select("key")
-    return stored(rooted.join(apart, "key").select("key", "content"), "apart")
+    return stored(rooted.join(apart, "key").select("key", "content", "node"), "apart")
 
 
 def _deal_out(rows: DataFrame, cut: int) -> DataFrame:
@@ -266,12 +269,11 @@ def _deal_out(rows: DataFrame, cut: int) -> DataFrame:
     return rows.select("key", "content", "shingles").mapInArrow(deal, "key long, content long")
 
 
-def _across_blocks(large: DataFrame, roots: DataFrame) -> DataFrame:
+def _across_blocks(rooted: DataFrame) -> DataFrame:
     """Texts of large groups, once for each two blocks that may still hold a new link.
 
     Many texts that hang together already have blocks of their own, which needn't meet each other.
     """
-    rooted = large.join(roots.withColumnRenamed("node", "content"), "content", "left").select("key", "content", F.coalesce("root", "content").alias("node"))
     counts = rooted.groupBy("key", "node").agg(F.count(F.lit(1)).alias("n"))
     many = F.col("n") > BLOCK // 2
     apart = counts.groupBy("key").agg(F.count(F.lit(1)).alias("nodes"), F.sum(F.when(~many, F.col("n"))).alias("rest")).where("nodes > 1")
@@ -300,19 +302,25 @@ def shared_paragraphs(docs: DataFrame, min_words: int = 8, id_col: str = "doc_id
     marked = stored(_mark(texts, min_words), "paragraphs")
     held = _grouped(marked.groupBy("content").agg(F.first("keys").alias("keys")).select("content", F.explode("keys").alias("key")))
     shingled = stored(_shingled(texts, min_words).join(held.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]), "shingles")
-    links = stored(_links(_in_blocks(held).join(shingled, "content")), "similar")
-    roots = connected_components(links)
+    known = [connected_components(stored(_links(_in_blocks(held, []).join(shingled, "content")), "similar"))]
+    links = None
     for cut in range(CUTS + 1):
-        apart = _apart(held, roots)
+        apart = _apart(held, known)
         if apart.isEmpty():
             break
         if cut < CUTS:
             held = _grouped(_deal_out(apart.join(shingled, "content"), cut))
-            found = _in_blocks(held, roots)
+            found = _in_blocks(held, known)
         else:  # what no value tells apart is compared in full
-            found = _across_blocks(apart, roots)
-        links = links.union(stored(_links(found.join(shingled, "content")), "similar"))
-        roots = connected_components(links)
+            found = _across_blocks(apart)
+        new = stored(_links(found.join(shingled, "content")), "similar")
+        links = new if links is None else links.union(new)
+        known = [known[0], connected_components(links)]  # new links join roots, so this graph is small
+    roots = known[0]
+    if links is not None:
+        onward = known[1].select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = (roots.union(onward.select("root", "root")).distinct().join(onward, "root", "left")
+                 .select("node", F.coalesce("next", "root").alias("root")))
     roots = roots.withColumnRenamed("node", "content")
 
     texts_held = marked.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
