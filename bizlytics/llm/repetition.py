@@ -36,23 +36,37 @@ class Limits:
     longest_run: int = 200
 
 
-def longest_repeats(words: Words) -> np.ndarray:
-    """For each word: how many words from there on occur again elsewhere in the same text."""
-    n = len(words.hashes)
-    if not n:
-        return np.zeros(0, np.int64)
-    # The text's row is part of the key, so that runs never match across texts.
-    key = words.hashes ^ mix(words.owner.astype(np.uint64) + np.uint64(1))
+#: Words that are compared at once.
+COMPARED = 1 << 20
+
+
+def _common(key: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many words from a[i] and b[i] on are equal; the first ones are. Compares ever longer blocks."""
+    common, left, size = np.ones(len(a), np.int64), np.arange(len(a)), 1
+    while len(left):
+        going = []
+        step = np.arange(size)
+        for part in np.array_split(left, len(left) * size // COMPARED + 1):
+            if len(part):
+                x, y = ((side[part] + common[part])[:, None] + step for side in (a, b))
+                inside = np.maximum(x, y) < len(key)
+                same = inside & (key[np.where(inside, x, 0)] == key[np.where(inside, y, 0)])
+                whole = same.all(axis=1)
+                common[part] += np.where(whole, size, same.argmin(axis=1))
+                going.append(part[whole])
+        left, size = np.concatenate(going), 2 * size
+    return common
+
+
+def suffix_array(key: np.ndarray, text_end: np.ndarray) -> np.ndarray:
+    """All positions, ordered by the words from there to the end of the text."""
+    n = len(key)
     order = np.argsort(key)
-    key = key[order]
     new = np.ones(n, bool)
-    new[1:] = key[1:] != key[:-1]
+    new[1:] = key[order[1:]] != key[order[:-1]]
     rank = np.full(n + 1, -1, np.int64)  # a group's rank is where it starts in the order; -1: past the end
     rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
-    text_end = np.repeat(words.first[1:], np.diff(words.first))
-    levels, step = [rank.copy()], 1
-    open_ = ~(new & np.append(new[1:], True))
-    slots = np.flatnonzero(open_)
+    slots, step = np.flatnonzero(~(new & np.append(new[1:], True))), 1
     while len(slots):  # double the compared length; only groups of several positions go on
         at = order[slots]
         then = at + step
@@ -64,18 +78,36 @@ def longest_repeats(words: Words) -> np.ndarray:
         new[1:] = (group[1:] != group[:-1]) | (second[1:] != second[:-1])
         rank[at] = slots[np.flatnonzero(new)[np.cumsum(new) - 1]]
         slots = slots[~(new & np.append(new[1:], True))]
-        levels.append(rank.copy())
         step *= 2
-    # Common prefix of neighbours in the order, from the longest compared length down.
-    pair = np.flatnonzero(levels[0][order[1:]] == levels[0][order[:-1]])
-    a, b = order[pair], order[pair + 1]
-    common = np.zeros(len(pair), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        same = levels[k][np.minimum(a + common, n)] == levels[k][np.minimum(b + common, n)]
-        common += np.where(same & (a + common < n) & (b + common < n), 1 << k, 0)
-    longest = np.zeros(n, np.int64)
-    np.maximum.at(longest, a, common)
-    np.maximum.at(longest, b, common)
+    return order
+
+
+def longest_repeats(words: Words) -> np.ndarray:
+    """For each word: how many words from there on occur again elsewhere in the same text.
+
+    Memory grows with the number of words only, however much a text repeats itself.
+    """
+    n = len(words.hashes)
+    if not n:
+        return np.zeros(0, np.int64)
+    # The text's row is part of the key, so that runs never match across texts.
+    key = words.hashes ^ mix(words.owner.astype(np.uint64) + np.uint64(1))
+    order = suffix_array(key, np.repeat(words.first[1:], np.diff(words.first)))
+    before = np.full(n, -1, np.int64)
+    before[order[1:]] = order[:-1]
+    shares = (before >= 0) & (key[before] == key)
+    # If the words in front are equal too, the prefix is the one found there less a word. Only the others are compared.
+    follows = shares & (before > 0)
+    follows[0] = False
+    follows[1:] &= key[before[1:] - 1] == key[:-1]
+    common = np.zeros(n, np.int64)
+    compared = np.flatnonzero(shares & ~follows)
+    common[compared] = _common(key, compared, before[compared])
+    here = np.arange(n)
+    source = np.maximum.accumulate(np.where(follows, 0, here))
+    common = common[source] - (here - source)
+    longest = common.copy()
+    longest[order[:-1]] = np.maximum(common[order[:-1]], common[order[1:]])
     return longest
 
 
