@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from math import log2
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ SAMPLE_DOCUMENTS = 100
 SAMPLE_CHARACTERS = 500
 #: Groups of a language's texts from which its sample is chosen side by side.
 SAMPLING_GROUPS = 16
+#: Letters that a language reads before the languages are compared again.
+STRETCH = 256
 UNKNOWN = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -69,38 +72,57 @@ def suffix_automaton(text: str) -> dict:
     return states[0]
 
 
-def count_phrases(text: str, start: dict) -> int:
-    """How many longest known phrases the text falls into; an unknown character is one of its own."""
+def count_phrases(text: str, start: dict, state: dict | None = None) -> tuple[int, dict]:
+    """How many longest known phrases begin in the text; an unknown character is one of its own.
+
+    ``state`` is where the text before left off. The new one is returned too.
+    """
     nowhere: dict = {}
-    phrases, state = 0, nowhere
+    phrases, state = 0, nowhere if state is None else state
     for c in text:
         then = state.get(c)
         if then is None:
             phrases += 1
             then = start.get(c, nowhere)
         state = then
-    return phrases
+    return phrases, state
 
 
 class Languages:
-    """An automaton for each language, built from samples when a task first needs it."""
+    """An automaton for each language, built from its sample when a text first needs it."""
 
     def __init__(self, samples: dict[str, str]) -> None:
         self.samples = samples
-        self.automata: list[tuple[str, float, dict]] = []
+        self.traits = [(lang, log2(len(s) + 2), frozenset(s)) for lang, s in sorted(samples.items())]
+        self.automata: dict[str, dict] = {}
 
     def __getstate__(self) -> dict:
-        return {"samples": self.samples, "automata": []}
+        return {"samples": self.samples, "traits": self.traits, "automata": {}}
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language, and by what part of the runner-up's phrases it needed fewer."""
+        """The language, and by what part of the runner-up's phrases it needed fewer.
+
+        Costs only grow along the text, so the cheapest language so far always goes on. The first two to reach the
+        end are the best two, and the others can stop where they are. Letters that a language doesn't know are
+        a phrase each, so languages of other scripts don't even start.
+        """
         letters = letters_only(text or "")
         if not letters or not self.samples:
             return UNKNOWN, 0.0
-        if not self.automata:
-            self.automata = [(lang, log2(len(s) + 2), suffix_automaton(s)) for lang, s in sorted(self.samples.items())]
-        costs = sorted((count_phrases(letters, start) * weight, lang) for lang, weight, start in self.automata)
-        return costs[0][1], 1 - costs[0][0] / costs[1][0] if len(costs) > 1 else 1.0
+        counts = {c: letters.count(c) for c in set(letters)}
+        running = [(sum(counts[c] for c in counts.keys() - known) * weight, lang, weight, 0, 0, None) for lang, weight, known in self.traits]
+        heapify(running)
+        best: list[tuple[float, str]] = []
+        while running and len(best) < 2:
+            cost, lang, weight, at, phrases, state = heappop(running)
+            if at >= len(letters):
+                best.append((cost, lang))
+                continue
+            if lang not in self.automata:
+                self.automata[lang] = suffix_automaton(self.samples[lang])
+            more, state = count_phrases(letters[at:at + STRETCH], self.automata[lang], state)
+            heappush(running, (max(cost, (phrases + more) * weight), lang, weight, at + STRETCH, phrases + more, state))
+        return best[0][1], 1 - best[0][0] / best[1][0] if len(best) > 1 else 1.0
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_documents: int = SAMPLE_DOCUMENTS,
