@@ -7,19 +7,21 @@ next shorter context, from which the bytes already ruled out are excluded.
 
 The trie is as large as the corpus makes it, so no task holds all of it. Documents are
 dealt into blocks of bounded size. Each block asks for the contexts and words that occur in it, once
-each. The parts of the trie, dealt by the last two bytes of context, add up the counts of all blocks and
-answer with code lengths. Then each block adds up the code lengths of its documents. Word counts for the
+each. The parts of the trie, dealt by the last two bytes of context (three where these two are common), add up the
+counts of all blocks and answer with code lengths. There are more parts for a larger corpus. Then each block adds up the code lengths of its documents. Word counts for the
 unigram baseline take the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,9 @@ from bizlytics.llm.texts import LOWER, id_and_text, in_fold, mix, slices, split_
 ORDER = 5
 #: Text bytes per block; a longer document is a block's largest part.
 BLOCK_BYTES = 32_000_000
-#: Parts of the trie and of the word counts.
+#: Parts of the trie and of the word counts: at least so many, and one for so many text bytes.
 PARTS = 256
+PART_BYTES = 128_000_000
 
 #: What each symbol that followed a context gives to the escape, as a part of one count.
 ESCAPE = 0.5
@@ -77,18 +80,39 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[at], np.add.reduceat(counts, at)
 
 
-class Trie:
-    """Counts of a part of all contexts of two or more bytes; shorter contexts come from ``short``.
+@dataclass(frozen=True)
+class Frequent:
+    """Counts of the whole corpus that every part of the trie needs; their number is bounded by that of the symbols.
 
-    ``short[a, b]`` is how often symbol b followed symbol a in the whole corpus.
+    ``short[a, b]`` is how often symbol b followed symbol a. Contexts of two symbols in ``is_common`` are so frequent that several
+    parts share them. ``pairs`` are these contexts with each symbol that followed, and ``counts`` say how often.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, short: np.ndarray) -> None:
+    short: np.ndarray
+    is_common: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    def parts_of(self, codes: np.ndarray, parts: int) -> np.ndarray:
+        """The part that holds each code's context."""
+        pair = codes >> BITS * (ORDER - 1)
+        deal = np.where(self.is_common[pair], codes >> BITS * (ORDER - 2) | 1 << 3 * BITS, pair)
+        return (mix(deal.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+class Trie:
+    """Counts of a part of all contexts of two or more bytes; what other parts have a share in comes from ``frequent``."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, frequent: Frequent) -> None:
         codes, counts = codes[counts > 0], counts[counts > 0]
+        short = frequent.short
         self.after: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         symbol = codes & (1 << BITS) - 1
         for order in range(ORDER, 1, -1):
             self.after[order] = summed(codes >> BITS * (ORDER + 1 - order) << BITS | symbol, counts)
+        pairs, n = self.after[2]
+        own = ~frequent.is_common[pairs >> BITS]
+        self.after[2] = summed(np.append(pairs[own], frequent.pairs), np.append(n[own], frequent.counts))
         pair, symbol = np.nonzero(short)
         self.after[1] = (pair << BITS | symbol).astype(np.int64), short[pair, symbol]
         total = short.sum(axis=0)
@@ -180,25 +204,43 @@ def _arrays(values: list[np.ndarray | None], kind: pa.DataType) -> pa.Array:
     return pa.array(values, pa.list_(kind))
 
 
-def _pair_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """How often each symbol followed each in training texts (a table of fixed size), and all texts' bytes."""
+def _count_triples(docs: DataFrame) -> DataFrame:
+    """How often each symbol followed each two in training texts, by task; the triple -1 has all texts' bytes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, size = np.zeros(SYMBOLS << BITS, np.int64), 0
+        counts, size = np.zeros(SYMBOLS**3, np.int64), 0
         for part in slices(batches, "text"):
             size += len(text_bytes(part.column("text"))[0])
             codes, _ = contexts(part.filter(pc.invert(part.column("held_out"))).column("text"))
-            pairs = (codes >> BITS * ORDER << BITS) | codes & (1 << BITS) - 1
-            short += np.bincount(pairs, minlength=len(short))
-        pairs = np.flatnonzero(short)
-        yield pa.RecordBatch.from_pydict({"pair": np.append(pairs, -1), "n": np.append(short[pairs], size)})
-
-    short, size = np.zeros(SYMBOLS << BITS, np.int64), 0
-    for row in docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
-        if row["pair"] < 0:
-            size = row["n"]
-        else:
-            short[row["pair"]] = row["n"]
-    return short.reshape(SYMBOLS, 1 << BITS), size
+            last, before, symbol = (codes >> BITS * k & (1 << BITS) - 1 for k in (ORDER, ORDER - 1, 0))
+            np.add.at(counts, (last * SYMBOLS + before) * SYMBOLS + symbol, 1)
+        found = np.flatnonzero(counts)
+        last, before, symbol = found // SYMBOLS**2, found // SYMBOLS % SYMBOLS, found % SYMBOLS
+        yield pa.RecordBatch.from_pydict({"triple": np.append((last << BITS | before) << BITS | symbol, -1), "n": np.append(counts[found], size)})
+
+    return docs.mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+
+
+def _frequent(docs: DataFrame) -> tuple[Frequent, int, int]:
+    """What every part needs, the number of parts, and all texts' bytes."""
+    def fetched(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        table = df.toArrow()
+        return tuple(table.column(k).to_numpy().astype(np.int64) for k in range(2))
+
+    triples = stored(_count_triples(docs), "triples")
+    last, symbol = F.shiftright("triple", 2 * BITS), F.col("triple").bitwiseAND(F.lit((1 << BITS) - 1))
+    follows, n = fetched(triples.groupBy(F.shiftleft(last, BITS).bitwiseOR(symbol)).agg(F.sum("n")))
+    size = int(n[follows < 0].sum())  # the triple -1 stays -1
+    parts = max(PARTS, -(-size // PART_BYTES))
+    follows, n = follows[follows >= 0], n[follows >= 0]
+    short = np.zeros((SYMBOLS, 1 << BITS), np.int64)
+    short[follows >> BITS, follows & (1 << BITS) - 1] = n
+    triples = triples.where("triple >= 0")
+    pair = F.shiftright("triple", BITS).alias("pair")
+    common = triples.groupBy(pair).agg(F.sum("n").alias("total")).where(F.col("total") > int(short.sum()) // parts)
+    pairs, counts = fetched(triples.select("triple", "n", pair).join(common, "pair").select("triple", "n"))
+    is_common = np.zeros(1 << 2 * BITS, bool)
+    is_common[pairs >> BITS] = True
+    return Frequent(short, is_common, pairs, counts), parts, size
 
 
 def _in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
@@ -223,7 +265,7 @@ def _unbundle(texts: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
 
 
-def _ask(bundled: DataFrame, blocks: int) -> DataFrame:
+def _ask(bundled: DataFrame, blocks: int, frequent: Broadcast[Frequent], parts: int) -> DataFrame:
     """What each block has seen, with counts from its training texts, and what it asks for."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int], list] = {}
@@ -240,8 +282,7 @@ def _ask(bundled: DataFrame, blocks: int) -> DataFrame:
                         seen[block, kind] = [_merged(seen[block, kind])]
         for (block, kind), found in seen.items():
             keys, counts = _merged(found)
-            deal = keys >> BITS * (ORDER - 1) if kind == GRAM else keys
-            part = (mix(deal.view(np.uint64)) % np.uint64(PARTS)).astype(np.int64)
+            part = frequent.value.parts_of(keys, parts) if kind == GRAM else (mix(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             numbers, at = np.unique(part[order], return_index=True)
             keys, counts = np.split(keys[order], at[1:]), np.split(counts[order].astype(np.int32), at[1:])
@@ -258,10 +299,8 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return summed(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]))
 
 
-def _answer(asked: DataFrame, short: np.ndarray) -> DataFrame:
+def _answer(asked: DataFrame, frequent: Broadcast[Frequent]) -> DataFrame:
     """Code lengths and word counts for each block. Rows without keys tell how many words a part knows."""
-    shared = asked.sparkSession.sparkContext.broadcast(short)
-
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, seen, table = None, [], None
         for batch in batches:
@@ -279,7 +318,7 @@ def _answer(asked: DataFrame, short: np.ndarray) -> DataFrame:
                 if table is None:
                     known, n = _merged(seen)
                     if kind.as_py() == GRAM:
-                        table = Trie(known, n, shared.value)
+                        table = Trie(known, n, frequent.value)
                     else:
                         table = known, n
                         out.append((0, WORD, None, None, np.array([(n > 0).sum(), n.sum()]), None))
@@ -340,10 +379,11 @@ def score_texts(docs: DataFrame, folds: int = 10, id_col: str = "doc_id", text_c
     a text end alone. Rows with a null id are trained on. Without training texts all bytes are equally likely.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("held_out", in_fold(F.col("doc_id"), folds))
-    short, size = _pair_counts(texts)
+    frequent, parts, size = _frequent(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     blocks = max(1, -(-size // BLOCK_BYTES))
     bundled = _in_blocks(texts, blocks)
-    scored = stored(_add_up(_answer(_ask(bundled, blocks), short), bundled, blocks), "scores")
+    scored = stored(_add_up(_answer(_ask(bundled, blocks, shared, parts), shared), bundled, blocks), "scores")
     known = scored.where("doc_id is null and words is not null").agg(F.sum("words").alias("v"), F.sum("train_tokens").alias("n")).first()
     v, n = known["v"] or 0, known["n"] or 0
     return scored.where("words is null").select(
