@@ -24,6 +24,7 @@ from bizlytics.operators.intervals import peak_load
 from bizlytics.operators.lists import (decode_list, explode_list, group_item_quantities, join_specs, recipe_items,
                                        render_quantities, spec_bill)
 from bizlytics.operators.metrics import rate
+from bizlytics.operators.parts import parts_for
 from bizlytics.operators.ranking import keep_global_max, top_k
 from bizlytics.sources.catalog import store_table, store_tables, table_counts
 from bizlytics.sources.tables import read_table, read_tables
@@ -47,6 +48,7 @@ class Delivery:
         self.customer_orders = customer_orders
         self._dispatch = None
         self._lines = None
+        self._parts = None
         self.runner_orders = runner_orders
         self.runners = runners
         self.pizza_recipes = pizza_recipes
@@ -90,6 +92,15 @@ class Delivery:
     def delivered_orders(self) -> DataFrame:
         return self.dispatch().filter("delivered").select("order_id")
 
+    def _by_order(self, df: DataFrame) -> DataFrame:
+        """Rows dealt out by order, so that what each line is worked out into is added up where it is made."""
+        if self._parts is None:
+            self._parts = parts_for(self.customer_orders)
+        return df.repartition(self._parts, "order_id")
+
+    def _delivered_lines(self) -> DataFrame:
+        return self._by_order(self.lines()).join(self._by_order(self.delivered_orders()), "order_id", "left_semi")
+
     def toppings(self) -> DataFrame:
         return self.pizza_toppings.select(F.col("topping_id").alias("item_id"), "topping_name")
 
@@ -295,21 +306,21 @@ class Delivery:
     # -- ingredients -----------------------------------------------------------------------
     def _group_ingredients(self, lines: DataFrame) -> DataFrame:
         """Per (order, customer, pizza) group: topping names and quantities, where a topping
-        excluded on any line of the group is removed from all of its lines."""
+        excluded on any line of the group is removed from all of its lines. A name that several
+        toppings share has a row for each."""
         recipes = self.pizza_recipes.select("pizza_id", id_list("toppings").alias("_recipe"))
         base = F.coalesce("_recipe", F.array().cast("array<bigint>"))
         bill = group_item_quantities(lines.join(recipes, "pizza_id", "left"), GROUP, base, F.col("exclusions"), F.col("extras"))
-        return (bill.join(self.toppings(), "item_id")
-                    .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
+        return bill.join(self.toppings(), "item_id").select(*GROUP, "topping_name", "qty")
 
     def ingredient_list_by_group(self) -> DataFrame:
-        g = self._group_ingredients(self.lines())
+        g = (self._group_ingredients(self._by_order(self.lines()))
+                 .groupBy(*GROUP, "topping_name").agg(F.sum("qty").alias("qty")))
         return (render_quantities(g, GROUP, "topping_name", "qty", sep=",", style="always", out="ingredients")
                 .select("customer_id", "order_id", "pizza_id", "ingredients"))
 
     def ingredient_usage_by_order(self) -> DataFrame:
-        lines = self.lines().join(self.delivered_orders(), "order_id", "left_semi")
-        g = self._group_ingredients(lines)
+        g = self._group_ingredients(self._delivered_lines())
         return (g.groupBy("order_id", "topping_name")
                  .agg(F.sum("qty").cast("bigint").alias("quantity")))
 

@@ -76,3 +76,19 @@ def test_per_line_bills_deal_out_the_common_spec(spark):
 def test_node_stays_use_one_exchange(spark):
     b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
     assert _initial(b.stays()).count("Exchange hashpartitioning") == 1
+
+
+def _exchanges(df, key):
+    return [x for x in _initial(df).splitlines() if "Exchange hashpartitioning" in x and f"{key}#" in x]
+
+
+def _dealt_once(df, key):
+    """Rows move by ``key`` only as they are read, in parts of a fixed number of rows, not what they are worked out into."""
+    moves = _exchanges(df, key)
+    return bool(moves) and all(f"hashpartitioning({key}#" in x and "REPARTITION_BY_NUM" in x for x in moves)
+
+
+def test_ingredients_are_added_up_where_they_are_made(spark):
+    d = delivery.Delivery.read(spark, os.path.join(data_root(), "sf0.001"))
+    assert _dealt_once(d.ingredient_usage_by_order(), "order_id")
+    assert _dealt_once(d.ingredient_list_by_group(), "order_id")
