@@ -39,16 +39,20 @@ def read_stream(spark: SparkSession, table: str, source_dir: str, pattern: str,
     return reader.parquet(source_dir)
 
 
-def run_available(changes: DataFrame, checkpoint_dir: str, output_dir: str):
+def publish(rows: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Write a batch's rows as its own folder."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}"))
+
+
+def run_available(changes: DataFrame, checkpoint_dir: str, output_dir: str, handle=None):
     """Process every file available now, then stop; returns the finished query.
 
+    Each batch is published as it is, or ``handle(batch, batch_id)`` publishes what follows from it.
     Calling it again with the same checkpoint picks up only files that arrived since.
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}"))
-
-    query = (changes.writeStream.outputMode("update").foreachBatch(publish)
+    query = (changes.writeStream.outputMode("update")
+             .foreachBatch(handle or (lambda batch, batch_id: publish(batch, batch_id, output_dir)))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

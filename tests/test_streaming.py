@@ -1,5 +1,6 @@
-"""The live balance stream: files arriving over time, a stop and a restart, and the batch total."""
+"""Streams: files arriving over time, stops and restarts, and the batch totals."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -7,6 +8,8 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
+from bizlytics.sources.tables import SCHEMAS
+from bizlytics.streaming import withdrawal_alerts
 from bizlytics.streaming.live_balance import compact_balances, current_balances, run_live_balance
 from tests.conftest import data_root
 
@@ -60,3 +63,24 @@ def test_compacted_snapshot_plus_newer_batches_equals_the_full_history(spark):
     # batch folders the snapshot covers are pruned from the scan
     plan = with_snapshot._jdf.queryExecution().executedPlan().toString()
     assert upto is not None and re.search(r"PartitionFilters: \[[^\]]*batch_id", plan)
+
+
+def test_alerts_follow_late_rows_and_restarts_without_stream_state(spark, scratch):
+    # transactions made up for the test
+    root = os.path.join(scratch, "alerts")
+    source, checkpoint, out = (os.path.join(root, x) for x in ("in", "checkpoint", "out"))
+
+    def arrive(*rows):
+        df = spark.createDataFrame([(c, dt.date(2021, 1, d), t, a) for c, d, t, a in rows], SCHEMAS["customer_transactions"])
+        df.coalesce(1).write.mode("append").parquet(source)
+
+    def alerts():
+        withdrawal_alerts.run_alerts(spark, source, checkpoint, out, "*.parquet", files_per_batch=1, limit=100)
+        return {(r.customer_id, r.txn_date.day): r.withdrawn for r in withdrawal_alerts.current_alerts(spark, out).collect()}
+
+    arrive((1, 10, "withdrawal", 60), (1, 10, "withdrawal", 60), (2, 10, "withdrawal", 100), (2, 11, "deposit", 500))
+    arrive((1, 16, "withdrawal", 1), (1, 17, "withdrawal", 90))
+    assert alerts() == {(1, 10): 120, (1, 16): 121}
+    arrive((1, 11, "withdrawal", 10), (2, 4, "withdrawal", 1))
+    assert alerts() == {(1, 10): 120, (1, 11): 130, (1, 16): 131, (1, 17): 101, (2, 10): 101}
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
