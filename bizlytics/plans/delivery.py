@@ -410,13 +410,12 @@ class Delivery:
         forecast = F.greatest(F.coalesce(start + slope * F.col("_km"), mean, F.lit(0.0)), F.lit(0.0))
         return orders.filter(F.col("order_time") >= F.lit(cutoff)).select("order_id", "minutes", forecast.alias("forecast"))
 
-    def _bad_lists(self) -> DataFrame:
-        """Different exclusion and extra texts with a token that is no known topping id."""
-        texts = (self.customer_orders.select(F.explode(F.array("exclusions", "extras")).alias("text"))
-                     .filter(is_present("text")).distinct())
-        tokens = texts.select("text", F.explode(F.split("text", ",")).alias("_t")).filter(F.trim("_t") != "")
-        ids = tokens.select("text", F.element_at(F.concat(id_list("_t"), F.array(F.lit(None).cast("bigint"))), 1).alias("topping_id"))
-        return ids.join(self.pizza_toppings, "topping_id", "left_anti").select("text").distinct()
+    def _unknown_topping(self, col: str) -> Column:
+        """A list of exclusions or extras has a token that is no known topping id."""
+        known = self.pizza_toppings.agg(F.collect_set("topping_id")).scalar()
+        tokens = F.filter(F.split(F.when(is_present(col), F.col(col)), ","), lambda t: F.trim(t) != "")
+        ids = id_list(col)
+        return (F.size(ids) < F.size(tokens)) | (F.size(F.array_except(ids, known)) > 0)
 
     def rule_breaks(self) -> DataFrame:
         """Each raw row that breaks a rule, once per rule: rule, source_table, order_id, record (JSON).
@@ -431,16 +430,13 @@ class Delivery:
             return df.select(F.explode(F.array_compact(names)).alias("rule"), F.lit(source).alias("source_table"),
                              "order_id", F.to_json("_raw").alias("record"))
 
-        bad = self._bad_lists()
         lines = (self.customer_orders.withColumn("_raw", F.struct("*"))
                  .join(marked(self.runner_orders, "order_id"), "order_id", "left")
-                 .join(marked(self.pizza_recipes, "pizza_id"), "pizza_id", "left")
-                 .join(marked(bad.withColumnRenamed("text", "exclusions"), "exclusions"), "exclusions", "left")
-                 .join(marked(bad.withColumnRenamed("text", "extras"), "extras"), "extras", "left"))
+                 .join(marked(self.pizza_recipes, "pizza_id"), "pizza_id", "left"))
         line_breaks = broken(lines, "customer_orders", {
             "not dispatched": F.col("_has_order_id").isNull(),
             "unknown pizza": F.col("_has_pizza_id").isNull(),
-            "unknown topping": F.col("_has_exclusions").isNotNull() | F.col("_has_extras").isNotNull()})
+            "unknown topping": self._unknown_topping("exclusions") | self._unknown_topping("extras")})
         orders = self._orders().select("order_id", F.col("order_time").alias("_ordered"), F.lit(True).alias("_has_order"))
         runners = self.runners.select("runner_id", "registration_date", F.lit(True).alias("_has_runner"))
         dispatch = (self.runner_orders.select("order_id", "runner_id", F.struct("*").alias("_raw"), *self._typed_columns())
