@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.operators.metrics import score_points
+from bizlytics.operators.parts import parts_for
 from bizlytics.operators.ranking import most_frequent, nearest_events, split_by_anchor, top_k
 from bizlytics.operators.sequences import frequent_sequences
 from bizlytics.sources.catalog import store_tables, table_counts
@@ -171,7 +172,9 @@ class Loyalty:
         A dish counts for each bought one by the share of that one's buyers who also bought it, so common dishes lead unless
         tastes differ. Dishes with equal sums follow by number of buyers, then by name.
         """
-        named = self.priced().filter(F.col("product_name").isNotNull())
+        # A customer's purchases stay in one part, so what each dish speaks for is added up where it is made.
+        purchases = self.purchases.repartition(parts_for(self.purchases), "customer_id")
+        named = purchases.join(F.broadcast(self.menu.filter(F.col("product_name").isNotNull())), "product_id")
         bought = named.select("customer_id", F.col("product_name").alias("bought")).distinct()
         # Customers with the same dishes are counted first; a basket is never larger than the menu.
         baskets = (bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("bought")).alias("_dishes"))
@@ -184,7 +187,7 @@ class Loyalty:
                         .join(buyers.select(F.col("bought").alias("dish"), F.col("_buyers").alias("_own")), "dish", "left")
                         .groupBy("bought").agg(F.collect_list(F.struct(
                             "dish", (F.coalesce("_n", F.lit(0)) / F.col("_buyers")).alias("share"), F.coalesce("_own", F.lit(0)).alias("own"))).alias("_shares")))
-        scores = (bought.join(shares, "bought").select("customer_id", "bought", F.inline("_shares"))
+        scores = (bought.join(F.broadcast(shares), "bought").select("customer_id", "bought", F.inline("_shares"))
                         .groupBy("customer_id", "dish").agg(F.sum("share").alias("_score"), F.max("own").alias("_own"), F.max(F.col("bought") == F.col("dish")).alias("_known"))
                         .filter(~F.col("_known")))
         # Sums of the same shares in another order differ in their last digits.

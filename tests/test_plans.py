@@ -98,3 +98,8 @@ def test_quality_rules_do_not_join_lines_by_their_text(spark):
     d = delivery.Delivery.read(spark, os.path.join(data_root(), "sf0.001"))
     joins = [x for x in plan_text(d.rule_breaks()).splitlines() if "Join" in x]
     assert joins and not any("exclusions#" in x or "extras#" in x for x in joins)
+
+
+def test_recommendations_move_purchases_only(spark):
+    study = loyalty.Loyalty.read(spark, os.path.join(data_root(), "sf0.001"))
+    assert _dealt_once(study.recommendations().select("customer_id", "place"), "customer_id")
