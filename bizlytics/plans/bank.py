@@ -22,6 +22,7 @@ from bizlytics.operators.intervals import coverage
 from bizlytics.operators.ledger import (active_months, balance_segments, daily_balances, fill_months, held, monthly_totals, once,
                                         period_growth, running_net, signed_amount, trailing_mean_by_month, trailing_mean_entries)
 from bizlytics.operators.metrics import duration_stats, qualifying_entities
+from bizlytics.operators.parts import parts_for
 from bizlytics.sources.catalog import store_tables, table_counts
 from bizlytics.sources.tables import read_tables
 
@@ -40,12 +41,18 @@ class Bank:
         self.customer_nodes = customer_nodes
         self.customer_transactions = customer_transactions
         self._daily = None
+        self._node_parts = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Bank":
         return cls(**read_tables(spark, data_dir, TABLES))
 
     # -- nodes -----------------------------------------------------------------------------
+    def _nodes_by_customer(self) -> DataFrame:
+        if self._node_parts is None:
+            self._node_parts = parts_for(self.customer_nodes)
+        return self.customer_nodes.repartition(self._node_parts, "customer_id")
+
     def unique_nodes(self) -> DataFrame:
         return self.customer_nodes.agg(F.count_distinct("node_id").alias("unique_nodes"))
 
@@ -123,7 +130,7 @@ class Bank:
 
     def node_overlaps(self) -> DataFrame:
         """Periods in which a customer is on several nodes at once, or on none between their first and last day."""
-        periods = coverage(self.customer_nodes, "customer_id", ["region_id", "node_id"], "start_date", "end_date")
+        periods = coverage(self._nodes_by_customer(), "customer_id", ["region_id", "node_id"], "start_date", "end_date")
         return periods.filter(F.col("covering") != 1).withColumnRenamed("covering", "nodes")
 
     # -- ledger summaries ------------------------------------------------------------------

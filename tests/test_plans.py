@@ -103,3 +103,8 @@ def test_quality_rules_do_not_join_lines_by_their_text(spark):
 def test_recommendations_move_purchases_only(spark):
     study = loyalty.Loyalty.read(spark, os.path.join(data_root(), "sf0.001"))
     assert _dealt_once(study.recommendations().select("customer_id", "place"), "customer_id")
+
+
+def test_node_overlaps_deal_out_nodes_once(spark):
+    b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
+    assert _dealt_once(b.node_overlaps(), "customer_id")
