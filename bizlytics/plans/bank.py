@@ -99,7 +99,7 @@ class Bank:
         w = Window.partitionBy("customer_id").orderBy(*cols)
         same = [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in cols]
         repeat = same[0] & same[1] & same[2] & same[3]
-        n = self.customer_nodes.withColumn("_repeat", repeat).filter(~F.col("_repeat"))
+        n = self._nodes_by_customer().withColumn("_repeat", repeat).filter(~F.col("_repeat"))
         new_stay = F.coalesce(F.lag("node_id").over(w) != F.col("node_id"), F.lit(True)).cast("int")
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         n = n.withColumn("_new", new_stay).withColumn("_stay", F.sum("_new").over(run))
