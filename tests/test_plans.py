@@ -113,3 +113,8 @@ def test_node_overlaps_deal_out_nodes_once(spark):
 def test_node_moves_deal_out_nodes_in_bounded_parts(spark):
     b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
     assert any("REPARTITION_BY_NUM" in x for x in _exchanges(b.node_moves(), "customer_id"))
+
+
+def test_stay_lengths_deal_out_nodes_in_bounded_parts(spark):
+    b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
+    assert _dealt_once(b.reallocation_stats_by_stay(), "customer_id")
