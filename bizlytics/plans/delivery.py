@@ -366,7 +366,7 @@ class Delivery:
         pizza and topping before prices are joined.
         """
         parts = F.concat(F.array(F.lit(None).cast("bigint")), F.col("extras"))
-        counts = (self.lines().join(self.delivered_orders(), "order_id", "left_semi")
+        counts = (self._delivered_lines()
                       .select("order_id", "pizza_id", F.explode(parts).alias("item_id"))
                       .groupBy("order_id", "pizza_id", "item_id").agg(F.count(F.lit(1)).alias("_n")))
         known = self.pizza_toppings.select(F.col("topping_id").alias("item_id"), F.lit(True).alias("_known"))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from bizlytics.plans import bank, delivery, loyalty, mart, subscriptions
+from bizlytics.sources.tables import read_table
 from tests.conftest import data_root
 
 STUDIES = {"loyalty": loyalty.Loyalty, "delivery": delivery.Delivery, "subs": subscriptions.Subscriptions,
@@ -118,3 +119,9 @@ def test_node_moves_deal_out_nodes_in_bounded_parts(spark):
 def test_stay_lengths_deal_out_nodes_in_bounded_parts(spark):
     b = bank.Bank.read(spark, os.path.join(data_root(), "sf0.001"))
     assert _dealt_once(b.reallocation_stats_by_stay(), "customer_id")
+
+
+def test_revenue_is_added_up_where_it_is_made(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    d = delivery.Delivery.read(spark, data_dir)
+    assert _dealt_once(d.order_revenue(read_table(spark, data_dir, "pizza_prices")), "order_id")
