@@ -1,9 +1,29 @@
 """Parts of bounded size."""
 
-from bizlytics.operators.parts import parts_for
+from bizlytics.operators.parts import PART_SIZE, parts_for, session_for
+from bizlytics.plans import reports
+from tests.conftest import data_root
 
 
 def test_parts_grow_with_the_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert parts_for(spark.range(10), rows=100) == cores
     assert parts_for(spark.range(100 * cores + 1), rows=100) == cores + 1
+
+
+def test_session_for_bounds_parts_and_leaves_the_given_session_alone(spark, tmp_path):
+    spark.range(2500).write.parquet(str(tmp_path / "rows"))
+    table = spark.read.parquet(str(tmp_path / "rows"))
+    before = dict(spark.conf.getAll)
+    own = session_for(table, rows=10)
+    assert dict(spark.conf.getAll) == before
+    assert int(own.conf.get("spark.sql.shuffle.partitions")) == 250
+    changed = {"spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"}
+    assert {k: own.conf.get(k) for k in before if k not in changed} == {k: v for k, v in before.items() if k not in changed}
+
+
+def test_reports_use_parts_of_bounded_size(spark):
+    given = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    report = reports.delivery_report(spark, f"{data_root()}/sf0.001")
+    assert report.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == PART_SIZE
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == given != PART_SIZE
