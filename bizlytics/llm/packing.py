@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlytics.llm.storage import stored
-from bizlytics.llm.texts import id_and_text
+from bizlytics.llm.texts import id_and_text, slices
 from bizlytics.llm.tokens import checksum, encode_batch
 
 #: Groups in which pieces of one length are numbered side by side.
@@ -97,7 +97,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_col: str, text_col: str, with_ids: bool) -> DataFrame:
     """Each document's ids, cut into pieces of ``capacity``; only the first may be shorter. ``with_ids`` keeps the ids themselves."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):  # ids and their copies take several times a text's memory
             out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
             encoded = encode_batch(tokenizer, batch.column("text"), end_id)
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
@@ -125,7 +125,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
     An empty table gives no rows.
     """
     group = F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), F.lit(NUMBERING_GROUPS)).cast("int")
-    pieces = stored(cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("part", group), "pieces")
+    pieces = cut_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).withColumn("part", group)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     # Few rows: at most one for each length and group.
     parts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     # Dealt by both columns, so that the pieces of a common length are numbered in several tasks.
@@ -148,13 +149,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
                 row[own] = a + np.searchsorted(firsts[a:b], number[own], "right") - 1
             nth = number - firsts[row]
             yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")},
-                "sequence_id": sequences[row] + nth // each[row], "offset": offsets[row] + nth % each[row] * length,
-                **({"ids": batch.column("ids")} if with_ids else {})})
+                **{c: batch.column(c) for c in ("row", "doc_id", "piece", "start", "length", "ids_crc32")},
+                "sequence_id": sequences[row] + nth // each[row], "offset": offsets[row] + nth % each[row] * length})
 
     ordered = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
-    numbered = (pieces.withColumn("nth", F.row_number().over(ordered) - 1)
+    numbered = (pieces.drop("ids").withColumn("nth", F.row_number().over(ordered) - 1)
                 .join(before, ["length", "part"])
                 .withColumn("number", F.col("nth") + F.col("before")))
-    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "number", *["ids"] * with_ids).mapInArrow(
-        place, PIECES + ", sequence_id long, offset long" + IDS * with_ids)
+    placed = numbered.select("row", "doc_id", "piece", "start", "length", "ids_crc32", "number").mapInArrow(
+        place, f"row long, {PIECES}, sequence_id long, offset long")
+    # The ids are many times larger than all else, so they only meet the places at the end.
+    return (placed.join(pieces.select("row", "ids"), "row") if with_ids else placed).drop("row")
