@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from bizlytics.operators.sequences import frequent_sequences
 
@@ -35,3 +36,14 @@ def test_all_frequent_sequences_are_found(spark):
         grown = longer
     assert got == expected and max(map(len, got)) > 2
     assert frequent_sequences(df.limit(0), "who", "item", "day", 0.4).count() == 0
+
+
+def test_search_keeps_no_rows_of_its_rounds_in_files(spark):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    rows = [(c, dt.date(2021, 1, 1 + d), "ab"[d % 2]) for c in range(20) for d in range(6)]
+    rows += [(None, dt.date(2021, 1, 1), "a"), (20, None, "a"), (20, dt.date(2021, 1, 1), "b")]
+    df = spark.createDataFrame(rows, "who long, day date, item string")
+    found = {tuple(r["items"]): r["followers"] for r in frequent_sequences(df, "who", "item", "day", 20 / 22).collect()}
+    assert found[tuple("ababab")] == 20 and ("a", "a", "a", "a") not in found
+    assert set(folder.rglob("*")) == before
