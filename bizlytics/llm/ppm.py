@@ -31,6 +31,8 @@ from bizlytics.llm.texts import LOWER, id_and_text, in_fold, mix, slices, split_
 ORDER = 5
 #: Text bytes per block; a longer document is a block's largest part.
 BLOCK_BYTES = 32_000_000
+#: Text bytes that are dealt into blocks at once: smaller bundles compress worse.
+BUNDLED_BYTES = 2_000_000
 #: Parts of the trie and of the word counts: at least so many, and one for so many text bytes.
 PARTS = 256
 PART_BYTES = 128_000_000
@@ -247,7 +249,7 @@ def _in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     """Documents dealt into blocks by hash, compressed together to make the shuffle small."""
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BUNDLED_BYTES):
             block = part.column("block").to_numpy()
             numbers, bundles = np.unique(block), []
             for number in numbers:

@@ -20,7 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from bizlytics.llm.texts import id_and_text
+from bizlytics.llm.texts import id_and_text, slices
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -187,7 +187,7 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str | None = Non
     Null and empty texts stay as they are.
     """
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, text_col):
             texts = batch.column(text_col).to_pylist()
             clean = [mask_secrets(t) for t in texts]
             names = batch.schema.names

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that a task handles at once; a single longer text is handled on its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -106,13 +106,13 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[whole]), whole
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text; no text is cut."""
+def slices(batches: Iterator[pa.RecordBatch], text_col: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text; no text is cut."""
     for batch in batches:
         _, at = text_bytes(batch.column(text_col))
         i = 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(at, at[i] + SLICE_BYTES, "right")) - 1)
+            j = max(i + 1, int(np.searchsorted(at, at[i] + size, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
 

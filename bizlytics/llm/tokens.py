@@ -1,7 +1,7 @@
 """Fast exact token ids for large corpora.
 
 A byte-level BPE splits a text into words, numbers, signs and white space before it merges bytes, and
-merges never cross those pieces. So each piece is encoded once and remembered. This gives the ids of
+merges never cross those pieces. So pieces that come again are remembered. This gives the ids of
 encoding the whole text, in a fraction of the time. Texts that hold one of the tokenizer's added tokens
 are encoded whole.
 """
@@ -18,7 +18,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces that a task remembers; when there are more, those it met longest ago go.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
+#: Marks for pieces met once. Most of a corpus's different pieces never come again, so remembering them all would only take memory.
+MARKS = 1 << 22
 
 # The split that byte-level BPE tokenizers make, for texts of ASCII, Latin letters and common signs. A text
 # with any other character leaves a gap between the pieces, and the tokenizer itself splits it.
@@ -49,6 +51,7 @@ class TextEncoder:
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.met = bytearray(MARKS)
 
     def _word(self, piece: str) -> bytes:
         """The ids of one of the tokenizer's own pieces, which bytes are merged within."""
@@ -56,9 +59,14 @@ class TextEncoder:
         if ids is None:
             letters = (piece if piece.isascii() else piece.encode().decode("latin-1")).translate(self.letters)
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+            mark = hash(piece) % MARKS
+            if not self.met[mark]:
+                self.met[mark] = 1
+                return ids
         if len(self.words) >= REMEMBERED // 2:  # words in use move over from the older half as they are met
             self.older = self.words
             self.words = {}
+            self.met = bytearray(MARKS)
         self.words[piece] = ids
         return ids
 
