@@ -8,7 +8,6 @@ languages with little labelled text compare fairly.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from math import log2
@@ -27,16 +26,11 @@ SAMPLING_GROUPS = 16
 STRETCH = 256
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
-
 
 def letters_only(text: str) -> str:
     """Lower-case words of letters with single spaces between."""
-    letters = _NO_LETTERS.sub(" ", text.lower())
-    signs = {c for c in set(letters) if not c.isalpha()} - {" "}  # number signs such as fractions count as word characters
-    if signs:
-        letters = re.sub(f"[ {re.escape(''.join(signs))}]+", " ", letters)
-    return letters.strip()
+    text = text.lower()
+    return " ".join(text.translate({ord(c): c if c.isalpha() else " " for c in set(text)}).split())
 
 
 def suffix_automaton(text: str) -> dict:
@@ -94,10 +88,11 @@ class Languages:
     def __init__(self, samples: dict[str, str]) -> None:
         self.samples = samples
         self.traits = [(lang, log2(len(s) + 2), frozenset(s)) for lang, s in sorted(samples.items())]
+        self.shared = frozenset.intersection(*(known for _, _, known in self.traits)) if samples else frozenset()
         self.automata: dict[str, dict] = {}
 
     def __getstate__(self) -> dict:
-        return {"samples": self.samples, "traits": self.traits, "automata": {}}
+        return self.__dict__ | {"automata": {}}
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and by what part of the runner-up's phrases it needed fewer.
@@ -109,7 +104,7 @@ class Languages:
         letters = letters_only(text or "")
         if not letters or not self.samples:
             return UNKNOWN, 0.0
-        counts = {c: letters.count(c) for c in set(letters)}
+        counts = {c: letters.count(c) for c in set(letters) - self.shared}
         running = [(sum(counts[c] for c in counts.keys() - known) * weight, lang, weight, 0, 0, None) for lang, weight, known in self.traits]
         heapify(running)
         best: list[tuple[float, str]] = []
