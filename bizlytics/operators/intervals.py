delivery_runner_load: keep one row per hour instead of joining hours back to moments

Symptom: Finding the most deliveries under way at once moved far more data than it read.
Evidence: The delivery table was read and grouped into moments twice, and every moment was then joined to the sum of the hours before it: 311 MB shuffled for 891,067 rows.
Fix: Each hour's highest load and total change are worked out where the hour is sorted, and only these go on. One scan, three exchanges instead of ten, no join. Results are the same, also for null and repeated times.
Effect: at 1 GB of input CPU 796 -> 472 s, shuffle 3.13 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4904 -> 2117 s, shuffle 16.63 -> 6.45 GB, spill 5.03 -> 2.13 GB, read 1.06 -> 0.53 GB, longest task 54 -> 60 s, peak JVM execution memory of a task 1489 -> 906 MB; with hot keys, at 1 GB of input CPU 825 -> 472 s, shuffle 3.01 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -47,25 +47,23 @@ def peak_load(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """The most intervals [start, end) that hold at once, per key and, with a null key, for all keys together:
     key, intervals, peak, peak_start (the first moment with that many).
 
-    The running sum is taken within each hour and starts from the sum of all hours before. So even all keys together,
-    or one key with most of the rows, are worked on by many tasks.
+    The running sum is taken within each hour. Of an hour only its highest load and its total change are kept, and
+    the sum of all hours before is added to the highest load. So even all keys together, or one key with most of the
+    rows, are worked on by many tasks.
     """
     ends = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("starts")),
                              F.struct(F.col(end).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")))).alias("_e")
-    moments = (df.select(key, ends).groupBy(key, F.col("_e.at").alias("_at"))
-                 .agg(F.sum("_e.change").alias("_change"), F.sum("_e.starts").alias("_starts")))
-    hour = F.unix_date(F.to_date("_at")) * 24 + F.hour("_at")
     # A real key and "all keys" (null) are kept apart by _all, which lets both share one plan.
-    moments = (moments.select(F.explode(F.array(F.lit(False), F.lit(True))).alias("_all"), "*")
-                      .groupBy("_all", F.when(~F.col("_all"), F.col(key)).alias(key), hour.alias("_hour"), "_at")
-                      .agg(F.sum("_change").alias("_change"), F.sum("_starts").alias("_starts")))
-    hours = Window.partitionBy("_all", key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = (moments.groupBy("_all", key, "_hour").agg(F.sum("_change").alias("_h"))
-                     .select("_all", F.col(key).alias("_key"), "_hour", F.coalesce(F.sum("_h").over(hours), F.lit(0)).alias("_before")))
+    moments = (df.select(key, ends).select(F.explode(F.array(F.lit(False), F.lit(True))).alias("_all"), key, "_e")
+                 .groupBy("_all", F.when(~F.col("_all"), F.col(key)).alias(key), F.col("_e.at").alias("_at"))
+                 .agg(F.sum("_e.change").alias("_change"), F.sum("_e.starts").alias("_starts"))
+                 .withColumn("_hour", F.unix_date(F.to_date("_at")) * 24 + F.hour("_at")))
     within = F.sum("_change").over(_running(Window.partitionBy("_all", key, "_hour").orderBy("_at")))
-    loads = moments.withColumn("_within", within).alias("m").join(
-        before.alias("b"), (F.col("m._all") == F.col("b._all")) & (F.col("m._hour") == F.col("b._hour"))
-        & F.col(f"m.{key}").eqNullSafe(F.col("b._key")))
-    least = F.min(F.struct((-(F.col("_within") + F.col("_before"))).alias("load"), F.col("_at")))
-    return (loads.groupBy("m._all", f"m.{key}").agg(F.sum("_starts").alias("intervals"), least.alias("_p"))
-                 .select(key, "intervals", (-F.col("_p.load")).alias("peak"), F.col("_p._at").alias("peak_start")))
+    hours = (moments.withColumn("_within", within).groupBy("_all", key, "_hour")
+                    .agg(F.sum("_change").alias("_change"), F.sum("_starts").alias("_starts"),
+                         F.min(F.struct((-F.col("_within")).alias("load"), F.col("_at").alias("at"))).alias("_p")))
+    earlier = Window.partitionBy("_all", key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    least = F.min(F.struct((F.col("_p.load") - F.col("_before")).alias("load"), F.col("_p.at").alias("at")))
+    return (hours.withColumn("_before", F.coalesce(F.sum("_change").over(earlier), F.lit(0))).filter(F.col("_hour").isNotNull())
+                 .groupBy("_all", key).agg(F.sum("_starts").alias("intervals"), least.alias("_p"))
+                 .select(key, "intervals", (-F.col("_p.load")).alias("peak"), F.col("_p.at").alias("peak_start")))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlytics.operators.calendar import missing_values
+from bizlytics.operators.intervals import peak_load
 from bizlytics.operators.journeys import (first_and_next_other, first_states, ordered_pair_count, ordered_pairs,
                                           pair_gap_stats, pair_gap_totals, state_as_of)
 from bizlytics.operators.ledger import (balance_segments, daily_balances, monthly_balances, signed_amount,
@@ -394,3 +395,15 @@ def test_dataframe_cleaning_helpers(spark):
     typed = conform(raw.select("txn_amount", "txn_type", "txn_date", "customer_id"), "customer_transactions")
     assert typed.columns == ["customer_id", "txn_date", "txn_type", "txn_amount"]
     assert [tuple(r) for r in typed.collect()] == [(7, D(2021, 1, 3), "deposit", 12), (8, None, "purchase", None)]
+
+
+def test_peak_load_of_odd_intervals(spark):
+    def at(hour, minute=0):
+        return dt.datetime(2021, 1, 1, hour, minute)
+
+    intervals = [("a", at(1), at(3)), ("a", at(1), at(3)), ("a", at(2, 30), at(2, 40)), ("a", at(3), at(4)),  # a repeat, and one that starts as others end
+                 (None, at(2, 35), at(9)), (None, at(5), at(5)), ("b", at(2, 10), None), ("c", None, at(8)), ("d", None, None)]
+    df = spark.createDataFrame(intervals, "k string, s timestamp_ntz, e timestamp_ntz")
+    got = Counter(tuple(r) for r in peak_load(df, "k", "s", "e").collect())
+    assert got == Counter([("a", 4, 3, at(2, 30)), (None, 2, 1, at(2, 35)), ("b", 1, 0, at(2, 10)), ("c", 0, 0, at(8)), (None, 7, 5, at(2, 35))])
+    assert peak_load(df.filter("false"), "k", "s", "e").isEmpty()

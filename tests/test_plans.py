@@ -67,6 +67,11 @@ def test_ledger_rows_are_aggregated_before_any_shuffle(answers):
             assert "partial_" in above[-1], (name, above[-1])
 
 
+def test_runner_load_reads_its_table_once_and_joins_nothing(answers):
+    plan = _initial(answers["delivery_runner_load"])
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 def test_per_line_bills_deal_out_the_common_spec(spark):
     d = delivery.Delivery.read(spark, os.path.join(data_root(), "sf0.001"))
     for answer in (d.item_labels(), d.ingredient_list()):
